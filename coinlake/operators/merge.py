@@ -121,19 +121,22 @@ def upsert_by_key(
     batch: DataFrame,
     key: str | Sequence[str],
     order: Sequence[Column | str],
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace whole rows by key: the batch's last row per key wins, others stay.
 
-    ``order`` ranks batch rows of one key (ascending, last wins). Keys must be
-    non-NULL; the rule sets that run before a load guarantee that.
+    ``order`` ranks batch rows of one key (ascending, last wins); the order
+    columns need not be table columns. ``columns`` are the table's columns
+    (by default the target's). Keys must be non-NULL; the rule sets that run
+    before a load guarantee that. Applying the same batch twice gives the
+    same table.
     """
     keys = _keys(key)
-    latest = last_row_per_key(batch, keys, order)
-    cols = target.columns if target is not None else latest.columns
-    latest = latest.select(*cols)
+    cols = list(columns) if columns is not None else (target.columns if target is not None else batch.columns)
+    latest = last_row_per_key(batch, keys, order).select(*cols)
     if target is None:
         return latest
-    kept = target.join(latest.select(*keys), keys, "left_anti")
+    kept = target.select(*cols).join(latest.select(*keys), keys, "left_anti")
     return kept.unionByName(latest)
 
 
