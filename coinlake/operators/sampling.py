@@ -68,9 +68,11 @@ def draw_distinct_per_group(
     ``numbered`` comes from ``number_rows``. Each group explodes into at most
     k ordinals, which are equi-joined to the numbered table.
     """
-    n = row_count(numbered)
-    picks = groups.select(
-        group_col, F.explode(distinct_ordinals(seed, k, n, group_col)).alias(ORDINAL)
+    # The count is materialised as a column first: a scalar subquery may
+    # not appear inside the higher-order functions of the draw.
+    sized = groups.select(group_col).withColumn("__n", row_count(numbered))
+    picks = sized.select(
+        group_col, F.explode(distinct_ordinals(seed, k, F.col("__n"), group_col)).alias(ORDINAL)
     )
     return picks.join(numbered.drop("n_rows"), ORDINAL).drop(ORDINAL)
 
