@@ -163,3 +163,9 @@ SELECT r.snapshot_date, cols.column_name, count(*) AS checked_rows,
 FROM r, cols GROUP BY r.snapshot_date, cols.column_name
 """
 
+
+CUSTOM_RULE_SQL = VALIDATION_ERRORS_SQL + f"""
+UNION ALL
+SELECT file_name, row_pos, 'market_symbol' AS column_name, market_symbol AS value, 'is not lower case' AS message
+FROM {_DISTINCT_ROWS} WHERE market_symbol IS NOT NULL AND market_symbol <> lower(market_symbol)
+"""

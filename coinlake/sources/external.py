@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def scan_json_listing(spark: SparkSession, path: str) -> DataFrame:
-    """Read listing responses (each file one JSON array) with an inferred schema.
+def scan_json_listing(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read listing responses with an inferred schema; each array element becomes a row.
 
-    Listings have no declared schema, so Spark infers one across all files;
-    each array element becomes a row.
+    With ``multi_line`` each file is one JSON document (one response);
+    without it each line is one response. Listings have no declared schema,
+    so Spark infers one across all files.
     """
-    return spark.read.json(path, multiLine=True)
+    return spark.read.json(path, multiLine=multi_line)
 
 
 def scan_relational(
