@@ -49,16 +49,7 @@ def category_delta(category_rows: DataFrame) -> DataFrame:
 
 def market_order_projection(market_rows: DataFrame) -> DataFrame:
     """Valid staged market rows as ODS quotes."""
-    return valid_market_rows(market_rows).select(
-        F.col("market_id").alias("mo_id"),
-        F.col("market_symbol").alias("mo_symbol"),
-        F.col("market_name").alias("mo_name"),
-        to_double("current_price").alias("mo_price"),
-        to_double("market_cap").alias("market_cap"),
-        to_int("market_cap_rank").alias("market_rank"),
-        to_double("circulating_supply").alias("current_supply"),
-        to_double("total_supply").alias("total_supply"),
-    )
+    return market_order_projection_by_day(market_rows).drop("snapshot_date")
 
 
 def market_order_delta(market_rows: DataFrame) -> DataFrame:
@@ -133,25 +124,44 @@ def replay_market_order(
 ) -> DataFrame:
     """Merge every staged snapshot day in date order, each result feeding the next.
 
-    Each day's table is written to ``work_dir`` and read back before the next
-    day runs, so the plan never grows with the number of days and a failure
-    resumes from written days rather than from the start. Only the list of
-    dates (one per day) reaches the driver.
+    The valid rows of all days are projected once and written partitioned by
+    snapshot day, so each day's merge reads only its own partition instead
+    of rescanning the staged rows. Each day's table is then written to
+    ``work_dir`` and read back before the next day runs: the plan never
+    grows with the number of days, and lineage is cut at every day. Only the
+    list of dates (one per day) reaches the driver.
     """
+    root = work_dir.rstrip("/")
+    deltas_path = f"{root}/deltas"
+    projected = market_order_projection_by_day(market_rows)
+    projected.write.mode("overwrite").partitionBy("snapshot_date").parquet(deltas_path)
+    deltas = spark.read.schema(projected.schema).parquet(deltas_path)
     dates = [r[0] for r in market_rows.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    dates = [d for d in dates if d is not None]
     target = start
     for day in dates:
-        delta = projected_day(market_rows, day)
+        delta = deltas.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
         merged = snapshot_merge(target, delta, "mo_id", "last_updated", day)
-        path = f"{work_dir.rstrip('/')}/snapshot_date={day.isoformat()}"
+        path = f"{root}/merged/snapshot_date={day.isoformat()}"
         merged.write.mode("overwrite").parquet(path)
-        target = spark.read.parquet(path)
+        target = spark.read.schema(merged.schema).parquet(path)
     return target
 
 
-def projected_day(market_rows: DataFrame, day: dt.date) -> DataFrame:
-    """One snapshot day's valid rows as ODS quotes (a literal, prunable filter)."""
-    return market_order_projection(market_rows.where(F.col("snapshot_date") == F.lit(day)))
+def market_order_projection_by_day(market_rows: DataFrame) -> DataFrame:
+    """Valid staged rows of every day as ODS quotes, with their snapshot day."""
+    valid = valid_market_rows(market_rows.where(F.col("snapshot_date").isNotNull()))
+    return valid.select(
+        F.col("market_id").alias("mo_id"),
+        F.col("market_symbol").alias("mo_symbol"),
+        F.col("market_name").alias("mo_name"),
+        to_double("current_price").alias("mo_price"),
+        to_double("market_cap").alias("market_cap"),
+        to_int("market_cap_rank").alias("market_rank"),
+        to_double("circulating_supply").alias("current_supply"),
+        to_double("total_supply").alias("total_supply"),
+        "snapshot_date",
+    )
 
 
 # Jobs over a warehouse folder -------------------------------------------
