@@ -169,12 +169,14 @@ BATCHES: dict[str, tuple[TableSpec, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
-def run_load(spark: SparkSession, table: str, staged: DataFrame, location_root: str) -> int:
+def run_load(spark: SparkSession, table: str, staged: DataFrame, location_root: str, kind: str | None = None) -> int:
     """Upsert staged rows into catalog table ``table`` and commit a new version.
 
-    Returns the row count of the committed table.
+    ``kind`` names the load (market, coins, exchange, derivatives or
+    category); by default it is the table's unqualified name. Returns the
+    row count of the committed table.
     """
-    spec, batch_of = BATCHES[table]
+    spec, batch_of = BATCHES[kind or table.split(".")[-1]]
     target = spark.table(table) if table_exists(spark, table) else None
     overwrite_table(spark, load(target, batch_of(staged), spec), table, location_root)
     return table_row_count(spark, table)
