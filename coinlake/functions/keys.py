@@ -32,9 +32,9 @@ def snapshot_label(feed: Column | str, date: Column | str) -> Column:
 
 
 def audit_date(run_date: dt.date | str | None = None) -> Column:
-    """The run date as a DATE literal, or today's date when none is given."""
+    """The run date as a DATE literal, or today's UTC date when none is given."""
     if run_date is None:
-        return F.current_date()
+        return F.to_date(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()))
     return F.lit(str(run_date)).cast("date")
 
 

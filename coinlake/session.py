@@ -21,6 +21,7 @@ def build_session(app_name: str = "coinlake", master: str | None = None, conf: d
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
     }
     for key, value in {**defaults, **(conf or {})}.items():
         builder = builder.config(key, value)
