@@ -2,7 +2,7 @@
 
 Example::
 
-    spark-submit -m coinlake.cli ods_coin_assets \\
+    python -m coinlake.cli ods_coin_assets \\
         --tables-root hdfs:///landing/2026-03-01 --table ods.ods_coin_assets \\
         --location-root hdfs:///warehouse/ods --run-date 2026-03-01
 
@@ -20,26 +20,48 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.plans import loads, ods
+from coinlake.plans import loads, ods, staging
 from coinlake.schemas import ODS_CATEGORY, ODS_COIN_ASSETS, ODS_MARKET_ORDER, ODS_USERS, TableSpec
 from coinlake.session import build_session
 from coinlake.sinks.tables import overwrite_table, table_exists, table_row_count
 from coinlake.sources.tables import read_table
 
+def _staged(spark: SparkSession, tables_root: str, exports_root: str | None, name: str) -> DataFrame:
+    """A staging export: read back from headed CSV when ``exports_root`` is given."""
+    if exports_root and name in staging.EXPORT_TYPES:
+        return staging.read_export(spark, exports_root, name)
+    return read_table(spark, tables_root, name)
+
+
 ODS_JOBS = {
-    "ods_users": (ODS_USERS, lambda s, root, target, d: ods.merge_ods_users(read_table(s, root, "stg_users"), target, d)),
+    "ods_users": (
+        ODS_USERS,
+        lambda s, root, exp, target, d: ods.merge_ods_users(_staged(s, root, exp, "stg_users"), target, d),
+    ),
     "ods_category": (
         ODS_CATEGORY,
-        lambda s, root, target, d: ods.merge_ods_category(read_table(s, root, "category_rows"), target, d),
+        lambda s, root, exp, target, d: ods.merge_ods_category(read_table(s, root, "category_rows"), target, d),
+    ),
+    "ods_category_keep_missing": (
+        ODS_CATEGORY,
+        lambda s, root, exp, target, d: ods.merge_ods_category(
+            read_table(s, root, "category_rows"), target, d, keep_missing=True
+        ),
     ),
     "ods_market_order": (
         ODS_MARKET_ORDER,
-        lambda s, root, target, d: ods.merge_ods_market_order(read_table(s, root, "market_rows"), target, d),
+        lambda s, root, exp, target, d: ods.merge_ods_market_order(read_table(s, root, "market_rows"), target, d),
     ),
     "ods_coin_assets": (
         ODS_COIN_ASSETS,
-        lambda s, root, target, d: ods.merge_ods_coin_assets(
-            read_table(s, root, "stg_coin_category"), read_table(s, root, "stg_up_coins"), target, d
+        lambda s, root, exp, target, d: ods.merge_ods_coin_assets(
+            _staged(s, root, exp, "stg_coin_category"), _staged(s, root, exp, "stg_up_coins"), target, d
+        ),
+    ),
+    "ods_coin_assets_by_user_coin": (
+        ODS_COIN_ASSETS,
+        lambda s, root, exp, target, d: ods.merge_ods_coin_assets(
+            _staged(s, root, exp, "stg_coin_category"), _staged(s, root, exp, "stg_up_coins"), target, d, by_user_coin=True
         ),
     ),
 }
@@ -61,10 +83,19 @@ def _target(spark: SparkSession, spec: TableSpec, table: str, seed_path: str | N
     return spark.createDataFrame([], spec.schema)
 
 
-def run_ods(spark: SparkSession, job: str, tables_root: str, table: str, location_root: str, run_date, seed_path=None) -> int:
+def run_ods(
+    spark: SparkSession,
+    job: str,
+    tables_root: str,
+    table: str,
+    location_root: str,
+    run_date,
+    seed_path: str | None = None,
+    exports_root: str | None = None,
+) -> int:
     """Run one ODS merge and commit it; returns the committed row count."""
     spec, merge = ODS_JOBS[job]
-    result = merge(spark, tables_root, _target(spark, spec, table, seed_path), run_date)
+    result = merge(spark, tables_root, exports_root, _target(spark, spec, table, seed_path), run_date)
     overwrite_table(spark, result.select(*spec.columns), table, location_root)
     return table_row_count(spark, table)
 
@@ -79,6 +110,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--location-root", required=True)
         p.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
         p.add_argument("--seed-path", default=None)
+        p.add_argument("--exports-root", default=None, help="read staging exports from headed CSV here")
     for table in LOAD_SOURCES:
         p = sub.add_parser(f"load_{table}")
         p.add_argument("--tables-root", required=True)
@@ -87,7 +119,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(f"coinlake-{args.job}")
     if args.job in ODS_JOBS:
-        rows = run_ods(spark, args.job, args.tables_root, args.table, args.location_root, args.run_date, args.seed_path)
+        rows = run_ods(
+            spark, args.job, args.tables_root, args.table, args.location_root, args.run_date, args.seed_path, args.exports_root
+        )
     else:
         kind = args.job[len("load_") :]
         staged = read_table(spark, args.tables_root, LOAD_SOURCES[kind])

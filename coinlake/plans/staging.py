@@ -68,3 +68,28 @@ def create_all_tables(spark: SparkSession, root: str, location_root: str | None
     """
     del root
     return create_tables(spark, location_root or shared_work_dir(spark, "tables"), database)
+
+
+# Types of the exported columns, restored by name when an export is read back.
+EXPORT_TYPES = {
+    "stg_users": {"username": "string", "portfolio_id": "string"},
+    "stg_up_coins": {
+        "username": "string",
+        "market_id": "string",
+        "market_name": "string",
+        "current_price": "double",
+        "image": "string",
+    },
+    "stg_coin_category": {"coin_category_id": "string", "category_id": "string", "coin_id": "string", "active": "int"},
+}
+
+
+def read_export(spark: SparkSession, export_root: str, name: str) -> DataFrame:
+    """Read one headed staging export back, columns bound by header name and typed.
+
+    Every matching file is read as text and each column is cast by name, so
+    exports whose headers list the columns in different orders read alike.
+    An empty field reads as NULL.
+    """
+    raw = scan_csv_glob(spark, f"{export_root.rstrip('/')}/{name}*/*.csv")
+    return raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in EXPORT_TYPES[name].items()])

@@ -91,3 +91,32 @@ def test_create_tables_registers_all_tables(spark, scratch_dir):
     assert spark.table(f"{db}.market").columns[0] == "market_id"
     again = create_tables(spark, scratch_dir, db).collect()
     assert len(again) == 14
+
+
+def test_ods_from_exported_csv_equals_ods_from_tables(spark, sf_small, scratch_dir):
+    from coinlake.plans import ods, staging
+
+    staging.write_exports(spark, sf_small, scratch_dir)
+    cc = staging.read_export(spark, scratch_dir, "stg_coin_category")
+    up = staging.read_export(spark, scratch_dir, "stg_up_coins")
+    target = read_table(spark, sf_small, "ods_coin_assets_prev")
+    from_csv = ods.merge_ods_coin_assets(cc, up, target, dt.date(2026, 3, 1))
+    from_tables = ods.merge_ods_coin_assets(
+        read_table(spark, sf_small, "stg_coin_category"), read_table(spark, sf_small, "stg_up_coins"), target, dt.date(2026, 3, 1)
+    )
+    assert from_csv.count() == from_tables.count()
+    assert from_csv.exceptAll(from_tables).count() == 0
+    users = staging.read_export(spark, scratch_dir, "stg_users")
+    assert users.where(F.col("portfolio_id") == "null").count() == 0
+
+
+def test_link_upsert_keeps_keys_unique(spark, sf_small, scratch_dir):
+    from coinlake.plans import links
+
+    table = _name("coin_category")
+    drawn = links.link_coin_categories(spark, sf_small, n=50, seed=1)
+    links.run_link_upsert(spark, drawn, table, scratch_dir)
+    links.run_link_upsert(spark, links.link_coin_categories(spark, sf_small, n=50, seed=2), table, scratch_dir)
+    links.run_link_upsert(spark, drawn, table, scratch_dir)
+    keys = spark.table(table).select("coin_category_id")
+    assert keys.count() == keys.distinct().count() >= drawn.count()
