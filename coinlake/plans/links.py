@@ -88,7 +88,7 @@ def coin_sample(market_rows: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) ->
 
 def run_link_upsert(spark: SparkSession, links: DataFrame, table: str, location_root: str) -> str:
     """Upsert drawn links into ``coin_category`` or ``coin_exchange`` by link key."""
-    spec = COIN_CATEGORY if table.split(".")[-1] == COIN_CATEGORY.name else COIN_EXCHANGE
+    spec = COIN_CATEGORY if "coin_category_id" in links.columns else COIN_EXCHANGE
     target = spark.table(table) if table_exists(spark, table) else None
     merged = upsert_by_key(target, links.withColumn("__order", F.lit(0)), list(spec.key), ["__order"], spec.columns)
     return overwrite_table(spark, merged, table, location_root)
