@@ -34,12 +34,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _seen(spark: SparkSession, path: str) -> DataFrame | None:
-    """response_id of every response already written under ``path``."""
-    if not _exists(spark, path):
+def _seen(spark: SparkSession, path: str, days: list) -> DataFrame | None:
+    """response_id of every response already written under ``path`` on the given days.
+
+    A response stored twice carries the same request time, so it can only
+    have been written under its own request day: reading just the batch's
+    days prunes every other date partition of the output.
+    """
+    if not _exists(spark, path) or not days:
         return None
     # A declared schema: a batch with no rows leaves a folder with no data file.
-    return spark.read.schema("response_id bigint").parquet(path).select("response_id").distinct()
+    written = spark.read.schema("response_id bigint, snapshot_date date").parquet(path)
+    return written.where(F.col("snapshot_date").isin(days)).select("response_id").distinct()
 
 
 def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -50,15 +56,19 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out_root: str, vs_curren
     """Append one micro-batch's new valid market rows and new bad responses."""
     valid_path = f"{out_root.rstrip('/')}/valid/market"
     rejected_path = f"{out_root.rstrip('/')}/rejected/markets"
-    markets = batch.where(F.col("feed") == "markets")
-    fresh = _unseen(markets, _seen(spark, valid_path))
-    rows = valid_market_records(market_elements(fresh, vs_currency))
-    rows.write.mode("append").partitionBy("snapshot_date").parquet(valid_path)
-    bad = reject_bad_payloads(_unseen(markets, _seen(spark, rejected_path)))
-    days = markets.select("response_id", utc_date(F.col("requested_at")).alias("snapshot_date")).dropDuplicates(
-        ["response_id"]
-    )
-    bad.join(days, "response_id").write.mode("append").partitionBy("snapshot_date").parquet(rejected_path)
+    markets = batch.where(F.col("feed") == "markets").withColumn("__day", utc_date(F.col("requested_at"))).persist()
+    try:
+        # The request days of one micro-batch: a handful of dates.
+        days = [r[0] for r in markets.select("__day").distinct().collect()]
+        fresh = _unseen(markets.drop("__day"), _seen(spark, valid_path, days))
+        rows = valid_market_records(market_elements(fresh, vs_currency))
+        rows.write.mode("append").partitionBy("snapshot_date").parquet(valid_path)
+        unseen_bad = _unseen(markets, _seen(spark, rejected_path, days))
+        bad = reject_bad_payloads(unseen_bad.drop("__day"))
+        stamp = unseen_bad.select("response_id", F.col("__day").alias("snapshot_date")).dropDuplicates(["response_id"])
+        bad.join(stamp, "response_id").write.mode("append").partitionBy("snapshot_date").parquet(rejected_path)
+    finally:
+        markets.unpersist()
 
 
 def start_feed_ingest(
