@@ -79,19 +79,28 @@ def snapshot_merge(
 
     ``delta`` carries every output column except ``stamp``; ``target`` carries
     at least the key columns (and, with ``keep_missing``, every output
-    column). The delta is joined once to the distinct target keys; the
-    matched branch is deduplicated, the new branch is not.
+    column).
+
+    The delta is read and joined to the distinct target keys once. One
+    aggregation then counts each distinct (row, matched) pair, with a
+    map-side partial step that collapses repeated rows before the shuffle:
+    a matched row is emitted once (whole-row deduplication), a new row as
+    many times as it occurred (duplicates kept). Splitting the joined delta
+    into two union branches instead would scan and join it twice.
     """
     keys = _keys(key)
     cols = [c for c in delta.columns if c != stamp]
     flagged = delta.select(*cols).join(
         distinct_keys(target, keys).withColumn(_MATCH, F.lit(True)), keys, "left"
     )
-    matched = (
-        flagged.where(F.col(_MATCH)).select(*cols).distinct().withColumn(stamp, audit_date(run_date))
-    )
-    new = flagged.where(F.col(_MATCH).isNull()).select(*cols).withColumn(stamp, null_date())
-    out = matched.unionByName(new)
+    matched = F.coalesce(F.col(_MATCH), F.lit(False))
+    counted = flagged.groupBy(*cols, matched.alias(_MATCH)).agg(F.count(F.lit(1)).alias("__n"))
+    copies = F.when(F.col(_MATCH), F.lit(1).cast("long")).otherwise(F.col("__n"))
+    out = counted.select(
+        *cols,
+        F.when(F.col(_MATCH), audit_date(run_date)).otherwise(null_date()).alias(stamp),
+        F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("__copy"),
+    ).drop("__copy")
     if keep_missing:
         kept = target.where(_non_null(keys)).join(distinct_keys(delta, keys), keys, "left_anti")
         out = out.unionByName(kept.select(*cols, stamp))

@@ -79,24 +79,31 @@ def daily_price_quantiles(market_rows: DataFrame, accuracy: int = 10000) -> Data
 
 
 def snapshot_diff(market_rows: DataFrame) -> DataFrame:
-    """Coins new, dropped, changed or unchanged between the two latest snapshot days."""
+    """Coins new, dropped, changed or unchanged between the two latest snapshot days.
+
+    The two dates are resolved first and applied as a literal filter; the
+    closing quotes of both days then meet in one aggregation per coin
+    instead of a self-join.
+    """
     days = [r[0] for r in market_rows.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(2).collect()]
     latest = days[0] if days else None
     previous = days[1] if len(days) > 1 else None
-    picked = market_rows.where(F.col("snapshot_date").isin([d for d in days]))
-    close = daily_close(picked)
-    cur = close.where(F.col("snapshot_date") == F.lit(latest)).select("market_id", F.col("current_price").alias("latest_price"))
-    prev = close.where(F.col("snapshot_date") == F.lit(previous)).select("market_id", F.col("current_price").alias("previous_price"))
-    cur = cur.withColumn("__l", F.lit(True))
-    prev = prev.withColumn("__p", F.lit(True))
-    both = prev.join(cur, "market_id", "full_outer")
+    close = daily_close(market_rows.where(F.col("snapshot_date").isin(days)))
+    on_latest = F.col("snapshot_date") == F.lit(latest)
+    on_previous = F.col("snapshot_date") == F.lit(previous)
+    per_coin = close.groupBy("market_id").agg(
+        F.max(F.when(on_previous, F.col("current_price"))).alias("previous_price"),
+        F.max(F.when(on_latest, F.col("current_price"))).alias("latest_price"),
+        F.max(F.coalesce(on_previous, F.lit(False))).alias("__p"),
+        F.max(F.coalesce(on_latest, F.lit(False))).alias("__l"),
+    )
     status = (
-        F.when(F.col("__p").isNull(), "new")
-        .when(F.col("__l").isNull(), "dropped")
+        F.when(~F.col("__p"), "new")
+        .when(~F.col("__l"), "dropped")
         .when(F.col("previous_price") != F.col("latest_price"), "changed")
         .otherwise("unchanged")
     )
-    return both.select("market_id", status.alias("status"), "previous_price", "latest_price")
+    return per_coin.select("market_id", status.alias("status"), "previous_price", "latest_price")
 
 
 def category_cap_history(category_rows: DataFrame) -> DataFrame:
