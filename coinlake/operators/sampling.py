@@ -46,6 +46,16 @@ def number_rows(df: DataFrame, key: str, buckets: int = 256) -> DataFrame:
     )
 
 
+def materialized(numbered: DataFrame) -> DataFrame:
+    """A numbered dimension written once to the shared checkpoint folder.
+
+    Every draw reads the dimension twice, for its size and for the join;
+    materializing it keeps the (possibly large) input it was derived from
+    from being scanned twice, and cuts its lineage.
+    """
+    return numbered.checkpoint(eager=True)
+
+
 def row_count(df: DataFrame) -> Column:
     """The row count of ``df`` as a scalar subquery column."""
     return df.select(F.count(F.lit(1))).scalar()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coinlake.functions.keys import bridge_key
 from coinlake.operators.merge import upsert_by_key
-from coinlake.operators.sampling import draw_one_per_row, draw_pairs, number_rows, random_top_k
+from coinlake.operators.sampling import draw_one_per_row, draw_pairs, materialized, number_rows, random_top_k
 from coinlake.plans.market import valid_market_rows
 from coinlake.schemas import COIN_CATEGORY, COIN_EXCHANGE
 from coinlake.sinks.tables import overwrite_table, table_exists
@@ -46,8 +46,8 @@ def draw_links(
     """``n`` independent draws of (coin, other) with replacement; each pair once."""
     drawn = draw_pairs(
         spark.range(int(n)),
-        number_rows(coins, "coin_id"),
-        number_rows(others, other_col),
+        materialized(number_rows(coins, "coin_id")),
+        materialized(number_rows(others, other_col)),
         seed,
         "",
         "",
@@ -76,7 +76,8 @@ def coin_exchange_links(
 
 def exchange_per_coin(market_rows: DataFrame, venue_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every coin linked to one spot exchange drawn for that coin alone."""
-    drawn = draw_one_per_row(coin_ids(market_rows), "coin_id", number_rows(spot_exchange_ids(venue_rows), "exchange_id"), seed, "")
+    exchanges = materialized(number_rows(spot_exchange_ids(venue_rows), "exchange_id"))
+    drawn = draw_one_per_row(coin_ids(market_rows), "coin_id", exchanges, seed, "")
     return drawn.select(bridge_key("coin_id", "exchange_id").alias("coin_exchange_id"), "exchange_id", "coin_id")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinlake.operators.sampling import draw_distinct_per_group, number_rows
+from coinlake.operators.sampling import draw_distinct_per_group, materialized, number_rows
 from coinlake.plans.portfolio import DEFAULT_SEED, STARTER_COINS, market_offer, signed_in_usernames
 from coinlake.schemas import UP_COINS, USERS
 from coinlake.streaming.feed_ingest import _exists
@@ -69,7 +69,7 @@ def start_login_registration(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    numbered = number_rows(market_offer(market_rows), "market_id").checkpoint(eager=True)
+    numbered = materialized(number_rows(market_offer(market_rows), "market_id"))
     reader = spark.readStream.schema(LOGIN_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
