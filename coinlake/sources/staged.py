@@ -23,9 +23,69 @@ class NoSnapshotError(RuntimeError):
     """Raised when a loader finds no staged snapshot to read."""
 
 
+def _matching_files(spark: SparkSession, glob: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(glob)
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    return sorted(
+        st.getPath().toString()
+        for st in statuses
+        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+    )
+
+
+def _header_line(spark: SparkSession, path: str) -> str:
+    """The first line of a (possibly compressed) file, read through Hadoop."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(conf).open(hpath)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def scan_csv_glob(spark: SparkSession, glob: str) -> DataFrame:
-    """Every headed CSV matching a glob, all columns as text, bound by header name."""
-    return spark.read.csv(glob, header=True, enforceSchema=False, inferSchema=False)
+    """Every headed CSV matching a glob, all columns as text, bound by header name.
+
+    Files may list the same columns in different orders. Files are grouped
+    by their header line (only that line of each file is read on the
+    driver); each group is one Spark read, and the groups are unioned by
+    column name, so no value is ever bound to the wrong column. Columns a
+    group lacks are NULL.
+    """
+    files = _matching_files(spark, glob)
+    if not files:
+        raise NoSnapshotError(f"no staged file matches {glob}")
+    groups: dict[str, list[str]] = {}
+    for path in files:
+        groups.setdefault(_header_line(spark, path), []).append(path)
+    out = None
+    for paths in groups.values():
+        part = spark.read.csv(paths, header=True, enforceSchema=False, inferSchema=False)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def align_to_table(df: DataFrame, schema) -> DataFrame:
+    """Columns in the table's order, by name; absent columns padded with typed NULLs.
+
+    Present columns are cast to the table's types with ``try_cast``, so a
+    staged value that does not fit becomes NULL instead of failing the load.
+    """
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def drop_index_column(df: DataFrame) -> DataFrame:
