@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +54,6 @@ def python_rule(column: str, fn: Callable[[object], bool], message: str) -> Rule
     through the Python worker protocol. Prefer ``custom_rule`` with column
     functions wherever the check can be written that way.
     """
-    import pandas as pd
-
     @F.pandas_udf(T.BooleanType())
     def _check(values: pd.Series) -> pd.Series:
         return values.map(lambda v: bool(fn(None if pd.isna(v) else v)))

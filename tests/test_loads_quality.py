@@ -72,3 +72,18 @@ def test_numeric_and_decimal_rules_on_edge_values(spark):
         assert d == (v in decimal_ok), v
         assert s == (v != ""), v
         assert z == (v is not None and v.lower() != "nan"), v
+
+
+def test_python_rule_runs_with_builtin_rules(spark):
+    from coinlake.operators.quality import COIN_RULES, drop_invalid_rows, python_rule, validation_errors
+
+    # Made-up coin rows for the test.
+    df = spark.createDataFrame(
+        [(0, "btc", "bitcoin"), (1, "toolong", "x"), (2, None, None), (3, "eth", "ethereum")],
+        "row_pos long, symbol string, id string",
+    )
+    short = python_rule("symbol", lambda v: v is None or len(v) <= 4, "symbol is too long")
+    rules = (*COIN_RULES, short)
+    errors = sorted((r.row_pos, r.column_name, r.message) for r in validation_errors(df, rules, ["row_pos"]).collect())
+    assert errors == [(1, "symbol", "symbol is too long"), (2, "id", "field is cannot be null")]
+    assert sorted(r.row_pos for r in drop_invalid_rows(df, rules).collect()) == [0, 3]
