@@ -120,3 +120,14 @@ def test_link_upsert_keeps_keys_unique(spark, sf_small, scratch_dir):
     links.run_link_upsert(spark, drawn, table, scratch_dir)
     keys = spark.table(table).select("coin_category_id")
     assert keys.count() == keys.distinct().count() >= drawn.count()
+
+
+def test_command_line_main_runs_a_load_and_a_merge(spark, sf_small, scratch_dir, capsys):
+    market, users = _name("market"), _name("ods_users")
+    assert cli.main(["load_market", "--tables-root", sf_small, "--table", market, "--location-root", scratch_dir]) == 0
+    assert cli.main(
+        ["ods_users", "--tables-root", sf_small, "--table", users, "--location-root", scratch_dir, "--run-date", "2026-03-01"]
+    ) == 0
+    out = capsys.readouterr().out
+    assert f"rows in {market}" in out and f"rows in {users}" in out
+    assert spark.table(users).where(F.col("updated_date").isNotNull()).count() == 0
