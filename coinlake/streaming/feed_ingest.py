@@ -1,4 +1,4 @@
-"""Ingest landed market responses continuously, with the batch job's result.
+"""Ingest landed feed responses continuously, with the batch jobs' results.
 
 Landed responses are read as a file stream with a declared schema. Each
 micro-batch keeps good USD market responses once each, drops responses that
@@ -14,12 +14,14 @@ valid element add no rows either way, so they need no ledger entry.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinlake.functions.parsing import utc_date
-from coinlake.plans.ingest import market_elements, valid_market_records
+from coinlake.plans.ingest import market_elements, valid_market_records, valid_reference_records
 from coinlake.sources.feeds import reject_bad_payloads
 from coinlake.streaming.versions import _fs_and_path
 
@@ -52,23 +54,35 @@ def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     return batch if seen is None else batch.join(seen, "response_id", "left_anti")
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, out_root: str, vs_currency: str = "usd") -> None:
-    """Append one micro-batch's new valid market rows and new bad responses."""
-    valid_path = f"{out_root.rstrip('/')}/valid/market"
-    rejected_path = f"{out_root.rstrip('/')}/rejected/markets"
-    markets = batch.where(F.col("feed") == "markets").withColumn("__day", utc_date(F.col("requested_at"))).persist()
+# Output name -> (landed feed name, valid typed rows of that feed's responses).
+STREAM_FEEDS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "market": ("markets", lambda responses: valid_market_records(market_elements(responses, "usd"))),
+    "exchange": ("exchanges", lambda responses: valid_reference_records(responses, "exchange")),
+    "category": ("categories", lambda responses: valid_reference_records(responses, "category")),
+    "derivatives": ("derivatives", lambda responses: valid_reference_records(responses, "derivatives")),
+}
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, out_root: str, feeds: Sequence[str] = ("market",)) -> None:
+    """Append one micro-batch's new valid rows and new bad responses, per feed."""
+    root = out_root.rstrip("/")
+    stamped = batch.withColumn("__day", utc_date(F.col("requested_at"))).persist()
     try:
-        # The request days of one micro-batch: a handful of dates.
-        days = [r[0] for r in markets.select("__day").distinct().collect()]
-        fresh = _unseen(markets.drop("__day"), _seen(spark, valid_path, days))
-        rows = valid_market_records(market_elements(fresh, vs_currency))
-        rows.write.mode("append").partitionBy("snapshot_date").parquet(valid_path)
-        unseen_bad = _unseen(markets, _seen(spark, rejected_path, days))
-        bad = reject_bad_payloads(unseen_bad.drop("__day"))
-        stamp = unseen_bad.select("response_id", F.col("__day").alias("snapshot_date")).dropDuplicates(["response_id"])
-        bad.join(stamp, "response_id").write.mode("append").partitionBy("snapshot_date").parquet(rejected_path)
+        for name in feeds:
+            feed, valid_rows_of = STREAM_FEEDS[name]
+            valid_path = f"{root}/valid/{name}"
+            rejected_path = f"{root}/rejected/{feed}"
+            responses = stamped.where(F.col("feed") == feed)
+            # The request days of one micro-batch: a handful of dates.
+            days = [r[0] for r in responses.select("__day").distinct().collect()]
+            fresh = _unseen(responses.drop("__day"), _seen(spark, valid_path, days))
+            valid_rows_of(fresh).write.mode("append").partitionBy("snapshot_date").parquet(valid_path)
+            unseen_bad = _unseen(responses, _seen(spark, rejected_path, days))
+            bad = reject_bad_payloads(unseen_bad.drop("__day"))
+            stamp = unseen_bad.select("response_id", F.col("__day").alias("snapshot_date")).dropDuplicates(["response_id"])
+            bad.join(stamp, "response_id").write.mode("append").partitionBy("snapshot_date").parquet(rejected_path)
     finally:
-        markets.unpersist()
+        stamped.unpersist()
 
 
 def start_feed_ingest(
@@ -78,30 +92,34 @@ def start_feed_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    feeds: Sequence[str] = ("market",),
 ) -> StreamingQuery:
+    """Start ingesting landed responses; ``feeds`` names the outputs to keep current."""
     reader = spark.readStream.schema(RESPONSES_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     writer = (
         reader.load(landing_path)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: ingest_batch(df.sparkSession, df, out_root))
+        .foreachBatch(lambda df, batch_id: ingest_batch(df.sparkSession, df, out_root, feeds))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def ingested_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every valid market row ingested so far, in the batch ingest's columns."""
-    path = f"{out_root.rstrip('/')}/valid/market"
-    empty_schema = valid_market_records(market_elements(spark.createDataFrame([], RESPONSES_SCHEMA))).schema
+def ingested_rows(spark: SparkSession, out_root: str, feed: str = "market") -> DataFrame:
+    """Every valid row of one feed ingested so far, in the batch ingest's columns."""
+    path = f"{out_root.rstrip('/')}/valid/{feed}"
+    _, valid_rows_of = STREAM_FEEDS[feed]
+    empty_schema = valid_rows_of(spark.createDataFrame([], RESPONSES_SCHEMA)).schema
     if not _exists(spark, path):
         return spark.createDataFrame([], empty_schema)
     return spark.read.schema(empty_schema).parquet(path).select(*empty_schema.fieldNames())
 
 
 def run_to_completion(spark: SparkSession, landing_path: str, out_root: str, checkpoint: str, **kwargs) -> DataFrame:
+    """Ingest every landed file present, then return the market rows ingested."""
     query = start_feed_ingest(spark, landing_path, out_root, checkpoint, available_now=True, **kwargs)
     query.awaitTermination()
     return ingested_rows(spark, out_root)

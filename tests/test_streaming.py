@@ -101,3 +101,24 @@ def test_login_stream_gives_one_portfolio_per_new_user(spark, sf_small, scratch_
     registered = login_registration.registered_users(spark, out)
     assert sorted(r.username for r in registered.collect()) == ["", "new-user", "other"]
     assert registered.where(F.col("portfolio_id").isNotNull()).count() == 0
+
+
+def test_feed_stream_keeps_reference_feeds_current(spark, sf_small, scratch_dir):
+    from coinlake.plans import ingest
+
+    landing = os.path.join(scratch_dir, "landing")
+    read_table(spark, sf_small, "feed_responses").coalesce(1).write.parquet(f"{landing}/a")
+    out = os.path.join(scratch_dir, "out")
+    query = feed_ingest.start_feed_ingest(
+        spark, f"{landing}/*/*.parquet", out, os.path.join(scratch_dir, "ckpt"), feeds=("exchange", "category", "derivatives")
+    )
+    query.awaitTermination()
+    for feed, job in [
+        ("exchange", ingest.ingest_exchanges_feed),
+        ("category", ingest.ingest_categories_feed),
+        ("derivatives", ingest.ingest_derivatives_feed),
+    ]:
+        got = feed_ingest.ingested_rows(spark, out, feed)
+        want = job(spark, sf_small)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
