@@ -13,20 +13,16 @@ write fails, and loading the same snapshot twice changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.functions.parsing import to_double, to_instant, to_int
+from coinlake.operators.keyed import last_row_per_key
 from coinlake.operators.merge import upsert_by_key
-from coinlake.operators.quality import (
-    CATEGORY_RULES,
-    DERIVATIVES_RULES,
-    EXCHANGE_RULES,
-    Rule,
-    drop_invalid_rows,
-)
+from coinlake.operators.quality import CATEGORY_RULES, DERIVATIVES_RULES, EXCHANGE_RULES, drop_invalid_rows
 from coinlake.plans.market import (
     SQL_MARKET_VALID,
     STAGED_ORDER,
@@ -42,84 +38,117 @@ from coinlake.sources.staged import scan_csv_typed, scan_latest_snapshot, typed_
 from coinlake.sources.tables import read_table
 
 
-def staged_batch(rows: DataFrame, rules: Sequence[Rule], typed: Sequence[Column]) -> DataFrame:
-    """Valid staged rows, typed, carrying their arrival order."""
-    return drop_invalid_rows(rows, rules).select(*STAGED_ORDER, *typed)
+@dataclass(frozen=True)
+class StagedLoad:
+    """How one table is loaded from staged rows.
+
+    ``valid_rows`` keeps the staged rows of this table that pass its rule
+    set (still text); ``staged_key`` is their key column; ``typed`` gives
+    the table's columns, typed, from a staged row.
+    """
+
+    spec: TableSpec
+    staged_key: str
+    valid_rows: Callable[[DataFrame], DataFrame]
+    typed: Callable[[], list[Column]]
+
+
+def _market_valid(rows: DataFrame) -> DataFrame:
+    return valid_market_rows(rows)
+
+
+def _coins_valid(rows: DataFrame) -> DataFrame:
+    """The coin rule set checks only that the id is present."""
+    return rows.where(F.col("market_id").isNotNull())
+
+
+def _exchange_valid(rows: DataFrame) -> DataFrame:
+    return drop_invalid_rows(rows.where(F.col("exchange_type") == "spot"), EXCHANGE_RULES)
 
 
-# Typed projections per table ------------------------------------------
+def _derivatives_valid(rows: DataFrame) -> DataFrame:
+    return drop_invalid_rows(rows.where(F.col("exchange_type") == "derivatives"), DERIVATIVES_RULES)
 
 
-def market_batch(market_rows: DataFrame) -> DataFrame:
-    return valid_market_rows(market_rows).select(*STAGED_ORDER, *typed_market_columns())
+def _category_valid(rows: DataFrame) -> DataFrame:
+    return drop_invalid_rows(rows, CATEGORY_RULES)
 
 
-def coins_batch(market_rows: DataFrame) -> DataFrame:
-    """Coin rows from staged market rows; only the id is checked."""
-    return market_rows.where(F.col("market_id").isNotNull()).select(
-        *STAGED_ORDER,
+def _coins_typed() -> list[Column]:
+    return [
         F.col("market_id").alias("id"),
         F.col("market_symbol").alias("symbol"),
         F.col("market_name").alias("name"),
-        "image",
-    )
-
-
-def exchange_batch(venue_rows: DataFrame) -> DataFrame:
-    spot = venue_rows.where(F.col("exchange_type") == "spot")
-    return staged_batch(
-        spot,
-        EXCHANGE_RULES,
-        [
-            F.col("id"),
-            F.col("name"),
-            to_int("year_established").alias("year_established"),
-            F.col("country"),
-            F.col("url"),
-            F.col("image"),
-            to_int("trust_score").alias("trust_score"),
-            to_int("trust_score_rank").alias("trust_score_rank"),
-            to_double("trade_volume_24h_btc").alias("trade_volume_24h_btc"),
-            F.lit("spot").alias("exchange_type"),
-        ],
-    )
-
-
-def derivatives_batch(venue_rows: DataFrame) -> DataFrame:
-    venues = venue_rows.where(F.col("exchange_type") == "derivatives")
-    return staged_batch(
-        venues,
-        DERIVATIVES_RULES,
-        [
-            F.col("id"),
-            F.col("name"),
-            F.lit(None).cast("string").alias("image"),
-            to_double("open_interest_btc").alias("open_interest_btc"),
-            to_double("trade_volume_24h_btc").alias("trade_volume_24h_btc"),
-            to_int("year_established").alias("year_established"),
-            F.col("country"),
-            F.col("url"),
-            F.lit("derivatives").alias("exchange_type"),
-        ],
-    )
-
-
-def category_batch(category_rows: DataFrame) -> DataFrame:
-    return staged_batch(
-        category_rows,
-        CATEGORY_RULES,
-        [
-            F.col("category_id"),
-            F.col("name"),
-            to_double("market_cap").alias("market_cap"),
-            to_instant("updated_at").alias("updated_at"),
-        ],
-    )
-
-
-def load(target: DataFrame | None, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Upsert a typed staged batch into a table by the table's key."""
-    return upsert_by_key(target, batch, list(spec.key), STAGED_ORDER, columns=spec.columns)
+        F.col("image"),
+    ]
+
+
+def _exchange_typed() -> list[Column]:
+    return [
+        F.col("id"),
+        F.col("name"),
+        to_int("year_established").alias("year_established"),
+        F.col("country"),
+        F.col("url"),
+        F.col("image"),
+        to_int("trust_score").alias("trust_score"),
+        to_int("trust_score_rank").alias("trust_score_rank"),
+        to_double("trade_volume_24h_btc").alias("trade_volume_24h_btc"),
+        F.lit("spot").alias("exchange_type"),
+    ]
+
+
+def _derivatives_typed() -> list[Column]:
+    return [
+        F.col("id"),
+        F.col("name"),
+        F.lit(None).cast("string").alias("image"),
+        to_double("open_interest_btc").alias("open_interest_btc"),
+        to_double("trade_volume_24h_btc").alias("trade_volume_24h_btc"),
+        to_int("year_established").alias("year_established"),
+        F.col("country"),
+        F.col("url"),
+        F.lit("derivatives").alias("exchange_type"),
+    ]
+
+
+def _category_typed() -> list[Column]:
+    return [
+        F.col("category_id"),
+        F.col("name"),
+        to_double("market_cap").alias("market_cap"),
+        to_instant("updated_at").alias("updated_at"),
+    ]
+
+
+LOADS: dict[str, StagedLoad] = {
+    "market": StagedLoad(MARKET, "market_id", _market_valid, typed_market_columns),
+    "coins": StagedLoad(COINS, "market_id", _coins_valid, _coins_typed),
+    "exchange": StagedLoad(EXCHANGE, "id", _exchange_valid, _exchange_typed),
+    "derivatives": StagedLoad(DERIVATIVES, "id", _derivatives_valid, _derivatives_typed),
+    "category": StagedLoad(CATEGORY, "category_id", _category_valid, _category_typed),
+}
+
+
+def latest_staged(rows: DataFrame, how: StagedLoad) -> DataFrame:
+    """The last valid staged row per key, typed into the table's columns.
+
+    The winner is picked on the staged text (a partial ``WindowGroupLimit``
+    before the shuffle keeps one row per key and map task), and only the
+    winners are parsed into typed values.
+    """
+    last = last_row_per_key(how.valid_rows(rows), how.staged_key, STAGED_ORDER)
+    return last.select(*how.typed())
+
+
+def load(target: DataFrame | None, rows: DataFrame, how: StagedLoad) -> DataFrame:
+    """Upsert staged rows into a table: each staged key's last row replaces the stored row."""
+    latest = latest_staged(rows, how)
+    if target is None:
+        return latest
+    keys = list(how.spec.key)
+    kept = target.select(*how.spec.columns).join(latest.select(*keys), keys, "left_anti")
+    return kept.unionByName(latest)
 
 
 # Jobs over a warehouse folder --------------------------------------------
@@ -127,27 +156,27 @@ def load(target: DataFrame | None, batch: DataFrame, spec: TableSpec) -> DataFra
 
 def load_market(spark: SparkSession, root: str) -> DataFrame:
     """The market table after loading every staged market row."""
-    return load(None, market_batch(read_table(spark, root, "market_rows")), MARKET)
+    return load(None, read_table(spark, root, "market_rows"), LOADS["market"])
 
 
 def load_coins(spark: SparkSession, root: str) -> DataFrame:
     """The coins table after loading the coin fields of every staged market row."""
-    return load(None, coins_batch(read_table(spark, root, "market_rows")), COINS)
+    return load(None, read_table(spark, root, "market_rows"), LOADS["coins"])
 
 
 def load_exchanges(spark: SparkSession, root: str) -> DataFrame:
     """The exchange table after loading every staged spot-exchange row."""
-    return load(None, exchange_batch(read_table(spark, root, "venue_rows")), EXCHANGE)
+    return load(None, read_table(spark, root, "venue_rows"), LOADS["exchange"])
 
 
 def load_derivatives(spark: SparkSession, root: str) -> DataFrame:
     """The derivatives table after loading every staged derivatives-venue row."""
-    return load(None, derivatives_batch(read_table(spark, root, "venue_rows")), DERIVATIVES)
+    return load(None, read_table(spark, root, "venue_rows"), LOADS["derivatives"])
 
 
 def load_categories(spark: SparkSession, root: str) -> DataFrame:
     """The category table after loading every staged category row."""
-    return load(None, category_batch(read_table(spark, root, "category_rows")), CATEGORY)
+    return load(None, read_table(spark, root, "category_rows"), LOADS["category"])
 
 
 def scan_latest_market_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -160,15 +189,6 @@ def scan_typed_market_rows(spark: SparkSession, root: str) -> DataFrame:
     return scan_csv_typed(read_table(spark, root, "market_rows"))
 
 
-BATCHES: dict[str, tuple[TableSpec, Callable[[DataFrame], DataFrame]]] = {
-    "market": (MARKET, market_batch),
-    "coins": (COINS, coins_batch),
-    "exchange": (EXCHANGE, exchange_batch),
-    "derivatives": (DERIVATIVES, derivatives_batch),
-    "category": (CATEGORY, category_batch),
-}
-
-
 def run_load(spark: SparkSession, table: str, staged: DataFrame, location_root: str, kind: str | None = None) -> int:
     """Upsert staged rows into catalog table ``table`` and commit a new version.
 
@@ -176,9 +196,9 @@ def run_load(spark: SparkSession, table: str, staged: DataFrame, location_root:
     category); by default it is the table's unqualified name. Returns the
     row count of the committed table.
     """
-    spec, batch_of = BATCHES[kind or table.split(".")[-1]]
+    how = LOADS[kind or table.split(".")[-1]]
     target = spark.table(table) if table_exists(spark, table) else None
-    overwrite_table(spark, load(target, batch_of(staged), spec), table, location_root)
+    overwrite_table(spark, load(target, staged, how), table, location_root)
     return table_row_count(spark, table)
 
 
