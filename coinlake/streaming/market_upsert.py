@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coinlake.functions.parsing import to_instant
+from coinlake.operators.keyed import last_row_per_key
 from coinlake.operators.merge import newest_wins
 from coinlake.plans.market import SQL_MARKET_VALID, sql_instant, sql_typed_market, valid_market_rows
 from coinlake.schemas import MARKET, MARKET_COLUMNS, MARKET_ROWS_DDL
@@ -31,10 +32,14 @@ ORDER = ["__lu", "landed_at", "file_name", "row_pos"]
 
 
 def typed_batch(rows: DataFrame) -> DataFrame:
-    """Valid staged rows, typed, with the columns that rank competing quotes."""
-    return valid_market_rows(rows).select(
-        to_instant("last_updated").alias("__lu"), "landed_at", "file_name", "row_pos", *typed_market_columns()
-    )
+    """The newest valid staged row per coin in a batch, typed, with its ranking columns.
+
+    Only last_updated is parsed before the pick; the other values are typed
+    for the winners alone.
+    """
+    valid = valid_market_rows(rows).withColumn("__lu", to_instant("last_updated"))
+    winners = last_row_per_key(valid, "market_id", ORDER)
+    return winners.select("__lu", "landed_at", "file_name", "row_pos", *typed_market_columns())
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str) -> None:
