@@ -99,7 +99,9 @@ def reject_bad_payloads(responses: DataFrame) -> DataFrame:
     reason is ``status`` for a non-200 status, else ``no_body`` for a NULL
     body, else ``not_array`` for anything that is not a complete JSON array.
     """
-    bad = responses.dropDuplicates(["response_id"]).where(~is_good_response())
+    # Copies of a response are identical, so they are all bad or all good:
+    # filtering first means only bad bodies are shuffled to drop the copies.
+    bad = responses.where(~is_good_response()).dropDuplicates(["response_id"])
     reason = (
         F.when(F.col("http_status") != 200, "status")
         .when(F.col("body").isNull(), "no_body")
@@ -116,7 +118,7 @@ def scan_json_feed(responses: DataFrame, feed: str, vs_currency: str | None = No
     text.
     """
     fields = FEED_FIELDS[feed]
-    good = select_feed(responses, feed, vs_currency).where(is_good_response())
+    good = select_feed(responses.where(is_good_response()), feed, vs_currency)
     parsed = good.select(
         utc_date(F.col("requested_at")).alias("snapshot_date"),
         "response_id",
