@@ -7,7 +7,7 @@ for inspection, never turned into all-NULL records.
 
 Good bodies are parsed with a declared schema in which every field is text:
 a JSON number keeps its digits, a number sent as a string keeps its text,
-so the validation rules judge both the same way. Unknown fields are
+so the validation rules treat both the same way. Unknown fields are
 ignored and missing fields become NULL.
 """
 
