@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.plans import loads, ods, staging
+from coinlake.plans import ingest, loads, ods, staging
 from coinlake.schemas import ODS_CATEGORY, ODS_COIN_ASSETS, ODS_MARKET_ORDER, ODS_USERS, TableSpec
 from coinlake.session import build_session
 from coinlake.sinks.tables import overwrite_table, table_exists, table_row_count
@@ -116,8 +116,32 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables-root", required=True)
         p.add_argument("--table", required=True)
         p.add_argument("--location-root", required=True)
+    for job in ("ingest_coin_market", "ingest_reference_feeds"):
+        p = sub.add_parser(job)
+        p.add_argument("--tables-root", required=True, help="folder holding feed_responses.parquet")
+        p.add_argument("--out-root", required=True, help="where raw, valid and rejected snapshots go")
+        p.add_argument("--category-root", default=None, help="separate destination for valid categories")
+    for job in ("stream_market_upsert", "stream_feed_ingest"):
+        p = sub.add_parser(job)
+        p.add_argument("--source", required=True, help="folder or glob of arriving Parquet files")
+        p.add_argument("--out-root", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+        p.add_argument("--max-files-per-trigger", type=int, default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"coinlake-{args.job}")
+    if args.job.startswith("stream_"):
+        return run_stream(spark, args)
+    if args.job == "ingest_coin_market":
+        ingest.run_ingest_coin_market(spark, read_table(spark, args.tables_root, "feed_responses"), args.out_root)
+        print(f"{args.job}: snapshots written under {args.out_root}")
+        return 0
+    if args.job == "ingest_reference_feeds":
+        outcome = ingest.run_ingest_reference_feeds(
+            spark, read_table(spark, args.tables_root, "feed_responses"), args.out_root, args.category_root
+        )
+        print(f"{args.job}: {outcome}")
+        return 0 if all(v == "ok" for v in outcome.values()) else 1
     if args.job in ODS_JOBS:
         rows = run_ods(
             spark, args.job, args.tables_root, args.table, args.location_root, args.run_date, args.seed_path, args.exports_root
@@ -130,5 +154,34 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Start a stream; with ``--available-now`` it stops once the files present are done."""
+    from coinlake.streaming import feed_ingest, market_upsert
+
+    if args.job == "stream_market_upsert":
+        query = market_upsert.start_market_upsert(
+            spark,
+            args.source,
+            args.out_root,
+            args.checkpoint,
+            max_files_per_trigger=args.max_files_per_trigger,
+            available_now=args.available_now,
+            processing_time=None if args.available_now else "1 minute",
+        )
+    else:
+        query = feed_ingest.start_feed_ingest(
+            spark,
+            args.source,
+            args.out_root,
+            args.checkpoint,
+            max_files_per_trigger=args.max_files_per_trigger,
+            available_now=args.available_now,
+            feeds=tuple(feed_ingest.STREAM_FEEDS),
+        )
+    query.awaitTermination()
+    print(f"{args.job}: stopped")
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -131,3 +131,16 @@ def test_command_line_main_runs_a_load_and_a_merge(spark, sf_small, scratch_dir,
     out = capsys.readouterr().out
     assert f"rows in {market}" in out and f"rows in {users}" in out
     assert spark.table(users).where(F.col("updated_date").isNotNull()).count() == 0
+
+
+def test_command_line_ingest_and_stream(spark, sf_small, scratch_dir, capsys):
+    out = os.path.join(scratch_dir, "snapshots")
+    assert cli.main(["ingest_coin_market", "--tables-root", sf_small, "--out-root", out]) == 0
+    assert cli.main(["ingest_reference_feeds", "--tables-root", sf_small, "--out-root", out]) == 0
+    assert os.path.isdir(os.path.join(out, "valid", "market")) and os.path.isdir(os.path.join(out, "valid", "exchange"))
+    landing = os.path.join(scratch_dir, "landing")
+    read_table(spark, sf_small, "feed_responses").write.parquet(f"{landing}/a")
+    stream_out = os.path.join(scratch_dir, "stream")
+    args = ["stream_feed_ingest", "--source", f"{landing}/*/*.parquet", "--out-root", stream_out]
+    assert cli.main(args + ["--checkpoint", os.path.join(scratch_dir, "ckpt"), "--available-now"]) == 0
+    assert os.path.isdir(os.path.join(stream_out, "valid", "category"))
