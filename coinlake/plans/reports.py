@@ -123,25 +123,38 @@ def late_files(market_rows: DataFrame) -> DataFrame:
     is a running maximum over landing time. It is computed in two levels so
     no window holds all of one coin's files: a running maximum within each
     landing day, and a running maximum of day maxima across days.
+
+    Only landings whose oldest quote is below that maximum can hold late
+    rows. Those few landings are the build side of the join back to the
+    rows, so it stays small (and adaptive execution can broadcast it) instead
+    of shuffling every row against every landing.
     """
     v = (
         valid_market_rows(market_rows)
         .select(*ROW_ID, "market_id", "landed_at", to_instant("last_updated").alias("lu"))
         .where(F.col("lu").isNotNull())
     )
-    per_landing = v.groupBy("market_id", "landed_at").agg(F.max("lu").alias("landing_max"))
+    per_landing = v.groupBy("market_id", "landed_at").agg(
+        F.max("lu").alias("landing_max"), F.min("lu").alias("landing_min")
+    )
     per_landing = per_landing.withColumn("__day", F.to_date("landed_at"))
     within_day = Window.partitionBy("market_id", "__day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_landing.groupBy("market_id", "__day").agg(F.max("landing_max").alias("day_max"))
     across_days = Window.partitionBy("market_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
     prior_days = per_day.select("market_id", "__day", F.max("day_max").over(across_days).alias("prior_days_max"))
-    prior = (
+    flagged = (
         per_landing.withColumn("prior_in_day", F.max("landing_max").over(within_day))
         .join(prior_days, ["market_id", "__day"])
-        .select("market_id", "landed_at", F.greatest("prior_in_day", "prior_days_max").alias("prior_max"))
-        .where(F.col("prior_max").isNotNull())
+        .select(
+            "market_id",
+            "landed_at",
+            "landing_min",
+            F.greatest("prior_in_day", "prior_days_max").alias("prior_max"),
+        )
+        .where(F.col("landing_min") < F.col("prior_max"))
+        .drop("landing_min")
     )
-    late = v.join(prior, ["market_id", "landed_at"]).where(F.col("lu") < F.col("prior_max"))
+    late = v.join(flagged, ["market_id", "landed_at"]).where(F.col("lu") < F.col("prior_max"))
     lag = F.floor((F.unix_micros("prior_max") - F.unix_micros("lu")) / F.lit(1_000_000)).cast("long")
     return late.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"),
