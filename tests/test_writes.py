@@ -144,3 +144,18 @@ def test_command_line_ingest_and_stream(spark, sf_small, scratch_dir, capsys):
     args = ["stream_feed_ingest", "--source", f"{landing}/*/*.parquet", "--out-root", stream_out]
     assert cli.main(args + ["--checkpoint", os.path.join(scratch_dir, "ckpt"), "--available-now"]) == 0
     assert os.path.isdir(os.path.join(stream_out, "valid", "category"))
+
+
+def test_snapshot_merge_empty_target_and_applied_twice(spark):
+    # Made-up delta rows for the test, with a repeated row and a NULL key.
+    delta = spark.createDataFrame([("d", 5), ("d", 5), ("x", 1), (None, 2)], "k string, v int")
+    empty = spark.createDataFrame([], "k string, v int")
+    day1, day2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    first = snapshot_merge(empty, delta, "k", "s", day1)
+    assert sorted(((r.k, r.v, r.s) for r in first.collect()), key=str) == sorted(
+        [("d", 5, None), ("d", 5, None), ("x", 1, None), (None, 2, None)], key=str
+    )
+    second = snapshot_merge(first, delta, "k", "s", day2)
+    assert sorted(((r.k, r.v, r.s) for r in second.collect()), key=str) == sorted(
+        [("d", 5, day2), ("x", 1, day2), (None, 2, None)], key=str
+    )
