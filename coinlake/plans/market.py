@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from coinlake.functions.parsing import INSTANT_PATTERN
+from coinlake.functions.rules import NUMERIC_PATTERN
 from coinlake.operators.keyed import last_row_per_key
 from coinlake.operators.quality import MARKET_RULES, drop_invalid_rows
 from coinlake.schemas import MARKET_CHECKED_NUMERIC
@@ -28,8 +29,8 @@ def market_table(market_rows: DataFrame) -> DataFrame:
 
 # DuckDB fragments used by the reference SQL of the jobs below: the numeric
 # rule, text to double, text to integer through double, and ISO instants.
-NUMERIC_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?$"
+NUMERIC_RE = NUMERIC_PATTERN
+INSTANT_RE = INSTANT_PATTERN
 
 
 def sql_numeric_ok(c: str) -> str:
@@ -70,10 +71,3 @@ def sql_typed_market(prefix: str = "") -> str:
         else:
             items.append(f"{src} AS {c}")
     return ", ".join(items)
-
-
-def valid_flag() -> F.Column:
-    """True for a market row that passes the market rule set."""
-    from coinlake.operators.quality import all_pass
-
-    return all_pass(MARKET_RULES)
