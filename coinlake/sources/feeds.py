@@ -86,11 +86,11 @@ def is_good_response() -> F.Column:
 
 
 def select_feed(responses: DataFrame, feed: str, vs_currency: str | None = None) -> DataFrame:
-    """Responses of one feed (and quote currency), each response once."""
+    """Responses of one feed (and quote currency); cheap column tests, pushed to the scan."""
     cond = F.col("feed") == F.lit(feed)
     if vs_currency is not None:
         cond = cond & (F.col("vs_currency") == F.lit(vs_currency))
-    return responses.where(cond).dropDuplicates(["response_id"])
+    return responses.where(cond)
 
 
 def reject_bad_payloads(responses: DataFrame) -> DataFrame:
@@ -118,7 +118,9 @@ def scan_json_feed(responses: DataFrame, feed: str, vs_currency: str | None = No
     text.
     """
     fields = FEED_FIELDS[feed]
-    good = select_feed(responses.where(is_good_response()), feed, vs_currency)
+    # The feed test runs before the body is checked for a JSON array, and
+    # copies are dropped last, so only good bodies of this feed are shuffled.
+    good = select_feed(responses, feed, vs_currency).where(is_good_response()).dropDuplicates(["response_id"])
     parsed = good.select(
         utc_date(F.col("requested_at")).alias("snapshot_date"),
         "response_id",
