@@ -66,7 +66,8 @@ STREAM_FEEDS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 def ingest_batch(spark: SparkSession, batch: DataFrame, out_root: str, feeds: Sequence[str] = ("market",)) -> None:
     """Append one micro-batch's new valid rows and new bad responses, per feed."""
     root = out_root.rstrip("/")
-    stamped = batch.withColumn("__day", utc_date(F.col("requested_at"))).persist()
+    landed = sorted({STREAM_FEEDS[name][0] for name in feeds})
+    stamped = batch.where(F.col("feed").isin(landed)).withColumn("__day", utc_date(F.col("requested_at"))).persist()
     try:
         for name in feeds:
             feed, valid_rows_of = STREAM_FEEDS[name]
