@@ -9,9 +9,8 @@
 Both start from ``daily_close``, one row per coin and day, so a coin that
 carries many quotes is already reduced to one row per day. The portfolio
 join meets holdings and closes on the coin id; a coin held by a large share
-of users makes that join skewed, which adaptive execution's skew-join
-handling splits (``spark.sql.adaptive.skewJoin.enabled``, on in
-``coinlake.session``).
+of users would make that join skewed, so it is salted for such coins (see
+``coinlake.operators.skew``).
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from coinlake.functions.parsing import to_double, to_instant
 from coinlake.operators.keyed import last_row_per_key
+from coinlake.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, salted_join
 from coinlake.plans.market import SQL_MARKET_VALID, sql_double, sql_instant, valid_market_rows
 from coinlake.plans.reports import daily_close
 from coinlake.sources.tables import read_table
@@ -59,15 +59,20 @@ def top_movers(market_rows: DataFrame, k: int = TOP_K) -> DataFrame:
     return gainers.select(*cols).unionByName(losers.select(*cols))
 
 
-def daily_portfolio_value(holdings: DataFrame, market_rows: DataFrame) -> DataFrame:
+def daily_portfolio_value(
+    holdings: DataFrame, market_rows: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS
+) -> DataFrame:
     """Per user and snapshot day: held coins with a closing price, and their sum.
 
     Holdings are first reduced to distinct (user, coin) pairs; a coin counts
-    once per user however often it is held.
+    once per user however often it is held. Each pair meets every closing
+    quote of its coin, so a coin held by a large share of users would put
+    that share times the number of days into one task: the join is salted
+    for such coins.
     """
     pairs = holdings.select("username", "market_id").where(F.col("market_id").isNotNull()).distinct()
     close = daily_close(market_rows).select("market_id", "snapshot_date", "current_price")
-    valued = pairs.join(close, "market_id")
+    valued = salted_join(pairs, close, ["market_id"], "inner", hot_rows, salts)
     return valued.groupBy("username", "snapshot_date").agg(
         F.count("current_price").alias("priced_coins"), F.sum("current_price").alias("value_usd")
     )

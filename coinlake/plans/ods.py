@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from coinlake.functions.keys import asset_key
 from coinlake.functions.parsing import to_double, to_int
 from coinlake.operators.merge import merge_classify, snapshot_merge
+from coinlake.operators.skew import salted_join
 from coinlake.plans.market import SQL_MARKET_VALID, sql_double, sql_int, valid_market_rows
 from coinlake.plans.workspace import shared_work_dir
 from coinlake.sources.staged import scan_latest_snapshot
@@ -60,13 +61,15 @@ def market_order_delta(market_rows: DataFrame) -> DataFrame:
 def join_holdings_categories(stg_coin_category: DataFrame, stg_up_coins: DataFrame) -> DataFrame:
     """Every (link, holding) pair with coin_id = market_id; repeats multiply.
 
-    The link table is the small side; AQE broadcasts it when its runtime size
-    is under the broadcast threshold, and otherwise shuffles both sides on
-    the coin id.
+    Holdings are the large side. A coin held by a large share of users is a
+    hot key, so the join is salted for such coins (``salted_join``); the
+    others join as usual, broadcast by adaptive execution when the link
+    table is measured small.
     """
-    links = stg_coin_category.select("category_id", "coin_id")
+    links = stg_coin_category.select("category_id", F.col("coin_id").alias("market_id"))
     holdings = stg_up_coins.select("username", "market_id", "market_name")
-    return links.join(holdings, links["coin_id"] == holdings["market_id"], "inner")
+    joined = salted_join(holdings, links, ["market_id"], "inner")
+    return joined.withColumn("coin_id", F.col("market_id"))
 
 
 def coin_assets_delta(stg_coin_category: DataFrame, stg_up_coins: DataFrame) -> DataFrame:
