@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from coinlake.plans import data_quality, ingest, links, loads, ods, portfolio, reports
+from coinlake.plans import analytics, data_quality, ingest, links, loads, ods, portfolio, reports
 
 JOBS = [
     ingest.ingest_coin_market,
@@ -54,6 +54,8 @@ JOBS = [
     data_quality.validation_errors_market,
     data_quality.validation_summary,
     data_quality.custom_rule_errors,
+    analytics.market_top_movers,
+    analytics.portfolio_daily_value,
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
