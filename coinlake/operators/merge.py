@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from coinlake.functions.keys import audit_date, null_date
 from coinlake.operators.keyed import last_row_per_key
+from coinlake.operators.skew import salted_join
 
 _MATCH = "__in_target"
 _PRESENT = "__in_delta"
@@ -90,9 +91,8 @@ def snapshot_merge(
     """
     keys = _keys(key)
     cols = [c for c in delta.columns if c != stamp]
-    flagged = delta.select(*cols).join(
-        distinct_keys(target, keys).withColumn(_MATCH, F.lit(True)), keys, "left"
-    )
+    # A key holding a large share of the delta is spread over several tasks.
+    flagged = salted_join(delta.select(*cols), distinct_keys(target, keys).withColumn(_MATCH, F.lit(True)), keys, "left")
     matched = F.coalesce(F.col(_MATCH), F.lit(False))
     counted = flagged.groupBy(*cols, matched.alias(_MATCH)).agg(F.count(F.lit(1)).alias("__n"))
     copies = F.when(F.col(_MATCH), F.lit(1).cast("long")).otherwise(F.col("__n"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coinlake.functions.keys import bridge_key, snapshot_label
 from coinlake.functions.parsing import to_double, to_instant, utc_date
 from coinlake.operators.keyed import last_row_per_key
+from coinlake.operators.skew import salted_join
 from coinlake.plans.market import SQL_MARKET_VALID, sql_double, sql_instant, valid_market_rows
 from coinlake.sources.tables import read_table
 
@@ -178,7 +179,7 @@ def orphan_holdings(stg_up_coins: DataFrame, stg_users: DataFrame, market_rows:
     pairs = stg_up_coins.groupBy("username", "market_id").agg(F.count(F.lit(1)).alias("holdings"))
     users = stg_users.select("username").where(F.col("username").isNotNull()).distinct().withColumn("__u", F.lit(True))
     coins = market_rows.select("market_id").where(F.col("market_id").isNotNull()).distinct().withColumn("__c", F.lit(True))
-    j = pairs.join(users, "username", "left").join(coins, "market_id", "left")
+    j = salted_join(pairs.join(users, "username", "left"), coins, ["market_id"], "left")
     reason = (
         F.when(F.col("__u").isNull() & F.col("__c").isNull(), "both")
         .when(F.col("__u").isNull(), "unknown_user")
