@@ -159,3 +159,13 @@ def test_snapshot_merge_empty_target_and_applied_twice(spark):
     assert sorted(((r.k, r.v, r.s) for r in second.collect()), key=str) == sorted(
         [("d", 5, day2), ("x", 1, day2), (None, 2, None)], key=str
     )
+
+
+def test_snapshot_merge_with_every_key_salted(spark):
+    # Made-up target and delta rows for the test; every key is treated as hot.
+    target = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 9), ("c", 3)], "k string, v int")
+    delta = spark.createDataFrame([("b", 2), ("b", 2), ("c", 30), ("d", 5), ("d", 5), (None, 7)], "k string, v int")
+    day = dt.date(2026, 3, 1)
+    plain = snapshot_merge(target, delta, "k", "s", day)
+    salted = snapshot_merge(target, delta, "k", "s", day, hot_rows=0)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
