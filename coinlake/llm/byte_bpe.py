@@ -37,7 +37,7 @@ from coinlake.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Merged slices kept by each Python worker before the cache starts afresh.
-CACHE_SLICES = 1_000_000
+CACHE_SLICES = 600_000
 #: Characters that are scanned at once, beyond which a batch is cut between texts.
 SCAN_CHARS = 1_000_000
 CODE_POINTS = 0x110000
