@@ -17,7 +17,7 @@ fitted on a bounded sample (``SAMPLE_ROWS``); every vector is indexed.
 Results for odd rows: vectors that are NULL, zero, of another length than most, or
 hold a NULL or non-finite component take no part, neither as queries nor as
 candidates; equal distances go to the smaller id; with fewer candidates than
-``k`` all are returned; repeated rows are candidates like any other. An empty
+``k`` all are returned; rows that repeat an id count once. An empty
 table gives an empty result.
 """
 
@@ -113,11 +113,11 @@ def nearest_neighbours(
     sizes = vectors.select(F.size(vector_col).alias("d")).where("d > 0").groupBy("d").count().orderBy(F.desc("count"), "d").first()
     dimensions = sizes["d"] if sizes else 1
     rows = vectors.where(_usable(F.col(vector_col), dimensions)).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), queries.alias("asks"))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").toPandas()["v"]
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("id", "v").toPandas()
     result = f"query_id long, rank int, {id_col} long, score double"
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], result)
-    known = np.stack(sample.to_list()).astype(np.float64)
+    known, known_ids = np.stack(sample["v"].to_list()).astype(np.float64), sample["id"].to_numpy()[:BOUND_ROWS]
     centres, known = fit_centres(known, lists), known[:BOUND_ROWS]
     turn = rotation(dimensions)
 
@@ -158,7 +158,18 @@ def nearest_neighbours(
                 pairs = pd.DataFrame({"query_id": q_ids[q[other]], id_col: ids[r[other]], "score": distance[other]})
                 yield pairs.sort_values(["query_id", "score", id_col]).groupby("query_id").head(k)
 
-    found = stored.join(asked, "list").select("ids", "data", "q_ids", "q_data").mapInPandas(search, f"query_id long, {id_col} long, score double")
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The nearest known rows: what a query gets at least, should its lists hold nothing within its bound."""
+        for batch in batches:
+            for query_id, vector in zip(batch["id"], batch["v"]):
+                distance = np.sqrt(((known - np.asarray(vector, dtype=np.float64)) ** 2).sum(axis=1))
+                near = np.lexsort((known_ids, distance))[: k + 1]
+                near = near[known_ids[near] != query_id][:k]
+                yield pd.DataFrame({"query_id": query_id, id_col: known_ids[near], "score": distance[near]})
+
+    pairs = f"query_id long, {id_col} long, score double"
+    found = stored.join(asked, "list").select("ids", "data", "q_ids", "q_data").mapInPandas(search, pairs)
+    found = found.unionByName(rows.where("asks").select("id", "v").mapInPandas(start, pairs)).groupBy("query_id", id_col).agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", id_col)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
 
