@@ -12,11 +12,11 @@ A set that misses more groups that way than its band has to spare also takes the
 prefix (its smallest shingles), which similar sets share as well; so no link
 is lost.
 
-Documents with equal sets are one node from the start. The members of a
+Documents with equal sets are one class from the start. The members of a
 signature are not paired with each other: each is compared with the smallest
 member, and only signatures whose members are not yet connected go on: small
 ones with their remaining pairs, crowded ones with a next centre and then regrouped by
-the rarest shingles of their members. A member far
+the rarest shingles of their members, where the pairs that are left are compared. A member far
 from a centre cannot be similar to those near it, since the Jaccard distance
 is a metric. A group of n near copies thus costs about n comparisons. Sets
 are compared exactly.
@@ -49,6 +49,7 @@ PARTS = 3
 SMALL_GROUP = 64
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
 KEPT_WORDS = 500_000
+NO_SIGNATURES = np.empty(0, dtype=np.int64)
 
 
 class WordHashes(dict):
@@ -116,19 +117,31 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, content, signatures): content is a digest of the whole set."""
+    """(id, n, content, signatures): content is a digest of the whole set.
+
+    Of equal sets that a task meets, only the first gets signatures, so copies
+    in any number do not crowd them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
-            found = [signatures(s, percent).view(np.int64) for s in sets]
+            contents = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            found = []
+            for named, content, elements in zip(batch.column(0).is_valid().to_pylist(), contents, sets):
+                found.append(signatures(elements, percent).view(np.int64) if named and content not in seen else NO_SIGNATURES)
+                if named:
+                    seen.add(content)
+            if len(seen) > KEPT_WORDS:
+                seen.clear()
             ends = np.cumsum([0, *map(len, found)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *found]))),
+                    pa.array(contents, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([NO_SIGNATURES, *found]))),
                 ],
                 names=["id", "n", "content", "signatures"],
             )
@@ -175,7 +188,7 @@ def _rare_prefixes(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     brings nobody together.
     """
     kept = members.select("id", "n", "component").distinct()
-    values = F.transform(F.sequence(F.lit(0), F.octet_length("elements") / 8 - 1), lambda i: F.hex(F.substring("elements", i * 8 + 1, 8)))
+    values = F.transform(F.sequence(F.lit(1), F.octet_length("elements"), F.lit(8)), lambda i: F.substring("elements", i, 8))
     held = kept.join(sets, "id").select("id", "n", "component", F.explode(values).alias("signature"))
     known = held.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shared = held.join(known, "signature", "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
@@ -201,8 +214,9 @@ def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work
         return kept(members.join(by, "signature"), name)
 
     one = Window.partitionBy("signature")
-    members = nodes.select(F.explode("signatures").alias("signature"), "id", "n")
+    members = nodes.select(F.explode("signatures").alias("signature"), "id")
     members = members.withColumns({"centre": F.min("id").over(one), "last": F.max("id").over(one)}).where("centre <> last").drop("last")
+    members = members.join(nodes.select("id", "n").where("id is not null"), "id")
     members = kept(members.withColumns({"component": F.col("id"), "small": F.lit(False)}), "members-0")
     sets = component = links = None
     step = 0
@@ -232,6 +246,7 @@ def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work
         members = opened(rest, f"members-{step}")
         if step == 2 and not (crowded := members.where("not small")).isEmpty():
             members = opened(members.where("small").select(*rest.columns).unionByName(_rare_prefixes(crowded, sets, percent)), "members-rare")
+            members = members.withColumn("small", F.lit(True))
     return component
 
 
@@ -243,15 +258,15 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     _described(texts, words, percent).write.parquet(f"{work_dir}/described")
     described = spark.read.parquet(f"{work_dir}/described")
-    # Equal sets are one node, named by the smallest id; only that document's signatures are compared.
+    # Equal sets are one class, named by the smallest id.
     equal = described.where("n > 0 and id is not null").groupBy("content").agg(F.min("id").alias("node"))
     equal.write.parquet(f"{work_dir}/equal")
     equal = spark.read.parquet(f"{work_dir}/equal")
-    nodes = described.join(equal.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    nodes.select("id", "n", "signatures").write.parquet(f"{work_dir}/nodes")
-    found = _connected(texts, spark.read.parquet(f"{work_dir}/nodes"), words, percent, work_dir)
+    found = _connected(texts, described, words, percent, work_dir)
     if found is not None:
-        equal = equal.join(found, equal["node"] == found["node"], "left").select("content", F.coalesce("component", equal["node"]).alias("component"))
+        owners = described.select(F.col("id").alias("node"), "content").join(equal.withColumnRenamed("node", "b"), "content")
+        between = connected_components(found.join(owners, "node").select(F.col("component").alias("a"), "b"), f"{work_dir}/components")
+        equal = equal.join(between, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
     else:
         equal = equal.withColumnRenamed("node", "component")
     equal.write.parquet(f"{work_dir}/classes")
