@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.llm import exact_dedup, language_id, packing
+from coinlake.llm import exact_dedup, jaccard_join, language_id, packing, secret_scan
 from coinlake.plans.workspace import shared_work_dir
 from coinlake.sources.tables import read_table
 
 STAGES = [
     ("language ID", lambda spark, docs, sf_dir: language_id.keep_identified(spark, docs)),
     ("exact dedup", lambda spark, docs, sf_dir: exact_dedup.keep_unique_documents(spark, docs)),
+    ("near duplicates", lambda spark, docs, sf_dir: jaccard_join.keep_one_of_each_class(spark, docs)),
+    ("secret scan", lambda spark, docs, sf_dir: secret_scan.remove_secrets(spark, docs)),
     ("packing", lambda spark, docs, sf_dir: packing.pack_documents(docs)),
 ]
 
