@@ -83,6 +83,22 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """About two bits for each element: whether an odd number of elements falls into each of a power of two of cells.
+
+    Two sets differ in at least as many elements as their sketches do in bits.
+    """
+    cells = max(64, 1 << (2 * len(elements) - 1).bit_length()) if len(elements) else 64
+    odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def fewest_differences(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    x, y = sorted((np.frombuffer(a, dtype=np.uint8), np.frombuffer(b, dtype=np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
 def _bands(size: int, percent: int) -> Iterator[int]:
     """Largest set sizes of the bands in which a set of ``size`` may meet a similar one of its size or more, or less."""
     low, top = 1, size * 100 // percent
@@ -117,7 +133,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, content, signatures): content is a digest of the whole set.
+    """(id, n, content, sketch, signatures): content is a digest of the whole set.
 
     Of equal sets that a task meets, only the first gets signatures, so copies
     in any number do not crowd them.
@@ -141,12 +157,13 @@ def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(contents, pa.binary()),
+                    pa.array(map(parity_sketch, sets), pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([NO_SIGNATURES, *found]))),
                 ],
-                names=["id", "n", "content", "signatures"],
+                names=["id", "n", "content", "sketch", "signatures"],
             )
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, content binary, signatures array<long>")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, content binary, sketch binary, signatures array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -158,6 +175,23 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, elements binary")
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose sketches rule out a similarity of ``percent`` / 100."""
+    sizes = nodes.where("id is not null")
+    left = sizes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("s_a"))
+    right = sizes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("s_b"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = ((100 - percent) * (np.asarray(batch.column(2)) + np.asarray(batch.column(3))) // (100 + percent)).tolist()
+            near = [fewest_differences(x, y) <= m for x, y, m in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), most)]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "s_a", "s_b")
+    return joined.mapInArrow(run, f"a {kind}, b {kind}")
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with ``common`` and ``united``: the sizes of intersection and union."""
     left = sets.select(F.col("id").alias("a"), F.col("elements").alias("of_a"))
@@ -231,7 +265,9 @@ def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work
         pairs = kept((star if step == 1 else star.unionByName(within)).distinct(), f"pairs-{step}")
         if sets is None:
             sets = kept(_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), words), "sets")
-        compared = kept(_compared(pairs, sets), f"compared-{step}")
+        # Pairs left out here are so far apart that neither is near what is similar to the other.
+        near = kept(_possible(pairs, nodes, 2 * percent - 100), f"near-{step}")
+        compared = kept(_compared(near, sets), f"compared-{step}")
         similar = compared.where(F.col("common") * 100 >= F.col("united") * percent).select("a", "b")
         links = similar if links is None else links.unionByName(similar)
         component = connected_components(links, f"{work_dir}/components-{step}")
@@ -239,7 +275,8 @@ def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work
         linked = F.col("common") * 100 >= F.col("united") * percent
         border = F.col("common") * 100 >= F.col("united") * (2 * percent - 100)
         seen = compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), linked.alias("linked"), (border & ~linked).alias("border"))
-        rest = crowded.where("id <> centre").select("signature", "id", "n", "centre").join(seen, ["id", "centre"])
+        rest = crowded.where("id <> centre").select("signature", "id", "n", "centre").join(seen, ["id", "centre"], "left")
+        rest = rest.fillna(False, ["linked", "border"])
         rest = rest.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = rest.groupBy("signature").agg(F.max("border").alias("mixed"))
         rest = rest.join(mixed, "signature").where("mixed or not linked").select("signature", "id", "n", "component")
@@ -273,7 +310,7 @@ def near_duplicates(
     classes = spark.read.parquet(f"{work_dir}/classes")
     own = F.when(F.col("n") > 0, F.col("component"))
     return (
-        described.drop("signatures")
+        described.drop("signatures", "sketch")
         .join(classes, "content", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce(own, "id").alias("component_id"))
     )
