@@ -14,7 +14,7 @@ from coinlake.functions.rules import numeric_rule
 
 # An ISO-8601 instant in UTC: date, a T or a space, time, an optional
 # fraction and an optional Z.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?\z"
 
 
 def _as_col(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A finite decimal number written plainly: optional sign, digits with an
 # optional point and fraction (or a point and digits), optional exponent.
 # No spaces, underscores, letters or special values.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Decimal literal as a decimal parser reads it after trimming white space:
 # single underscores may group digits; NaN, sNaN, Inf and Infinity are
@@ -35,14 +35,15 @@ def _as_col(c: Column | str) -> Column:
 
 def is_finite_double(d: Column) -> Column:
     """True for a non-NULL double that is neither NaN nor infinite."""
-    return F.coalesce(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(_INF)), F.lit(False))
+    return F.coalesce(F.abs(d) < F.lit(_INF), F.lit(False))  # NaN sorts above infinity
 
 
 def numeric_rule(c: Column | str) -> Column:
     """The numeric rule: text that is a plain, finite number.
 
     Fractions pass (``0.24``, ``12.0``, ``2.29e-06``); ``NaN``, ``inf``,
-    ``1d``, ``' 7 '``, ``1_000`` and the empty text fail, as does NULL.
+    ``1d``, ``' 7 '``, ``1_000`` and the empty text fail, as do
+    a trailing line break and NULL.
     """
     s = _as_col(c).cast("string")
     return F.coalesce(s.rlike(NUMERIC_PATTERN) & is_finite_double(s.try_cast("double")), F.lit(False))

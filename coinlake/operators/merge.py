@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from coinlake.functions.keys import audit_date, null_date
 from coinlake.operators.keyed import last_row_per_key
-from coinlake.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from coinlake.operators.skew import salted_join
 
 _MATCH = "__in_target"
 _PRESENT = "__in_delta"
@@ -75,7 +75,7 @@ def snapshot_merge(
     stamp: str,
     run_date: dt.date | str | None = None,
     keep_missing: bool = False,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    salts: int = 1,
 ) -> DataFrame:
     """Merge a delta snapshot into a target table; see the module docstring.
 
@@ -92,9 +92,9 @@ def snapshot_merge(
     """
     keys = _keys(key)
     cols = [c for c in delta.columns if c != stamp]
-    # A key holding a large share of the delta is spread over several tasks.
+    # ``salts`` deals each key over several tasks, for keys that hold a large share of the delta.
     flagged = salted_join(
-        delta.select(*cols), distinct_keys(target, keys).withColumn(_MATCH, F.lit(True)), keys, "left", hot_rows
+        delta.select(*cols), distinct_keys(target, keys).withColumn(_MATCH, F.lit(True)), keys, "left", salts
     )
     matched = F.coalesce(F.col(_MATCH), F.lit(False))
     counted = flagged.groupBy(*cols, matched.alias(_MATCH)).agg(F.count(F.lit(1)).alias("__n"))

@@ -1,14 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``salted_join`` first counts the rows of each key on the large side (an
-aggregate with a map-side partial step). Keys with more than ``hot_rows``
-rows are hot; there can be at most (rows of the large side / ``hot_rows``)
-of them, a bound that makes the hot-key set safe to broadcast. Rows of a hot
-key on the large side are spread over ``salts`` sub-keys by a hash of the
-row, and the matching small-side rows are replicated once per sub-key, so
-each sub-key's share of the hot key lands in a different task. Keys that
-are not hot keep a single sub-key and join as usual. The price is one extra
-pass over the large side's keys to count them.
+Rows of the large side are dealt over a fixed number of sub-keys, and the
+rows of the small side are repeated once per sub-key, so the share of a hot
+key lands in that many tasks. The caller chooses ``salts`` by what the key means: 1 where
+keys are nearly unique, more for keys such as coins that a few values
+dominate. The plan is the same at every size and reads each side once.
 """
 
 from __future__ import annotations
@@ -18,25 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 5_000_000
-DEFAULT_SALTS = 32
+DEFAULT_SALTS = 8
 
 
-def hot_keys(big: DataFrame, on: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows; at most rows(big) / hot_rows of them."""
-    counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
-    return counts.where(F.col("__rows") > F.lit(int(hot_rows))).select(*on).withColumn("__hot", F.lit(True))
-
-
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
-    """``big.join(small, on, how)`` with hot keys of ``big`` split into ``salts`` tasks.
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", salts: int = DEFAULT_SALTS) -> DataFrame:
+    """``big.join(small, on, how)`` with every key of ``big`` dealt over ``salts`` sub-keys.
 
     ``how`` is one of inner, left, left_semi or left_anti: joins that keep
     ``big``'s rows and look them up in ``small``. The result equals the plain
@@ -45,15 +27,9 @@ def salted_join(
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join supports joins that look up big's rows in small, not {how!r}")
     on = list(on)
-    hot = F.broadcast(hot_keys(big, on, hot_rows))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = (
-        big.join(hot, on, "left")
-        .withColumn("__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(int(salts)))).otherwise(F.lit(0)).cast("long"))
-        .drop("__hot")
-    )
-    copies = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("long"), F.lit(int(salts) - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long"))
-    )
-    small_salted = small.join(hot, on, "left").withColumn("__salt", F.explode(copies)).drop("__hot")
-    return big_salted.join(small_salted, [*on, "__salt"], how).drop("__salt")
+    if salts == 1:
+        return big.join(small, on, how)
+    # By row number, not by a hash of the row: identical rows of a hot key spread as well.
+    dealt = big.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
+    repeated = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, [*on, "__salt"], how).drop("__salt")

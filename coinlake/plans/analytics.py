@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coinlake.functions.parsing import to_double, to_instant
 from coinlake.operators.keyed import last_row_per_key
-from coinlake.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, salted_join
+from coinlake.operators.skew import DEFAULT_SALTS, salted_join
 from coinlake.plans.market import SQL_MARKET_VALID, sql_double, sql_instant, valid_market_rows
 from coinlake.plans.reports import daily_close
 from coinlake.sources.tables import read_table
@@ -60,7 +60,7 @@ def top_movers(market_rows: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def daily_portfolio_value(
-    holdings: DataFrame, market_rows: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS
+    holdings: DataFrame, market_rows: DataFrame, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """Per user and snapshot day: held coins with a closing price, and their sum.
 
@@ -72,7 +72,7 @@ def daily_portfolio_value(
     """
     pairs = holdings.select("username", "market_id").where(F.col("market_id").isNotNull()).distinct()
     close = daily_close(market_rows).select("market_id", "snapshot_date", "current_price")
-    valued = salted_join(pairs, close, ["market_id"], "inner", hot_rows, salts)
+    valued = salted_join(pairs, close, ["market_id"], "inner", salts)
     return valued.groupBy("username", "snapshot_date").agg(
         F.count("current_price").alias("priced_coins"), F.sum("current_price").alias("value_usd")
     )

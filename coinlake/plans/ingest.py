@@ -138,6 +138,11 @@ def valid_reference_records(responses: DataFrame, feed: str) -> DataFrame:
 # Writing jobs --------------------------------------------------------------
 
 
+def _days(elems: DataFrame) -> list:
+    """The request days of the parsed elements: one value a day."""
+    return [r[0] for r in elems.select("snapshot_date").distinct().collect()]
+
+
 def run_ingest_coin_market(spark: SparkSession, responses: DataFrame, out_root: str, vs_currency: str = "usd") -> dict:
     """Write raw and valid coin and market snapshots, and the rejected responses.
 
@@ -150,8 +155,9 @@ def run_ingest_coin_market(spark: SparkSession, responses: DataFrame, out_root:
         coins = coin_records(elems)
         write_raw_snapshot(coins, out_root, "coin", sort_within=POSITION[1:])
         write_raw_snapshot(elems, out_root, "market", sort_within=POSITION[1:])
-        write_valid_snapshot(drop_invalid_rows(coins, COIN_RULES), out_root, "coin", sort_within=POSITION[1:])
-        write_valid_snapshot(valid_market_records(elems), out_root, "market", sort_within=POSITION[1:])
+        days = _days(elems)
+        write_valid_snapshot(drop_invalid_rows(coins, COIN_RULES), out_root, "coin", sort_within=POSITION[1:], days=days)
+        write_valid_snapshot(valid_market_records(elems), out_root, "market", sort_within=POSITION[1:], days=days)
         write_rejected(responses.where(F.col("feed") == "markets"), out_root, "markets")
     finally:
         elems.unpersist()
@@ -170,10 +176,11 @@ def run_ingest_reference_feeds(
     outcome: dict[str, str] = {}
     for feed, (elements_of, rules, typed) in REFERENCE_FEEDS.items():
         try:
-            elems = elements_of(responses)
+            elems = elements_of(responses).persist()
             write_raw_snapshot(elems, out_root, feed, sort_within=POSITION[1:])
             valid_root = category_root if (feed == "category" and category_root) else out_root
-            write_valid_snapshot(typed(drop_invalid_rows(elems, rules)), valid_root, feed, sort_within=POSITION[1:])
+            write_valid_snapshot(typed(drop_invalid_rows(elems, rules)), valid_root, feed, sort_within=POSITION[1:], days=_days(elems))
+            elems.unpersist()
             outcome[feed] = "ok"
         except Exception as exc:  # one feed's failure must not stop the others
             log.exception("ingest of feed %s failed", feed)
@@ -186,7 +193,7 @@ def write_rejected(responses: DataFrame, out_root: str, feed: str) -> str:
     stamped = responses.withColumn("__day", utc_date(F.col("requested_at")))
     bad = reject_bad_payloads(stamped.select("response_id", "feed", "http_status", "body", "requested_at"))
     days = stamped.select("response_id", F.col("__day").alias("snapshot_date")).dropDuplicates(["response_id"])
-    return write_snapshot(bad.join(days, "response_id"), f"{out_root.rstrip('/')}/rejected", feed, fmt="parquet")
+    return write_snapshot(bad.join(days, "response_id"), f"{out_root.rstrip('/')}/rejected", feed)
 
 
 # Jobs over a warehouse folder --------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from coinlake.functions.keys import asset_key
 from coinlake.functions.parsing import to_double, to_int
 from coinlake.operators.merge import merge_classify, snapshot_merge
-from coinlake.operators.skew import salted_join
+from coinlake.operators.skew import DEFAULT_SALTS, salted_join
 from coinlake.plans.market import SQL_MARKET_VALID, sql_double, sql_int, valid_market_rows
 from coinlake.plans.workspace import shared_work_dir
 from coinlake.sources.staged import scan_latest_snapshot
@@ -62,9 +62,9 @@ def join_holdings_categories(stg_coin_category: DataFrame, stg_up_coins: DataFra
     """Every (link, holding) pair with coin_id = market_id; repeats multiply.
 
     Holdings are the large side. A coin held by a large share of users is a
-    hot key, so the join is salted for such coins (``salted_join``); the
-    others join as usual, broadcast by adaptive execution when the link
-    table is measured small.
+    hot key, so the join deals each coin over several tasks
+    (``salted_join``); adaptive execution broadcasts the link table when it
+    is measured small.
     """
     links = stg_coin_category.select("category_id", F.col("coin_id").alias("market_id"))
     holdings = stg_up_coins.select("username", "market_id", "market_name")
@@ -100,7 +100,7 @@ def merge_ods_category(
 
 
 def merge_ods_market_order(market_rows: DataFrame, target: DataFrame, run_date: RunDate = None) -> DataFrame:
-    return snapshot_merge(target, market_order_delta(market_rows), "mo_id", "last_updated", run_date)
+    return snapshot_merge(target, market_order_delta(market_rows), "mo_id", "last_updated", run_date, salts=DEFAULT_SALTS)
 
 
 def merge_ods_coin_assets(
@@ -144,7 +144,7 @@ def replay_market_order(
     target = start
     for day in dates:
         delta = deltas.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
-        merged = snapshot_merge(target, delta, "mo_id", "last_updated", day)
+        merged = snapshot_merge(target, delta, "mo_id", "last_updated", day, salts=DEFAULT_SALTS)
         path = f"{root}/merged/snapshot_date={day.isoformat()}"
         merged.write.mode("overwrite").parquet(path)
         target = spark.read.schema(merged.schema).parquet(path)

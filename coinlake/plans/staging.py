@@ -38,7 +38,9 @@ def write_exports(spark: SparkSession, root: str, out_dir: str) -> dict[str, str
     paths = {}
     for name, df in export_frames(spark, root).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("header", True).csv(path)
+        # Without these two options the writer trims names that begin or end with a blank.
+        exact = df.write.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        exact.mode("overwrite").option("header", True).csv(path)
         paths[name] = path
     return paths
 

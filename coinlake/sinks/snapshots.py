@@ -7,6 +7,7 @@ files and leaves every other day alone.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,23 +22,24 @@ def write_snapshot(
     root: str,
     feed: str,
     date_col: str = "snapshot_date",
-    fmt: str = "csv",
     sort_within: Sequence[str] = (),
+    days: Sequence[dt.date] = (),
 ) -> str:
-    """Write rows under ``<root>/<feed>``, partitioned by date; a rerun replaces its days.
+    """Write rows under ``<root>/<feed>`` as Parquet, partitioned by date; a rerun replaces its days.
 
-    CSV snapshots carry a header, so later readers bind columns by name.
+    ``days`` are the days that the run covers: one without any row is
+    replaced by an empty snapshot, so no row of an earlier run outlives it.
     ``sort_within`` orders rows inside each file (for example by position).
     """
     path = snapshot_path(root, feed)
     # No repartition by date: one day of a large feed must not land in a
     # single task. Each task writes its own file per day it holds.
     out = df.sortWithinPartitions(date_col, *sort_within) if sort_within else df
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col)
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
+    if days:
+        held = {r[0] for r in df.select(date_col).distinct().collect()}
+        for day in sorted(set(days) - held):
+            df.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{path}/{date_col}={day.isoformat()}")
     return path
 
 

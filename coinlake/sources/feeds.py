@@ -73,16 +73,15 @@ FEED_FIELDS: dict[str, list[str]] = {
 }
 
 
-def element_schema(fields: Sequence[str]) -> T.ArrayType:
-    """Array of structs with every field as text."""
-    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+def element_schema(fields: Sequence[str]) -> T.StructType:
+    """A struct with every field as text."""
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 def is_good_response() -> F.Column:
-    """Status 200 and a body that is a complete JSON array."""
-    return F.coalesce(
-        (F.col("http_status") == 200) & F.json_array_length(F.col("body")).isNotNull(), F.lit(False)
-    )
+    """Status 200 and a body that is one complete JSON array, with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    return F.coalesce((F.col("http_status") == 200) & F.json_array_length("body").isNotNull() & alone, F.lit(False))
 
 
 def select_feed(responses: DataFrame, feed: str, vs_currency: str | None = None) -> DataFrame:
@@ -124,8 +123,10 @@ def scan_json_feed(responses: DataFrame, feed: str, vs_currency: str | None = No
     parsed = good.select(
         utc_date(F.col("requested_at")).alias("snapshot_date"),
         "response_id",
-        F.posexplode(F.from_json(F.col("body"), element_schema(fields))).alias("element_pos", "e"),
+        F.posexplode(F.from_json(F.col("body"), "array<string>")).alias("element_pos", "element"),
     )
+    # Elements are parsed one by one, so one that is no object costs only itself.
+    parsed = parsed.where(F.ltrim("element").startswith("{")).withColumn("e", F.from_json("element", element_schema(fields)))
     return parsed.select(
         "snapshot_date",
         "response_id",

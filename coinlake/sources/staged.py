@@ -76,16 +76,20 @@ def scan_csv_glob(spark: SparkSession, glob: str) -> DataFrame:
 def align_to_table(df: DataFrame, schema) -> DataFrame:
     """Columns in the table's order, by name; absent columns padded with typed NULLs.
 
-    Present columns are cast to the table's types with ``try_cast``, so a
-    staged value that does not fit becomes NULL instead of failing the load.
+    Present columns are cast to the table's types with ``try_cast``, integers
+    through double (``2019.0`` is 2019), so a staged value that does not fit
+    becomes NULL instead of failing the load.
     """
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    present = {f.name: f.dataType.typeName() for f in df.schema.fields}
+
+    def aligned(field) -> F.Column:
+        if field.name not in present:
+            return F.lit(None).cast(field.dataType)
+        if field.dataType.typeName() == "integer" and present[field.name] == "string":
+            return to_int(field.name)
+        return F.col(field.name).try_cast(field.dataType)
+
+    return df.select(*[aligned(f).alias(f.name) for f in schema.fields])
 
 
 def drop_index_column(df: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def test_salted_join_equals_the_plain_join(spark):
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "k string, day int")
     for how in ["inner", "left", "left_semi", "left_anti"]:
         plain = big.join(small, "k", how)
-        salted = salted_join(big, small, ["k"], how, hot_rows=10, salts=4)
+        salted = salted_join(big, small, ["k"], how, salts=4)
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str), how
 
 
@@ -45,6 +45,6 @@ def test_daily_value_with_every_coin_salted_matches_sql(spark, sf_small):
     from tests.oracle import assert_same_rows
 
     df = analytics.daily_portfolio_value(
-        read_table(spark, sf_small, "stg_up_coins"), read_table(spark, sf_small, "market_rows"), hot_rows=0, salts=3
+        read_table(spark, sf_small, "stg_up_coins"), read_table(spark, sf_small, "market_rows"), salts=3
     )
     assert_same_rows(df, analytics.PORTFOLIO_DAILY_VALUE_SQL, sf_small)

@@ -167,5 +167,5 @@ def test_snapshot_merge_with_every_key_salted(spark):
     delta = spark.createDataFrame([("b", 2), ("b", 2), ("c", 30), ("d", 5), ("d", 5), (None, 7)], "k string, v int")
     day = dt.date(2026, 3, 1)
     plain = snapshot_merge(target, delta, "k", "s", day)
-    salted = snapshot_merge(target, delta, "k", "s", day, hot_rows=0)
+    salted = snapshot_merge(target, delta, "k", "s", day, salts=4)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
