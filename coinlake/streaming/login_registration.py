@@ -3,10 +3,9 @@
 Each micro-batch finds signed-in usernames that are not registered yet
 (neither in the users export nor registered by an earlier batch), draws
 their starter portfolios from the market table, appends the holdings and
-then the users. Holdings go first and skip (user, coin) pairs already
-present: if a batch stops between the two writes, its replay draws the same
-coins (the draw is seeded by username), adds no holding twice, and
-registers the users. A user registered in an earlier batch is known and
+then the users. Holdings go first, and users who already have some get no
+others: if a batch stops between the two writes, its replay only
+registers the users, even if the market table has changed since. A user registered in an earlier batch is known and
 gets no second portfolio; a request logged twice changes nothing.
 
 The numbered market offer is computed once per run and checkpointed to the
@@ -47,13 +46,10 @@ def registration_batch(
     if _exists(spark, users_path):
         known = known.unionByName(spark.read.schema(USERS.ddl).parquet(users_path).select("username"))
     new = signed_in_usernames(batch).join(known.distinct(), "username", "left_anti").checkpoint(eager=True)
-    drawn = draw_distinct_per_group(new, "username", numbered_offer, STARTER_COINS, seed).select(*UP_COINS.columns)
+    without = new
     if _exists(spark, holdings_path):
-        drawn = drawn.join(
-            spark.read.schema(UP_COINS.ddl).parquet(holdings_path).select("username", "market_id"),
-            ["username", "market_id"],
-            "left_anti",
-        )
+        without = new.join(spark.read.schema(UP_COINS.ddl).parquet(holdings_path).select("username"), "username", "left_anti")
+    drawn = draw_distinct_per_group(without, "username", numbered_offer, STARTER_COINS, seed).select(*UP_COINS.columns)
     drawn.write.mode("append").parquet(holdings_path)
     new.withColumn("portfolio_id", F.lit(None).cast("string")).select(*USERS.columns).write.mode("append").parquet(users_path)
 

@@ -8,9 +8,10 @@ name and line wins. So a late file never replaces a newer quote, replaying
 a file changes nothing, and the table is the only state: no watermark and
 no state store are needed.
 
-The market table holds one row per coin; each batch rewrites it as a new
-version (see ``coinlake.streaming.versions``), which makes every batch
-idempotent under replay after a restart.
+The market table holds one row per coin; each batch merges into the newest
+version and writes the next one (see ``coinlake.streaming.versions``). A
+replayed batch meets its own rows again and changes nothing, and a stream
+that starts over with a new checkpoint goes on from the table it finds.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from coinlake.operators.merge import newest_wins
 from coinlake.plans.market import SQL_MARKET_VALID, sql_instant, sql_typed_market, valid_market_rows
 from coinlake.schemas import MARKET, MARKET_COLUMNS, MARKET_ROWS_DDL
 from coinlake.sources.staged import typed_market_columns
-from coinlake.streaming.versions import latest_before, read_current, read_version, write_version
+from coinlake.streaming.versions import latest_version, read_current, read_version, write_version
 
 # Declared schema of staged market files (a DDL string needs no session).
 STAGED_MARKET_SCHEMA = MARKET_ROWS_DDL
@@ -42,11 +43,11 @@ def typed_batch(rows: DataFrame) -> DataFrame:
     return winners.select("__lu", "landed_at", "file_name", "row_pos", *typed_market_columns())
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str) -> None:
-    """Merge one micro-batch into the newest committed table version below it."""
-    previous = read_version(spark, table_root, latest_before(spark, table_root, batch_id))
-    merged = newest_wins(previous, typed_batch(batch), "market_id", ORDER)
-    write_version(merged, table_root, batch_id)
+def upsert_batch(spark: SparkSession, batch: DataFrame, table_root: str) -> None:
+    """Merge one micro-batch into the newest committed table version, as the next version."""
+    newest = latest_version(spark, table_root)
+    merged = newest_wins(read_version(spark, table_root, newest), typed_batch(batch), "market_id", ORDER)
+    write_version(merged, table_root, 0 if newest is None else newest + 1)
 
 
 def start_market_upsert(
@@ -72,7 +73,7 @@ def start_market_upsert(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.load(staging_path)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: upsert_batch(df.sparkSession, df, batch_id, table_root)
+        lambda df, batch_id: upsert_batch(df.sparkSession, df, table_root)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

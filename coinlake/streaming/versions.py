@@ -1,11 +1,10 @@
 """Versioned table folders for streaming upserts.
 
-A table kept current by a stream is a folder of versions, ``v=<batch_id>``,
-one per micro-batch. Batch ``b`` reads the newest committed version below
-``b`` and writes ``v=b``. Replaying a batch after a restart rewrites the same
-version from the same inputs, so it has no double effect, and a version is
-only visible once Spark's job commit has written its ``_SUCCESS`` marker:
-an interrupted write leaves the previous version as the current one.
+A table kept current by a stream is a folder of versions, ``v=<number>``,
+one per micro-batch: each batch reads the newest committed version and writes
+the next number. A version is only visible once Spark's job commit has written its
+``_SUCCESS`` marker: an interrupted write leaves the previous version as the
+current one, and its number is written again.
 
 Paths go through the Hadoop filesystem API, so the folder may live on any
 filesystem the cluster can reach.
@@ -25,7 +24,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of versions whose write committed, ascending."""
+    """Numbers of the versions whose write committed, ascending."""
     fs, hpath = _fs_and_path(spark, root)
     if not fs.exists(hpath):
         return []
@@ -43,10 +42,10 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{int(version)}"
 
 
-def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The newest committed version strictly below ``batch_id``."""
-    below = [v for v in committed_versions(spark, root) if v < batch_id]
-    return below[-1] if below else None
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest committed version, None before the first."""
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
 
 
 def read_version(spark: SparkSession, root: str, version: int | None) -> DataFrame | None:
@@ -55,11 +54,10 @@ def read_version(spark: SparkSession, root: str, version: int | None) -> DataFra
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version, or None when nothing was committed yet."""
-    versions = committed_versions(spark, root)
-    return read_version(spark, root, versions[-1] if versions else None)
+    return read_version(spark, root, latest_version(spark, root))
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> str:
-    path = version_path(root, batch_id)
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from coinlake.schemas import MARKET_ROWS_DDL
+from coinlake.schemas import MARKET_ROWS_DDL, UP_COINS
 from coinlake.sources.tables import read_table
 from coinlake.streaming import feed_ingest, login_registration, market_upsert
 
@@ -53,13 +53,35 @@ def test_market_stream_batch_replay_is_idempotent(spark, scratch_dir):
     table = os.path.join(scratch_dir, "market")
     t = dt.datetime(2026, 2, 1, 10)
     batch = spark.createDataFrame([_quote(spark, "f1", t, "x", "2026-02-01T10:00:00Z", "1")], MARKET_ROWS_DDL)
-    market_upsert.upsert_batch(spark, batch, 0, table)
-    market_upsert.upsert_batch(spark, batch, 0, table)
-    market_upsert.upsert_batch(spark, batch, 1, table)
+    market_upsert.upsert_batch(spark, batch, table)
+    market_upsert.upsert_batch(spark, batch, table)
+    market_upsert.upsert_batch(spark, batch, table)
     got = market_upsert.current_market_table(spark, table).collect()
     assert [(r.market_id, r.current_price) for r in got] == [("x", 1.0)]
 
 
+def test_market_stream_with_a_new_checkpoint_goes_on_from_its_table(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "market")
+    t = dt.datetime(2026, 2, 1, 10)
+    for i, price in enumerate("123"):
+        staging = os.path.join(scratch_dir, f"staging-{i}")
+        _stage(spark, [_quote(spark, f"f{i}", t, "x", f"2026-02-01T1{i}:00:00Z", price), _quote(spark, f"f{i}", t, f"only-{i}", None, "5", 1)], staging)
+        got = market_upsert.run_to_completion(spark, staging, table, os.path.join(scratch_dir, f"ckpt-{i}"))
+        assert {r.market_id: r.current_price for r in got.collect()} == {"x": float(price)} | {f"only-{k}": 5.0 for k in range(i + 1)}
+
+
+def test_login_stream_stopped_between_its_writes_gives_no_second_portfolio(spark, sf_small, scratch_dir):
+    # Made-up state for the test: holdings were written, the user was not, and the market has other coins since.
+    out, requests = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "requests")
+    held = [("new-user", f"gone-{i}", f"Gone {i}", 1.0, None) for i in range(5)]
+    spark.createDataFrame(held, UP_COINS.schema).write.parquet(f"{out}/up_coins")
+    spark.createDataFrame([(1, "new-user", dt.datetime(2026, 2, 1))], login_registration.LOGIN_DDL).write.parquet(requests)
+    users, market = read_table(spark, sf_small, "stg_users"), read_table(spark, sf_small, "market_rows")
+    holdings = login_registration.run_to_completion(spark, requests, users, market, out, os.path.join(scratch_dir, "ckpt"))
+    assert sorted(r.market_id for r in holdings.collect()) == [f"gone-{i}" for i in range(5)]
+    assert [r.username for r in login_registration.registered_users(spark, out).collect()] == ["new-user"]
+
+
 def test_feed_stream_counts_each_response_once(spark, sf_small, scratch_dir):
     responses = read_table(spark, sf_small, "feed_responses")
     landing = os.path.join(scratch_dir, "landing")
