@@ -30,6 +30,7 @@ do not matter.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -231,8 +232,26 @@ def _rare_prefixes(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return shared.withColumn("rank", rank).where((F.col("rank") <= prefix) & (F.col("holders") > 1)).select(F.xxhash64("signature").alias("signature"), "id", "n", "component")
 
 
+def _first_members(nodes: DataFrame) -> DataFrame:
+    """The documents of each signature that more than one has, with the smallest id as centre."""
+    one = Window.partitionBy("signature")
+    members = nodes.select(F.explode("signatures").alias("signature"), "id")
+    members = members.withColumns({"centre": F.min("id").over(one), "last": F.max("id").over(one)}).where("centre <> last").drop("last")
+    members = members.join(nodes.select("id", "n").where("id is not null"), "id")
+    return members.withColumns({"component": F.col("id"), "small": F.lit(False)})
+
+
+def _remove_table(spark: SparkSession, path: str) -> None:
+    """Free the room of an intermediate table that this run wrote and no longer reads."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work_dir: str) -> DataFrame | None:
-    """(node, component) of all documents that similar pairs connect; None if there are no such pairs."""
+    """(node, component) of all documents that similar pairs connect; None if there are no such pairs.
+
+    Begins with the table ``members-0`` in ``work_dir``.
+    """
     spark = docs.sparkSession
 
     def kept(table: DataFrame, name: str) -> DataFrame:
@@ -247,11 +266,7 @@ def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work
         by = by.where("c0 <> c1").select("signature", "centre", (F.col("size") <= SMALL_GROUP).alias("small"))
         return kept(members.join(by, "signature"), name)
 
-    one = Window.partitionBy("signature")
-    members = nodes.select(F.explode("signatures").alias("signature"), "id")
-    members = members.withColumns({"centre": F.min("id").over(one), "last": F.max("id").over(one)}).where("centre <> last").drop("last")
-    members = members.join(nodes.select("id", "n").where("id is not null"), "id")
-    members = kept(members.withColumns({"component": F.col("id"), "small": F.lit(False)}), "members-0")
+    members = spark.read.parquet(f"{work_dir}/members-0")
     sets = component = links = None
     step = 0
     while not members.isEmpty():
@@ -284,17 +299,26 @@ def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work
         if step == 2 and not (crowded := members.where("not small")).isEmpty():
             members = opened(members.where("small").select(*rest.columns).unionByName(_rare_prefixes(crowded, sets, percent)), "members-rare")
             members = members.withColumn("small", F.lit(True))
+        for done in (f"members-{step - 1}", f"pairs-{step}", f"near-{step}"):
+            _remove_table(spark, f"{work_dir}/{done}")
+    if sets is not None:
+        _remove_table(spark, f"{work_dir}/sets")
     return component
 
 
 def near_duplicates(
     docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """(id, ``n_shingles``, ``component_id``) of every document; intermediate tables go to ``work_dir``."""
+    """(id, ``n_shingles``, ``component_id``) of every document; intermediate tables go to a new folder in ``work_dir``."""
     spark = docs.sparkSession
+    work_dir = f"{work_dir}/{uuid.uuid4().hex}"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    _described(texts, words, percent).write.parquet(f"{work_dir}/described")
+    _described(texts, words, percent).write.parquet(f"{work_dir}/signatures")
+    signed = spark.read.parquet(f"{work_dir}/signatures")
+    _first_members(signed).write.parquet(f"{work_dir}/members-0")
+    signed.drop("signatures").write.parquet(f"{work_dir}/described")
     described = spark.read.parquet(f"{work_dir}/described")
+    _remove_table(spark, f"{work_dir}/signatures")
     # Equal sets are one class, named by the smallest id.
     equal = described.where("n > 0 and id is not null").groupBy("content").agg(F.min("id").alias("node"))
     equal.write.parquet(f"{work_dir}/equal")
@@ -310,7 +334,7 @@ def near_duplicates(
     classes = spark.read.parquet(f"{work_dir}/classes")
     own = F.when(F.col("n") > 0, F.col("component"))
     return (
-        described.drop("signatures", "sketch")
+        described.drop("sketch")
         .join(classes, "content", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce(own, "id").alias("component_id"))
     )
