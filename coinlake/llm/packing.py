@@ -1,8 +1,12 @@
 """Packing documents into training windows next to lexically similar ones.
 
-Documents are dealt into shards of about ``SHARD_CHARS`` characters by a hash,
-so one shard fits one task whatever the size of the corpus or of its largest
-source. Each shard tokenises its texts and builds an inverted BM25 index over
+Texts are tokenised once. How many documents hold each token, and how long
+they are, is counted over the whole corpus. Documents are then sorted by a few telling
+tokens: the rarest that enough documents share to fill a shard. Runs of this order make shards of
+about ``SHARD_CHARS`` characters, so similar documents meet in one task whatever the size of the
+corpus; groups too large for a shard are split by their next tokens.
+
+Each shard builds an inverted BM25 index over
 token ids. A window starts with a seed document; the index ranks the unused
 documents of the shard by similarity to the seed, and they fill the window in
 that order. The last one is cut where the window ends, and its rest is the
@@ -21,27 +25,47 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.llm.byte_bpe import encoder_of, read_rank_file
+from coinlake.plans.workspace import shared_work_dir
 from coinlake.sources.tables import read_table
 
 WINDOW = 2048
 END_ID = 1
-#: Characters of a shard, which bounds the memory of a task.
+#: Characters of a usual shard; none has more than twice its tokens, which bounds the memory of a task.
 SHARD_CHARS = 4_000_000
+#: Telling tokens by which a document is sorted.
+TELLING = 4
 #: BM25's saturation of term frequency and its weight of document length.
 K1, B = 1.2, 0.75
 
 
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all documents."""
+
+    frequency: np.ndarray  # for each token id the documents that hold it
+    documents: int
+    tokens: int
+
+    def telling(self, ids: np.ndarray, group: int) -> list[int]:
+        """The rarest tokens of a document that at least ``group`` documents hold; then the most common of the others."""
+        terms = np.unique(ids)
+        terms = terms[terms != END_ID]
+        held = self.frequency[terms]
+        return terms[np.lexsort((terms, np.where(held >= group, held, -held), held < group))[:TELLING]].tolist()
+
+
 class LexicalIndex:
     """Inverted BM25 index of one shard: for each token id the documents that hold it, and weights."""
 
-    def __init__(self, documents: list[np.ndarray]) -> None:
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus) -> None:
         self.size = len(documents)
         self.terms, counts = [], []
         for ids in documents:
@@ -53,9 +77,9 @@ class LexicalIndex:
         terms = np.concatenate(self.terms)
         owner = np.repeat(np.arange(self.size), held)
         tf = np.concatenate(counts).astype(np.float64)
-        frequency = np.bincount(terms)
-        rarity = np.log((self.size - frequency + 0.5) / (frequency + 0.5))
-        weight = rarity[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[owner] / lengths.mean()))
+        frequency = corpus.frequency
+        rarity = np.log((corpus.documents - frequency + 0.5) / (frequency + 0.5))
+        weight = rarity[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[owner] * corpus.documents / corpus.tokens))
         # A token that most documents hold says nothing about a neighbour: its weight is not above zero.
         telling = np.flatnonzero(rarity[terms] > 0)
         order = telling[np.argsort(terms[telling], kind="stable")]
@@ -75,7 +99,7 @@ class LexicalIndex:
         return np.bincount(self.owner[postings], weights=self.weight[postings], minlength=self.size)
 
 
-def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
+def fill_windows(documents: list[np.ndarray], corpus: Corpus, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, window number, offset) of every piece of a shard."""
     number = 0
     rest = []  # where the part of each document begins that full windows of its own don't hold
@@ -89,7 +113,7 @@ def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[
     unused = left > 0
     if not unused.any():
         return
-    index = LexicalIndex(documents)
+    index = LexicalIndex(documents, corpus)
     queue = np.argsort(-left, kind="stable").tolist()  # seeds: the longest remainder first
     at, seed = 0, -1
     while True:
@@ -140,6 +164,27 @@ def _powers_of_two(members: list[int], rest: list[int], left: np.ndarray, number
             start, length, room, offset = start + take, length - take, room - take, offset + take
 
 
+def count_corpus(tokenised: DataFrame) -> Corpus:
+    """Counts over all rows of ``ids``."""
+
+    def holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                terms = np.unique(np.frombuffer(ids, dtype="<u4"))
+                if terms[-1] >= len(found):
+                    found = np.pad(found, (0, int(terms[-1]) + 1 - len(found)))
+                found[terms] += 1
+        terms = np.flatnonzero(found)
+        yield pd.DataFrame({"token": terms, "n": found[terms]})
+
+    counted = tokenised.select("ids").mapInPandas(holders, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()  # a row for each token id
+    frequency = np.zeros(int(counted["token"].max()) + 1 if len(counted) else 1, dtype=np.int64)
+    frequency[counted["token"].to_numpy(dtype=np.int64)] = counted["n"]
+    documents, size = tokenised.agg(F.count(F.lit(1)), F.sum(F.octet_length("ids"))).first()
+    return Corpus(frequency, documents, (size or 0) // 4)
+
+
 def pack_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -148,37 +193,65 @@ def pack_documents(
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_rank_file(tokenizer_dir))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    chars = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, math.ceil(chars / SHARD_CHARS))
-
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "text"], ignore_index=True)  # the same windows if a task runs again
-        end = np.array([END_ID], dtype="<u4")
-        documents = [np.concatenate([np.frombuffer(x, dtype="<u4"), end]) for x in encoder_of(ranks.value).encode(shard["text"].tolist())]
-        pieces = pd.DataFrame(fill_windows(documents, window), columns=["document", "start", "length", "number", "offset"])
+    kind = rows.schema["doc_id"].dataType.simpleString()
+
+    def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        end = np.array([END_ID], dtype="<u4").tobytes()
+        for batch in batches:
+            ids = [bytes(x) + end for x in encoder_of(ranks.value).encode(batch["text"].tolist())]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "chars": batch["text"].str.len()})
+
+    path = f"{shared_work_dir(spark, 'packing')}/tokens"
+    rows.mapInPandas(tokenise, f"doc_id {kind}, ids binary, chars long").write.option("compression", "zstd").parquet(path)
+    tokenised = spark.read.parquet(path)
+    corpus = count_corpus(tokenised)
+    shards = max(1, math.ceil((tokenised.agg(F.sum("chars")).first()[0] or 0) / SHARD_CHARS))
+    most = 2 * math.ceil(corpus.tokens / shards)
+    group = math.ceil(corpus.documents / shards)
+    shared = spark.sparkContext.broadcast(corpus)
+
+    @F.pandas_udf("array<int>")
+    def telling(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.telling(np.frombuffer(ids, dtype="<u4"), group) for ids in texts], dtype=object)
+
+    def packed(ids: list, texts: list[bytes], first: int) -> pd.DataFrame:
+        documents = [np.frombuffer(x, dtype="<u4") for x in texts]
+        pieces = pd.DataFrame(fill_windows(documents, shared.value, window), columns=["document", "start", "length", "number", "offset"])
         owner = pieces["document"].to_numpy()
         return pd.DataFrame(
             {
-                "doc_id": shard["doc_id"].take(owner).array,
+                "doc_id": pd.Series([ids[d] for d in owner], dtype=object),
                 "start": pieces["start"],
                 "length": pieces["length"],
                 "ids": [documents[d][s : s + n].tobytes() for d, s, n in zip(owner, pieces["start"], pieces["length"])],
                 "doc_tokens": np.array([len(d) for d in documents])[owner],
-                "sequence_id": (int(shard["shard"].iloc[0]) << 32) + pieces["number"],
+                "sequence_id": first + pieces["number"],
                 "offset": pieces["offset"],
             }
         )
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    packed = (
-        rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInPandas(
-            pack,
-            f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
-        )
-    )
-    return packed.withColumnRenamed("doc_id", id_col)
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 32
+        ids, texts, size = [], [], 0
+        for batch in batches:
+            for i, text in zip(batch["doc_id"].astype(object), batch["ids"]):
+                if texts and size + len(text) // 4 > most:
+                    pieces = packed(ids, texts, first)
+                    yield pieces
+                    first = int(pieces["sequence_id"].max()) + 1
+                    ids, texts, size = [], [], 0
+                ids.append(None if pd.isna(i) else i)
+                texts.append(text)
+                size += len(text) // 4
+        if texts:
+            yield packed(ids, texts, first)
+
+    # The digest splits groups whose telling tokens are all the same, and gives the same windows if a task runs again.
+    order = ["telling", "digest", "doc_id"]
+    sorted_rows = tokenised.select("doc_id", "ids", telling("ids").alias("telling"), F.xxhash64("doc_id", "ids").alias("digest"))
+    sorted_rows = sorted_rows.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "ids")
+    found = sorted_rows.mapInPandas(pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return found.withColumnRenamed("doc_id", id_col)
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
