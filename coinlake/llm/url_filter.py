@@ -5,8 +5,8 @@ other addresses the host name is split into words by a unigram Viterbi search
 (``cheappills`` becomes ``cheap pills``), and multinomial naive Bayes scores
 these words and those of the path.
 
-Word frequencies are counted over the titles of all pages; the model keeps
-the ``VOCABULARY`` most frequent words, which bounds what every task holds.
+Word frequencies are counted over the text of all pages. Each name is joined only
+with the counted words that occur in it, so no task holds the whole vocabulary.
 The classifier is fitted on the labelled words below.
 
 Results for odd rows: an address that is NULL or lacks ``://`` has an empty
@@ -18,15 +18,14 @@ from __future__ import annotations
 
 import functools
 import math
-import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlake.plans.workspace import shared_work_dir
 from coinlake.sources.tables import read_table
 
-VOCABULARY = 50_000
 LONGEST_WORD = 24
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 #: Labelled words: those of unwanted sites, and ordinary ones.
@@ -39,7 +38,8 @@ ORDINARY = (
     "index journal library local market mobile music network news north office page people photo press project recipe "
     "research review school science shop sport store story team tech times travel university weather web wiki world"
 )
-LETTERS = re.compile(r"[^\W\d_]+")
+#: What is no text in a page: scripts, styles, comments, tags and character references.
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -71,44 +71,65 @@ def segment(name: str, cost: dict[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def scorer(counts: dict[str, int]):
-    """A column function: host and path to the log odds that the address is unwanted."""
+def count_words(pages: DataFrame) -> DataFrame:
+    """``word`` and ``n``, how often it stands in the text of ``pages``."""
+    text = F.lower(F.regexp_replace("html", MARKUP, " "))
+    words = pages.select(F.explode(F.split(text, r"\P{L}+")).alias("word")).where(F.length("word").between(2, LONGEST_WORD))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def scorer(counts: DataFrame):
+    """A column function: a name and the counted words in it (``word``, ``n``) to the log odds that it is unwanted."""
     labelled = {word: (word in UNWANTED.split()) for word in [*UNWANTED.split(), *ORDINARY.split()]}
-    frequency = {w: n for w, n in counts.items() if len(w) > 1}
-    common = max(frequency.values(), default=1)
-    frequency |= {word: max(frequency.get(word, 0), common // 10 + 1) for word in labelled}
-    total = sum(frequency.values())
-    cost = {word: math.log(total / n) for word, n in frequency.items()}
-    unknown = max(cost.values()) + 3
+    total, common, rarest = counts.agg(F.sum("n"), F.max("n"), F.min("n")).first()
+    least = (common or 1) // 10 + 1  # labelled words count as common ones
+    seen = {r["word"]: r["n"] for r in counts.where(F.col("word").isin(list(labelled))).collect()}
+    frequency = {word: max(seen.get(word, 0), least) for word in labelled}
+    total = (total or 0) + sum(frequency.values()) - sum(seen.values())
+    unknown = math.log(total / min(rarest or least, least)) + 3
     size = [len(ORDINARY.split()), len(UNWANTED.split())]
 
-    def odds(name: str) -> float:
+    def odds(name: str, known: dict[str, int]) -> float:
+        cost = {word: math.log(total / n) for word, n in (known | frequency).items()}
         value = 0.0
         for word in segment(name, cost, unknown):
             if word in labelled:
-                seen = [1 + (not labelled[word]), 1 + labelled[word]]
-                value += math.log(seen[1] / (size[1] + len(labelled))) - math.log(seen[0] / (size[0] + len(labelled)))
+                times = [1 + (not labelled[word]), 1 + labelled[word]]
+                value += math.log(times[1] / (size[1] + len(labelled))) - math.log(times[0] / (size[0] + len(labelled)))
         return value
 
     @F.pandas_udf("double")
-    def scored(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        known = functools.cache(odds)  # host names repeat within a batch
-        names = (LETTERS.findall(f"{h.rpartition('.')[0]} {p}".lower()) for h, p in zip(hosts, paths))
-        return pd.Series([sum(map(known, found)) for found in names], dtype=float)
+    def scored(names: pd.Series, words: pd.Series, numbers: pd.Series) -> pd.Series:
+        return pd.Series([odds(name, dict(zip(w, n))) for name, w, n in zip(names, words, numbers)], dtype=float)
 
     return scored
 
 
+def score_addresses(addresses: DataFrame, pages: DataFrame) -> DataFrame:
+    """``host``, ``path`` and ``score`` of the distinct ``addresses`` that hold a name."""
+    path = f"{shared_work_dir(pages.sparkSession, 'url_filter')}/words"
+    count_words(pages).write.parquet(path)
+    counts = pages.sparkSession.read.parquet(path)
+    text = F.lower(F.concat(F.regexp_extract("host", r"(?s)^(.*)\.", 1), F.lit(" "), F.col("path")))
+    held = addresses.distinct().select("host", "path", F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0))).alias("name"))
+    names = held.select("name").distinct()
+    sizes = F.sequence(F.lit(2), F.least(F.lit(LONGEST_WORD), F.length("name")))
+    parts = F.flatten(F.transform(sizes, lambda n: F.transform(F.sequence(F.lit(1), F.length("name") - n + 1), lambda i: F.substring("name", i, n))))
+    inside = names.where(F.length("name") > 1).select("name", F.explode(F.array_distinct(parts)).alias("word")).join(counts, "word")
+    known = inside.groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    empty = F.array().cast("array<struct<word:string,n:bigint>>")
+    found = names.join(known, "name", "left").withColumn("known", F.coalesce("known", empty))
+    scores = found.select("name", scorer(counts)("name", F.col("known.word"), F.col("known.n")).alias("score"))
+    return held.join(scores, "name").groupBy("host", "path").agg(F.sum("score").alias("score"))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that decided, ``verdict`` and the classifier's ``score``."""
     rules = RULES if rules is None else rules
-    title = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?s)<title>(.*?)</title>", 1))
-    words = pages.select(F.explode(F.split(title, r"\P{L}+")).alias("word")).where(F.length("word").between(2, LONGEST_WORD))
-    frequent = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    counts = {r["word"]: r["count"] for r in frequent.collect()}  # at most VOCABULARY short words
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = judged.withColumns({"rule": fitting_rule(F.col("host"), F.col("path"), rules), "score": scorer(counts)("host", "path")})
+    judged = judged.join(score_addresses(judged.select("host", "path"), pages), ["host", "path"], "left")
+    judged = judged.withColumns({"rule": fitting_rule(F.col("host"), F.col("path"), rules), "score": F.coalesce("score", F.lit(0.0))})
     by_rule = functools.reduce(lambda found, r: found.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), ""))
     return judged.select("page_id", "host", "path", "rule", by_rule.otherwise(F.when(F.col("score") > 0, "block").otherwise("allow")).alias("verdict"), "score")
 
