@@ -1,7 +1,7 @@
 """Finding secrets in texts: a pattern for candidates, a random forest against false positives.
 
-Candidates are runs of 16 or more key characters with a digit, with the name
-they are assigned to, if any. The forest looks at their length, the changes between
+Candidates are any values of four or more characters that are assigned to a telling
+name (``password=...``), and elsewhere runs of 16 or more key characters with a digit. The forest looks at their length, the changes between
 kinds of characters, the share of letters that common words cover, the kind of path they come
 from, and the neighbouring words. It is trained on labelled findings; by default on
 ``made_up_findings``, which are drawn by a hash and are nobody's secrets.
@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from coinlake.sources.tables import read_table
 
 KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}"
-CANDIDATE = rf"(?:\b\w{{2,30}}+\s?[=:]\s?[\"']?)?{KEY}"
 NAMES = r"(?i)pass|pwd|secret|token|api.?key|auth|credential"
+ASSIGNED = r"(?<![\w-])[\w-]{2,40}+[\"']?\s?[=:]\s?[\"']?"
+#: Any value of four or more characters after a telling name, without the marks that end a clause.
+NAMED_VALUE = rf"(?=[\w-]*?(?:{NAMES}(?-i))){ASSIGNED}[^\s\"'<>]{{3,}}[^\s\"'<>,;.)\]}}]"
+CANDIDATE = rf"(?<![\w-])(?=[\w-]{{2,40}}+[\"']?\s?[=:]){NAMED_VALUE}|(?:{ASSIGNED})?{KEY}"
 COMMON_WORDS = "about after data date file from hash have http image index item line name number page part that this time user version with word"
 MARK = "[secret removed]"
 TRAINING_ROWS = 4000
@@ -32,8 +35,8 @@ TRAINING_ROWS = 4000
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """``id_col``, ``path``, ``near`` (what stands before the value) and ``value`` of each candidate."""
     found = docs.select(F.col(id_col), F.col(path_col).cast("string").alias("path"), F.explode(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0))).alias("found"))
-    value = F.regexp_extract("found", r"[A-Za-z0-9+/_-]+$", 0)
-    return found.select(id_col, "path", F.expr(r"substring(found, 1, length(found) - length(regexp_extract(found, '[A-Za-z0-9+/_-]+$', 0)))").alias("near"), value.alias("value"))
+    near = F.regexp_extract("found", rf"\A{ASSIGNED}", 0)
+    return found.select(id_col, "path", near.alias("near"), F.substring("found", F.length(near) + 1, F.length("found")).alias("value"))
 
 
 def _features() -> dict[str, Column]:
@@ -49,6 +52,7 @@ def _features() -> dict[str, Column]:
         "digits": F.regexp_count(value, F.lit("[0-9]")) / size,
         "upper": F.regexp_count(value, F.lit("[A-Z]")) / size,
         "joined": F.regexp_count(value, F.lit("[-_/+]")) / size,
+        "marks": F.regexp_count(value, F.lit("[^A-Za-z0-9/_+-]")) / size,
         "in_code": F.coalesce(F.col("path").rlike(r"(?i)\.(py|js|java|env|ya?ml|json|ini|cfg)$").cast("double"), F.lit(0.0)),
         "named": F.col("near").rlike(NAMES).cast("double"),
         "assigned": F.col("near").rlike("[=:]").cast("double"),
@@ -68,7 +72,21 @@ def made_up_findings(spark: SparkSession, rows: int = TRAINING_ROWS) -> DataFram
 
     mixed = F.translate(F.upper(drawn(16)), "0123456789", "GH2JK5MNQ7")
     name = F.element_at(F.array(*map(F.lit, ["password=", "token = \"", "api_key: ", "secret=", "auth_token="])), (F.pmod("id", F.lit(5)) + 1).cast("int"))
+    plain = F.element_at(F.array(*map(F.lit, ["author: ", "password: ", "tokens: ", "auth=", "secret: "])), (F.pmod("id", F.lit(5)) + 1).cast("int"))
+    mark = F.substring(F.lit("!#$%&*?@"), (F.pmod("id", F.lit(8)) + 1).cast("int"), F.lit(1))
+    letters = F.translate(drawn(12), "0123456789", "ghiklmnopr")
+    some = F.substring(letters, F.lit(1), (F.pmod(F.xxhash64("id", F.lit(4)), F.lit(9)) + 4).cast("int"))
+    year = (F.pmod("id", F.lit(90)) + 1940).cast("string")
     kinds = [
+        (name, F.concat(F.initcap(some), year, mark), 1),
+        (name, F.concat(F.substring(mixed, 1, 3), mark, drawn(5)), 1),
+        (name, F.concat(some, F.substring(year, 3, 2)), 1),
+        (plain, some, 0),
+        (plain, F.initcap(some), 0),
+        (plain, F.concat(word(1), F.lit("_"), word(2)), 0),
+        (plain, year, 0),
+        (plain, F.concat(F.lit("${"), F.upper(some), F.lit("}")), 0),
+        (plain, F.lit("********"), 0),
         (name, drawn(18), 1),
         (name, drawn(40), 1),
         (F.lit(""), F.concat(F.lit("AKIA"), mixed), 1),
