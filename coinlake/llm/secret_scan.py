@@ -124,10 +124,12 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a mark; ``n_chars`` follows, all documents stay."""
-    judged = judge_candidates(find_candidates(docs), train(made_up_findings(spark))).where("secret and doc_id is not null")
+    # Findings come back by a digest of the text, as ids may be missing or repeated.
+    keyed = docs.withColumn("__text", F.sha2("text", 256))
+    judged = judge_candidates(find_candidates(keyed, "__text"), train(made_up_findings(spark))).where("secret")
     # Longer secrets first, as one may hold another; a text has few.
-    listed = judged.groupBy("doc_id").agg(F.collect_set(F.struct((-F.length("value")).alias("n"), "value")).alias("__secrets"))
+    listed = judged.groupBy("__text").agg(F.collect_set(F.struct((-F.length("value")).alias("n"), "value")).alias("__secrets"))
     clean = F.aggregate(F.array_sort("__secrets"), F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(MARK)))
-    found = docs.join(listed, "doc_id", "left").withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean))
+    found = keyed.join(listed, "__text", "left").withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean))
     chars = F.when(F.col("__secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.withColumn("n_chars", chars).select(*docs.columns)
