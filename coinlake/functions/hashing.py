@@ -24,10 +24,6 @@ def seeded_ordinal(seed: int, n: Column | int, *parts: Column | str) -> Column:
     return F.pmod(seeded_hash(seed, *parts), n_col.cast("long"))
 
 
-def seeded_unit(seed: int, *parts: Column | str) -> Column:
-    """A double in ``[0, 1)`` drawn from the seed and the given columns."""
-    return F.pmod(seeded_hash(seed, *parts), F.lit(1 << 53)).cast("double") / float(1 << 53)
-
 
 def distinct_ordinals(seed: int, k: int, n: Column, *parts: Column | str) -> Column:
     """Array of ``min(k, n)`` distinct values in ``[0, n)``, a uniform random subset.

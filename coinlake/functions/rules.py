@@ -50,16 +50,7 @@ def numeric_rule(c: Column | str) -> Column:
 
 
 def not_null_rule(c: Column | str) -> Column:
-    """Fails a missing value: NULL, or for text the literal ``NaN`` in any case.
-
-    The empty text and white space pass.
-    """
-    s = _as_col(c).cast("string")
-    return F.coalesce(s.isNotNull() & (F.lower(s) != F.lit("nan")), F.lit(False))
-
-
-def present_rule(c: Column | str) -> Column:
-    """Passes every non-NULL value; the rule sets use it for key columns."""
+    """Passes every value but NULL: the empty text, white space and ``NaN`` are values."""
     return _as_col(c).isNotNull()
 
 

@@ -28,20 +28,3 @@ def last_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Co
     order_desc = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
     w = Window.partitionBy(*_keys(key)).orderBy(*order_desc)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
-def first_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that sorts first by ``order`` (ascending columns)."""
-    order_asc = [(F.col(o) if isinstance(o, str) else o).asc_nulls_first() for o in order]
-    w = Window.partitionBy(*_keys(key)).orderBy(*order_asc)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row duplicates removed (partial and final aggregate)."""
-    return df.distinct()
-
-
-def distinct_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per value of ``cols``; for rows that are copies of each other."""
-    return df.dropDuplicates(list(cols))

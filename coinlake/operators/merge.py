@@ -50,22 +50,6 @@ def distinct_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.select(*keys).where(_non_null(keys)).distinct()
 
 
-def merge_matched_rows(
-    target: DataFrame, delta: DataFrame, key: str | Sequence[str], stamp: str, run_date: dt.date | str | None
-) -> DataFrame:
-    """Distinct delta rows whose key is in the target, stamped with the run date."""
-    keys = _keys(key)
-    return (
-        delta.join(distinct_keys(target, keys), keys, "left_semi")
-        .distinct()
-        .withColumn(stamp, audit_date(run_date))
-    )
-
-
-def merge_new_rows(target: DataFrame, delta: DataFrame, key: str | Sequence[str], stamp: str) -> DataFrame:
-    """Delta rows whose key is not in the target (NULL keys included), NULL stamp, duplicates kept."""
-    keys = _keys(key)
-    return delta.join(distinct_keys(target, keys), keys, "left_anti").withColumn(stamp, null_date())
 
 
 def snapshot_merge(

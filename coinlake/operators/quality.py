@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinlake.functions.rules import numeric_rule, present_rule
+from coinlake.functions.rules import not_null_rule, numeric_rule
 from coinlake.schemas import MARKET_CHECKED_NUMERIC
 
 NULL_MESSAGE = "field is cannot be null"
@@ -62,7 +62,7 @@ def python_rule(column: str, fn: Callable[[object], bool], message: str) -> Rule
 
 
 def not_null(column: str) -> Rule:
-    return Rule(column, present_rule, NULL_MESSAGE)
+    return Rule(column, not_null_rule, NULL_MESSAGE)
 
 
 def numeric(column: str) -> Rule:

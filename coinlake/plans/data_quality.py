@@ -117,8 +117,7 @@ def custom_rule_errors(spark: SparkSession, root: str) -> DataFrame:
 _DISTINCT_ROWS = "(SELECT DISTINCT ON (file_name, row_pos) * FROM market_rows)"
 
 CHECK_NOT_NULL_SQL = f"""
-SELECT file_name, row_pos, market_id AS value,
-       coalesce(market_id IS NOT NULL AND lower(market_id) <> 'nan', false) AS passes
+SELECT file_name, row_pos, market_id AS value, market_id IS NOT NULL AS passes
 FROM {_DISTINCT_ROWS}
 """
 

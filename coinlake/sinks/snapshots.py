@@ -1,4 +1,4 @@
-"""Dated snapshot files, one folder per feed and day.
+"""Dated snapshot files, one folder per feed and day, and reading them back.
 
 A snapshot is written as ``<root>/<feed>/snapshot_date=YYYY-MM-DD/``. Writes
 use dynamic partition overwrite, so rerunning a day replaces that day's
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def snapshot_path(root: str, feed: str) -> str:
@@ -51,3 +51,8 @@ def write_raw_snapshot(df: DataFrame, root: str, feed: str, **kwargs) -> str:
 def write_valid_snapshot(df: DataFrame, root: str, feed: str, **kwargs) -> str:
     """Rows that passed validation, under ``valid/<feed>`` of any Hadoop filesystem URI."""
     return write_snapshot(df, f"{root.rstrip('/')}/valid", feed, **kwargs)
+
+
+def read_valid_snapshots(spark: SparkSession, root: str, feed: str, ddl: str) -> DataFrame:
+    """All valid snapshots of a feed, or none before the first; ``ddl`` declares ``snapshot_date`` and the written columns."""
+    return spark.read.schema(ddl).parquet(snapshot_path(f"{root.rstrip('/')}/valid", feed))

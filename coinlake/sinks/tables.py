@@ -98,15 +98,3 @@ def create_tables(
 def exchange_type_rows(spark: SparkSession) -> DataFrame:
     """The two fixed exchange types as a DataFrame."""
     return spark.createDataFrame(EXCHANGE_TYPE_ROWS, EXCHANGE_TYPE.schema)
-
-
-def with_row_count_metric(df: DataFrame, name: str):
-    """Attach an observed row count to ``df``; read it after the write action.
-
-    Returns ``(observed_df, observation)``; ``observation.get["rows"]`` is the
-    number of rows written, without a second pass over the data.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

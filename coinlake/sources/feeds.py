@@ -13,6 +13,7 @@ ignored and missing fields become NULL.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -80,8 +81,24 @@ def element_schema(fields: Sequence[str]) -> T.StructType:
 
 def is_good_response() -> F.Column:
     """Status 200 and a body that is one complete JSON array, with nothing after it."""
+    # Inside brackets, an array is one element only if nothing follows it.
     alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    return F.coalesce((F.col("http_status") == 200) & F.json_array_length("body").isNotNull() & alone, F.lit(False))
+    return F.coalesce((F.col("http_status") == 200) & F.col("body").rlike(r"\A[ \t\r\n]*\[") & alone, F.lit(False))
+
+
+def object_elements(good: DataFrame, *columns: F.Column | str) -> DataFrame:
+    """``columns`` of good responses with ``element_pos`` and ``element``, the JSON text of each element that is an object.
+
+    Spark hands elements over as text, in which a string that holds an
+    object's text looks like an object. Such strings are therefore marked in
+    the body, behind their opening quote, and the mark is taken off again
+    where it stands inside a real object.
+    """
+    marked = F.regexp_replace("body", r'(?<!\\)"(?=\{|\\u00)', r'"\\u0001')
+    parts = good.select(*columns, F.posexplode(F.from_json(marked, "array<string>")).alias("element_pos", "element"))
+    inner = F.regexp_replace("element", r'(?<!\\)"\\u0001', '"')
+    element = F.when(F.contains("element", F.lit(r"\u0001")), inner).otherwise(F.col("element"))
+    return parts.where(F.col("element").startswith("{")).withColumn("element", element)
 
 
 def select_feed(responses: DataFrame, feed: str, vs_currency: str | None = None) -> DataFrame:
@@ -110,26 +127,27 @@ def reject_bad_payloads(responses: DataFrame) -> DataFrame:
 
 
 def scan_json_feed(responses: DataFrame, feed: str, vs_currency: str | None = None) -> DataFrame:
-    """One row per element of every good response of a feed.
+    """One row per object in every good response of a feed.
 
-    Columns: snapshot_date (UTC date of the request), response_id,
-    element_pos (zero-based position in the array), then the feed's fields as
-    text.
+    Columns: snapshot_date (UTC date of the request), requested_at,
+    response_id, element_pos (zero-based position in the array, other
+    elements counted), then the feed's fields as text.
     """
     fields = FEED_FIELDS[feed]
     # The feed test runs before the body is checked for a JSON array, and
     # copies are dropped last, so only good bodies of this feed are shuffled.
     good = select_feed(responses, feed, vs_currency).where(is_good_response()).dropDuplicates(["response_id"])
-    parsed = good.select(
-        utc_date(F.col("requested_at")).alias("snapshot_date"),
-        "response_id",
-        F.posexplode(F.from_json(F.col("body"), "array<string>")).alias("element_pos", "element"),
-    )
-    # Elements are parsed one by one, so one that is no object costs only itself.
-    parsed = parsed.where(F.ltrim("element").startswith("{")).withColumn("e", F.from_json("element", element_schema(fields)))
+    parsed = object_elements(good, "requested_at", "response_id").withColumn("e", F.from_json("element", element_schema(fields)))
     return parsed.select(
-        "snapshot_date",
+        utc_date(F.col("requested_at")).alias("snapshot_date"),
+        "requested_at",
         "response_id",
-        F.col("element_pos").cast("int").alias("element_pos"),
+        "element_pos",
         *[F.col(f"e.{f}").alias(f) for f in fields],
     )
+
+
+def request_days(responses: DataFrame, feed: str, vs_currency: str | None = None) -> list[dt.date]:
+    """The UTC days on which a feed gave a good response, one without any element included."""
+    good = select_feed(responses, feed, vs_currency).where(is_good_response())
+    return sorted(r[0] for r in good.select(utc_date(F.col("requested_at"))).distinct().collect())

@@ -51,14 +51,15 @@ def _header_line(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
-def scan_csv_glob(spark: SparkSession, glob: str) -> DataFrame:
+def scan_csv_glob(spark: SparkSession, glob: str, **options: str | bool) -> DataFrame:
     """Every headed CSV matching a glob, all columns as text, bound by header name.
 
     Files may list the same columns in different orders. Files are grouped
     by their header line (only that line of each file is read on the
     driver); each group is one Spark read, and the groups are unioned by
     column name, so no value is ever bound to the wrong column. Columns a
-    group lacks are NULL.
+    group lacks are NULL, and an unnamed index column is dropped. ``options``
+    are those of Spark's CSV reader.
     """
     files = _matching_files(spark, glob)
     if not files:
@@ -68,9 +69,9 @@ def scan_csv_glob(spark: SparkSession, glob: str) -> DataFrame:
         groups.setdefault(_header_line(spark, path), []).append(path)
     out = None
     for paths in groups.values():
-        part = spark.read.csv(paths, header=True, enforceSchema=False, inferSchema=False)
+        part = spark.read.options(**options).csv(paths, header=True, enforceSchema=False, inferSchema=False)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    return drop_index_column(out)
 
 
 def align_to_table(df: DataFrame, schema) -> DataFrame:
@@ -138,8 +139,3 @@ def scan_latest_snapshot(df: DataFrame, date_col: str = "snapshot_date") -> Data
     partitioned by date reads only that date's partition.
     """
     return df.where(F.col(date_col) == F.lit(latest_snapshot_date(df, date_col)))
-
-
-def snapshot_file_date(file_name_col: F.Column) -> F.Column:
-    """The date a staged file name carries (``<feed>_YYYY_MM_DD...``)."""
-    return F.to_date(F.regexp_extract(file_name_col, r"([0-9]{4}_[0-9]{2}_[0-9]{2})", 1), "yyyy_MM_dd")

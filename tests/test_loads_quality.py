@@ -71,7 +71,7 @@ def test_numeric_and_decimal_rules_on_edge_values(spark):
         assert n == (v in numeric_ok), v
         assert d == (v in decimal_ok), v
         assert s == (v != ""), v
-        assert z == (v is not None and v.lower() != "nan"), v
+        assert z == (v is not None), v
 
 
 def test_python_rule_runs_with_builtin_rules(spark):
