@@ -3,13 +3,18 @@
 ``export_ods_staging`` writes the portfolio app's users and holdings and the
 coin-category links as headed CSV files, the inputs the ODS jobs read.
 Passwords are never exported; the placeholder text ``null`` is written as a
-real empty value. ``create_tables`` registers every trading, portfolio and
-ODS table that is absent, as an external Parquet table.
+real NULL. ``create_tables`` registers every trading, portfolio and ODS table
+that is absent, as an external Parquet table.
+
+Exports read back exactly. As in the text exports of many databases, ``\\N``
+stands for NULL, and a backslash, a line break and a NUL character are written
+as ``\\\\``, ``\\n``, ``\\r`` and ``\\0``; the empty text is a pair of quotes. A record
+thus never spans lines, and large files can be read in many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.functions.parsing import null_text_as_null
@@ -18,8 +23,6 @@ from coinlake.sinks.tables import create_tables
 from coinlake.sources.staged import scan_csv_glob
 from coinlake.sources.tables import read_table
 
-EXPORTS = ["stg_users", "stg_up_coins", "stg_coin_category"]
-
 
 def export_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three staging exports as DataFrames, in the columns the ODS jobs read."""
@@ -33,16 +36,44 @@ def export_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {"stg_users": users, "stg_up_coins": holdings, "stg_coin_category": links}
 
 
+#: How exported CSV files are written and read: doubled quotes, and NULL apart from the empty text.
+CSV_FORMAT = {"quote": '"', "escape": '"', "nullValue": r"\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+
+
+def escaped_text(text: Column) -> Column:
+    """Text without line breaks, from which ``unescaped_text`` gives the original."""
+    for plain, written in ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def unescaped_text(text: Column) -> Column:
+    # Between doubled backslashes, each one that is left begins an escape.
+    def restored(part: Column) -> Column:
+        for plain, written in list(ESCAPES.items())[1:]:
+            part = F.replace(part, F.lit(written), F.lit(plain))
+        return part
+
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(F.transform(F.split(text, r"\\\\"), restored), "\\")).otherwise(text)
+
+
+def write_export(df: DataFrame, path: str) -> str:
+    """Write a table as headed CSV files that ``read_export_files`` reads back exactly."""
+    texts = {f.name: escaped_text(F.col(f.name)) for f in df.schema.fields if f.dataType.typeName() == "string"}
+    df.withColumns(texts).write.options(**CSV_FORMAT, emptyValue='""', header=True).mode("overwrite").csv(path)
+    return path
+
+
+def read_export_files(spark: SparkSession, glob: str, types: dict[str, str]) -> DataFrame:
+    """The columns of ``types`` from headed export files, bound by name and typed."""
+    raw = scan_csv_glob(spark, glob, **CSV_FORMAT, emptyValue="")
+    return raw.select(*[(unescaped_text(F.col(c)) if t == "string" else F.col(c).try_cast(t)).alias(c) for c, t in types.items()])
+
+
 def write_exports(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Write each export as headed CSV under ``out_dir/<name>``; returns the paths."""
-    paths = {}
-    for name, df in export_frames(spark, root).items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        # Without these two options the writer trims names that begin or end with a blank.
-        exact = df.write.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        exact.mode("overwrite").option("header", True).csv(path)
-        paths[name] = path
-    return paths
+    return {name: write_export(df, f"{out_dir.rstrip('/')}/{name}") for name, df in export_frames(spark, root).items()}
 
 
 def export_ods_staging(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +82,7 @@ def export_ods_staging(spark: SparkSession, root: str, out_dir: str | None = Non
     paths = write_exports(spark, root, out)
     parts = []
     for name, path in paths.items():
-        back = scan_csv_glob(spark, f"{path}/*.csv")
+        back = read_export_files(spark, f"{path}/*.csv", EXPORT_TYPES[name])
         parts.append(
             back.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("export"), F.lit(path).alias("path"), "rows", F.lit(",".join(back.columns)).alias("header")
@@ -87,11 +118,9 @@ EXPORT_TYPES = {
 
 
 def read_export(spark: SparkSession, export_root: str, name: str) -> DataFrame:
-    """Read one headed staging export back, columns bound by header name and typed.
+    """Read one staging export back as it was written.
 
-    Every matching file is read as text and each column is cast by name, so
-    exports whose headers list the columns in different orders read alike.
-    An empty field reads as NULL.
+    Columns are bound by header name, so exports whose headers list them in
+    different orders read alike.
     """
-    raw = scan_csv_glob(spark, f"{export_root.rstrip('/')}/{name}*/*.csv")
-    return raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in EXPORT_TYPES[name].items()])
+    return read_export_files(spark, f"{export_root.rstrip('/')}/{name}*/*.csv", EXPORT_TYPES[name])
