@@ -43,6 +43,12 @@ def to_instant(c: Column | str) -> Column:
     return F.when(s.rlike(INSTANT_PATTERN), canonical.try_cast("timestamp"))
 
 
+def to_instant_from_epoch(c: Column | str) -> Column:
+    """UTC timestamp from seconds since 1970, else NULL, as for instants outside the years 1 to 9999."""
+    seconds = to_double(c)
+    return F.when(seconds.between(-62135596800, 253402300799), F.timestamp_seconds(seconds))
+
+
 def null_text_as_null(c: Column | str) -> Column:
     """Read the placeholder text ``null`` as a real NULL."""
     col = _as_col(c)

@@ -132,6 +132,13 @@ EXCHANGE = TableSpec(
 CATEGORY = TableSpec(
     "category", "category_id string, name string, market_cap double, updated_at timestamp", ("category_id",)
 )
+DERIVATIVE_TICKERS = TableSpec(
+    "derivative_tickers",
+    "market string, symbol string, index_id string, contract_type string, price double, price_percent_change_24h double, "
+    "index_price double, basis double, spread double, funding_rate double, open_interest double, volume_24h double, "
+    "last_traded_at timestamp, expired_at timestamp, quoted_at timestamp",
+    ("market", "symbol"),
+)
 COIN_EXCHANGE = TableSpec(
     "coin_exchange", "coin_exchange_id string, exchange_id string, coin_id string", ("coin_exchange_id",)
 )

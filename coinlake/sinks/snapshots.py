@@ -11,12 +11,19 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coinlake.sources.files import path_exists
 
 
 def snapshot_path(root: str, feed: str) -> str:
     return f"{root.rstrip('/')}/{feed}"
 
 
+def day_path(path: str, date_col: str, day: dt.date) -> str:
+    return f"{path}/{date_col}={day.isoformat()}"
+
+
 def write_snapshot(
     df: DataFrame,
     root: str,
@@ -27,19 +34,21 @@ def write_snapshot(
 ) -> str:
     """Write rows under ``<root>/<feed>`` as Parquet, partitioned by date; a rerun replaces its days.
 
-    ``days`` are the days that the run covers: one without any row is
-    replaced by an empty snapshot, so no row of an earlier run outlives it.
+    ``days`` are the days that the run covers: where one has no row now but a
+    snapshot of an earlier run, that is replaced by an empty one.
     ``sort_within`` orders rows inside each file (for example by position).
     """
     path = snapshot_path(root, feed)
-    # No repartition by date: one day of a large feed must not land in a
-    # single task. Each task writes its own file per day it holds.
-    out = df.sortWithinPartitions(date_col, *sort_within) if sort_within else df
+    old = [day for day in set(days) if path_exists(df.sparkSession, day_path(path, date_col, day))]
+    # Each day goes to one task, which writes one file; adaptive execution
+    # splits a day that is too large for that.
+    out = df.hint("rebalance", date_col)
+    out = out.sortWithinPartitions(date_col, *sort_within) if sort_within else out
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
-    if days:
-        held = {r[0] for r in df.select(date_col).distinct().collect()}
-        for day in sorted(set(days) - held):
-            df.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{path}/{date_col}={day.isoformat()}")
+    if old:
+        held = {r[0] for r in df.select(date_col).where(F.col(date_col).isin(old)).distinct().collect()}
+        for day in sorted(set(old) - held):
+            df.drop(date_col).limit(0).write.mode("overwrite").parquet(day_path(path, date_col, day))
     return path
 
 

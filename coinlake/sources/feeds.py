@@ -86,7 +86,7 @@ def is_good_response() -> F.Column:
     return F.coalesce((F.col("http_status") == 200) & F.col("body").rlike(r"\A[ \t\r\n]*\[") & alone, F.lit(False))
 
 
-def object_elements(good: DataFrame, *columns: F.Column | str) -> DataFrame:
+def object_elements(good: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of good responses with ``element_pos`` and ``element``, the JSON text of each element that is an object.
 
     Spark hands elements over as text, in which a string that holds an
@@ -101,6 +101,29 @@ def object_elements(good: DataFrame, *columns: F.Column | str) -> DataFrame:
     return parts.where(F.col("element").startswith("{")).withColumn("element", element)
 
 
+def tagged_fields(good: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of good responses with ``fields``: name and JSON kind of every top-level field of each object.
+
+    ``kind`` is null, text, number or other. Spark hands over the values of an
+    object with unknown fields as text, so every string of the body is marked
+    first: a value without the mark was no string. Of a name that an object
+    holds twice, the last field counts.
+    """
+    marked = F.regexp_replace("body", r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', r'"\\u0001$1"')
+    parts = good.select(*columns, F.explode(F.from_json(marked, "array<string>")).alias("element")).where(F.col("element").startswith("{"))
+    entries = F.map_entries(F.from_json("element", "map<string,string>"))
+
+    def named(entry: F.Column) -> F.Column:
+        value = entry["value"]
+        kind = F.when(value.isNull(), "null").when(value.startswith("\x01"), "text").when(value.rlike("^-?[0-9]"), "number").otherwise("other")
+        return F.struct(F.substring(entry["key"], F.lit(2), F.length(entry["key"])).alias("name"), kind.alias("kind"))
+
+    fields = parts.select(*columns, F.transform(entries, named).alias("fields"))
+    last = F.filter("fields", lambda f, i: ~F.exists(F.slice("fields", i + 2, F.size("fields")), lambda later: later["name"] == f["name"]))
+    repeated = F.size(F.array_distinct("fields.name")) < F.size("fields")
+    return fields.withColumn("fields", F.when(repeated, last).otherwise(F.col("fields")))
+
+
 def select_feed(responses: DataFrame, feed: str, vs_currency: str | None = None) -> DataFrame:
     """Responses of one feed (and quote currency); cheap column tests, pushed to the scan."""
     cond = F.col("feed") == F.lit(feed)

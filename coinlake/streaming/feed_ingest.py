@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coinlake.functions.parsing import utc_date
 from coinlake.plans.ingest import market_elements, valid_market_records, valid_reference_records
 from coinlake.sources.feeds import reject_bad_payloads
-from coinlake.streaming.versions import _fs_and_path
+from coinlake.sources.files import path_exists
 
 RESPONSES_DDL = (
     "response_id bigint, feed string, vs_currency string, page int, requested_at timestamp, http_status int, body string"
@@ -31,11 +31,6 @@ RESPONSES_DDL = (
 RESPONSES_SCHEMA = RESPONSES_DDL
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return fs.exists(hpath)
-
-
 def _seen(spark: SparkSession, path: str, days: list) -> DataFrame | None:
     """response_id of every response already written under ``path`` on the given days.
 
@@ -43,7 +38,7 @@ def _seen(spark: SparkSession, path: str, days: list) -> DataFrame | None:
     have been written under its own request day: reading just the batch's
     days prunes every other date partition of the output.
     """
-    if not _exists(spark, path) or not days:
+    if not path_exists(spark, path) or not days:
         return None
     # A declared schema: a batch with no rows leaves a folder with no data file.
     written = spark.read.schema("response_id bigint, snapshot_date date").parquet(path)
@@ -114,7 +109,7 @@ def ingested_rows(spark: SparkSession, out_root: str, feed: str = "market") -> D
     path = f"{out_root.rstrip('/')}/valid/{feed}"
     _, valid_rows_of = STREAM_FEEDS[feed]
     empty_schema = valid_rows_of(spark.createDataFrame([], RESPONSES_SCHEMA)).schema
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], empty_schema)
     return spark.read.schema(empty_schema).parquet(path).select(*empty_schema.fieldNames())
 

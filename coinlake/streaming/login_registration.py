@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coinlake.operators.sampling import draw_distinct_per_group, materialized, number_rows
 from coinlake.plans.portfolio import DEFAULT_SEED, STARTER_COINS, market_offer, signed_in_usernames
 from coinlake.schemas import UP_COINS, USERS
-from coinlake.streaming.feed_ingest import _exists
+from coinlake.sources.files import path_exists
 
 LOGIN_DDL = "request_id bigint, username string, requested_at timestamp"
 LOGIN_SCHEMA = LOGIN_DDL
@@ -43,11 +43,11 @@ def registration_batch(
 ) -> None:
     users_path, holdings_path = _paths(out_root)
     known = users.select("username")
-    if _exists(spark, users_path):
+    if path_exists(spark, users_path):
         known = known.unionByName(spark.read.schema(USERS.ddl).parquet(users_path).select("username"))
     new = signed_in_usernames(batch).join(known.distinct(), "username", "left_anti").checkpoint(eager=True)
     without = new
-    if _exists(spark, holdings_path):
+    if path_exists(spark, holdings_path):
         without = new.join(spark.read.schema(UP_COINS.ddl).parquet(holdings_path).select("username"), "username", "left_anti")
     drawn = draw_distinct_per_group(without, "username", numbered_offer, STARTER_COINS, seed).select(*UP_COINS.columns)
     drawn.write.mode("append").parquet(holdings_path)
@@ -81,14 +81,14 @@ def start_login_registration(
 
 def seeded_holdings(spark: SparkSession, out_root: str) -> DataFrame:
     _, holdings_path = _paths(out_root)
-    if not _exists(spark, holdings_path):
+    if not path_exists(spark, holdings_path):
         return spark.createDataFrame([], UP_COINS.schema)
     return spark.read.schema(UP_COINS.ddl).parquet(holdings_path).select(*UP_COINS.columns)
 
 
 def registered_users(spark: SparkSession, out_root: str) -> DataFrame:
     users_path, _ = _paths(out_root)
-    if not _exists(spark, users_path):
+    if not path_exists(spark, users_path):
         return spark.createDataFrame([], USERS.schema)
     return spark.read.schema(USERS.ddl).parquet(users_path).select(*USERS.columns)
 

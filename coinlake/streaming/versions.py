@@ -14,18 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "v="
-
+from coinlake.sources.files import file_system
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+VERSION_PREFIX = "v="
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the versions whose write committed, ascending."""
-    fs, hpath = _fs_and_path(spark, root)
+    fs, hpath = file_system(spark, root)
     if not fs.exists(hpath):
         return []
     out = []

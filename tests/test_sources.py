@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import replace
 
 from coinlake.plans import ingest
 from coinlake.sources.listings import LISTINGS, scan_listings
@@ -11,7 +12,7 @@ from coinlake.sources.tables import read_table
 
 
 def test_listings_round_trip_with_inferred_schemas(spark, scratch_dir):
-    # Made-up listing responses for the test, one JSON array per file, with odd elements.
+    # Made-up listing responses for the test, one element per line, some odd.
     content = {
         "coins": [{"id": "btc-x", "symbol": "btc", "name": "Bit"}, {"id": "eth-x", "symbol": None, "name": "Éther"}],
         "category_names": [{"category_id": "layer", "name": "Layer"}],
@@ -20,9 +21,9 @@ def test_listings_round_trip_with_inferred_schemas(spark, scratch_dir):
         "venue_names": [],
     }
     for name, rows in content.items():
-        os.makedirs(os.path.join(scratch_dir, name))
-        with open(os.path.join(scratch_dir, name, "page1.json"), "w", encoding="utf-8") as fh:
-            json.dump(rows, fh, ensure_ascii=False)
+        os.makedirs(os.path.join(scratch_dir, f"listing={name}"))
+        with open(os.path.join(scratch_dir, f"listing={name}", "page1.json"), "w", encoding="utf-8") as fh:
+            fh.writelines(json.dumps(row, ensure_ascii=False) + "\n" for row in rows)
     df = scan_listings(spark, scratch_dir)
     got = {}
     for r in df.collect():
@@ -35,14 +36,21 @@ def test_listings_round_trip_with_inferred_schemas(spark, scratch_dir):
     assert "venue_names" not in got
 
 
-def test_reference_feed_summary_counts_match_the_feed_jobs(spark, sf_small):
-    summary = {(r.feed, r.snapshot_date): (r.raw_rows, r.valid_rows) for r in ingest.ingest_reference_feeds(spark, sf_small).collect()}
+def test_reference_feeds_are_staged_and_counted_as_written(spark, sf_small, scratch_dir):
+    summary = ingest.ingest_reference_feeds(spark, sf_small, scratch_dir).collect()
+    assert {r.outcome for r in summary} == {ingest.OK}
+    counts = {(r.feed, r.snapshot_date): (r.raw_rows, r.valid_rows) for r in summary}
     responses = read_table(spark, sf_small, "feed_responses")
-    for feed, (elements_of, _rules, _typed) in ingest.REFERENCE_FEEDS.items():
-        raw = {(r.snapshot_date, r["count"]) for r in elements_of(responses).groupBy("snapshot_date").count().collect()}
-        valid = {
-            (r.snapshot_date, r["count"])
-            for r in ingest.valid_reference_records(responses, feed).groupBy("snapshot_date").count().collect()
-        }
-        assert raw == {(d, v[0]) for (f, d), v in summary.items() if f == feed}
-        assert {x for x in valid} == {(d, v[1]) for (f, d), v in summary.items() if f == feed and v[1] > 0}
+    for feed, how in ingest.REFERENCE_FEEDS.items():
+        raw = {r.snapshot_date: r["count"] for r in how.elements(responses).groupBy("snapshot_date").count().collect()}
+        valid = {r.snapshot_date: r["count"] for r in ingest.valid_reference_records(responses, feed).groupBy("snapshot_date").count().collect()}
+        assert {d: (n, valid.get(d, 0)) for d, n in raw.items()} == {d: n for (f, d), n in counts.items() if f == feed}
+
+
+def test_a_failing_feed_is_reported_and_the_others_are_staged(spark, sf_small, scratch_dir, monkeypatch):
+    def fails(_):
+        raise ValueError("made-up failure")
+
+    monkeypatch.setitem(ingest.REFERENCE_FEEDS, "category", replace(ingest.REFERENCE_FEEDS["category"], elements=fails))
+    outcome = {(r.feed, r.outcome, r.snapshot_date is None) for r in ingest.ingest_reference_feeds(spark, sf_small, scratch_dir).collect()}
+    assert outcome == {("exchange", ingest.OK, False), ("derivatives", ingest.OK, False), ("category", "failed: made-up failure", True)}
