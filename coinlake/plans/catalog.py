@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinlake.functions.parsing import to_double, to_instant_from_epoch
+from coinlake.functions.parsing import to_double, to_instant_from_epoch, utc_date
 from coinlake.operators.keyed import last_row_per_key
 from coinlake.plans.ingest import ARRIVAL
 from coinlake.plans.market import sql_double
@@ -64,6 +64,33 @@ def run_load_derivative_tickers(spark: SparkSession, listing_responses: DataFram
     return scan_table(spark, table)
 
 
+def interest_history(listing_responses: DataFrame) -> DataFrame:
+    """Per day and underlying: contracts with a standing quote, their open interest and the mean funding rate.
+
+    A response holds only some contracts, so a quote stands until the next one
+    of its contract, or until the contract expires. Only the list of days, one
+    value each, reaches the driver.
+    """
+    good = listing_responses.where((F.col("listing") == "derivatives_tickers") & is_good_response())
+    days = sorted(r[0] for r in good.select(utc_date("requested_at")).distinct().collect())
+    daily = last_row_per_key(ticker_rows(listing_responses).withColumn("day", utc_date("requested_at")), [*DERIVATIVE_TICKERS.key, "day"], ARRIVAL)
+    following = F.lead("day").over(Window.partitionBy(*DERIVATIVE_TICKERS.key).orderBy("day"))
+    calendar = F.array(*map(F.lit, days)).cast("array<date>")
+
+    def stands(day: Column) -> Column:
+        open_still = F.col("expired_at").isNull() | (F.col("expired_at") >= F.date_add(day, 1).cast("timestamp"))
+        return (day >= F.col("day")) & (F.col("next").isNull() | (day < F.col("next"))) & open_still
+
+    quoted = daily.withColumn("next", following).where(F.col("index_id").isNotNull())
+    standing = quoted.withColumn("on", F.explode(F.filter(calendar, stands)))
+    weight = F.when((F.col("contract_type") == "perpetual") & (F.col("open_interest") > 0) & F.col("funding_rate").isNotNull(), F.col("open_interest"))
+    return standing.groupBy(F.col("on").alias("day"), "index_id").agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.sum("open_interest").alias("open_interest"),
+        (F.sum(weight * F.col("funding_rate")) / F.sum(weight)).alias("funding_rate"),
+    )
+
+
 # The catalogue against the snapshots ------------------------------------------------
 
 #: Kind of id -> (listing, its id field).
@@ -135,6 +162,11 @@ def load_derivative_tickers(spark: SparkSession, root: str, work_dir: str | None
     return run_load_derivative_tickers(spark, read_table(spark, root, "listing_responses"), f"{DERIVATIVE_TICKERS.name}_{uuid.uuid4().hex}", work)
 
 
+def open_interest_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open interest and funding rate of every underlying in the landed ticker responses."""
+    return interest_history(read_table(spark, root, "listing_responses"))
+
+
 def catalog_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The listed coins, categories, exchanges and venues against the staged ones."""
     return reconcile_catalog(*(read_table(spark, root, t) for t in ("listing_responses", "market_rows", "category_rows", "venue_rows")))
@@ -178,6 +210,23 @@ SELECT {", ".join(f"{c}_ AS {c}" for c in TICKER_TEXTS)},
 FROM last WHERE n = 1
 """
 
+OPEN_INTEREST_HISTORY_SQL = f"""
+WITH {objects_sql("listing_responses", "listing", "listing = 'derivatives_tickers'")},
+days AS (SELECT DISTINCT CAST(requested_at AS DATE) AS day FROM r),
+f AS (SELECT requested_at, response_id, element_pos, {_TICKER_FIELDS} FROM o),
+q AS (
+  SELECT day, f.*, {sql_double('open_interest_')} AS oi, {sql_double('funding_rate_')} AS fr, {sql_double('expired_at_')} AS expiry
+  FROM days JOIN f ON CAST(f.requested_at AS DATE) <= day
+  WHERE market_ IS NOT NULL AND symbol_ IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY day, market_, symbol_ ORDER BY requested_at DESC, response_id DESC, element_pos DESC) = 1
+)
+SELECT day, index_id_ AS index_id, count(*) AS contracts, sum(oi) AS open_interest,
+       sum(oi * fr) FILTER (contract_type_ = 'perpetual' AND oi > 0 AND fr IS NOT NULL)
+         / sum(oi) FILTER (contract_type_ = 'perpetual' AND oi > 0 AND fr IS NOT NULL) AS funding_rate
+FROM q WHERE index_id_ IS NOT NULL AND (expiry IS NULL OR to_timestamp(expiry) >= CAST(day + 1 AS TIMESTAMP))
+GROUP BY day, index_id_
+"""
+
 _LISTED_IDS = " ".join(f"WHEN '{listing}' THEN json_extract_string(el, '$.{field}')" for listing, field in LISTED.values())
 _LISTED_KINDS = " ".join(f"WHEN '{listing}' THEN '{kind}'" for kind, (listing, _) in LISTED.items())
 

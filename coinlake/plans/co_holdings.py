@@ -1,4 +1,4 @@
-"""Coins that the same users hold.
+"""Coins that the same users hold, and what they suggest to others.
 
 The number of pairs in a portfolio grows with the square of its size, and so
 does the result: each of those pairs is a row of it. Small portfolios are
@@ -8,13 +8,15 @@ which meets the whole portfolio in a task of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinlake.operators.skew import salted_join
 from coinlake.sources.tables import read_table
 
 #: Coins of a portfolio that one task pairs with all its others.
 PART = 200
+SUGGESTED = 5
 
 
 def held_pairs(pairs: DataFrame, part: int = PART) -> DataFrame:
@@ -29,9 +31,13 @@ def held_pairs(pairs: DataFrame, part: int = PART) -> DataFrame:
     return left.join(right, ["username", "part"]).where(F.col("coin_a") < F.col("coin_b")).drop("part")
 
 
+def distinct_holdings(holdings: DataFrame) -> DataFrame:
+    return holdings.select("username", "market_id").where(F.col("username").isNotNull() & F.col("market_id").isNotNull()).distinct()
+
+
 def held_together(holdings: DataFrame, part: int = PART) -> DataFrame:
     """Per pair of coins: users with both, users with each, and how much more often than chance they meet."""
-    pairs = holdings.select("username", "market_id").where(F.col("username").isNotNull() & F.col("market_id").isNotNull()).distinct()
+    pairs = distinct_holdings(holdings)
     together = held_pairs(pairs, part).groupBy("coin_a", "coin_b").agg(F.count(F.lit(1)).alias("users"))
     holders = pairs.groupBy("market_id").agg(F.count(F.lit(1)).alias("n"))
     everyone = pairs.agg(F.count_distinct("username").alias("everyone"))  # one row
@@ -44,6 +50,33 @@ def held_together(holdings: DataFrame, part: int = PART) -> DataFrame:
     return found.select("coin_a", "coin_b", "users", "users_a", "users_b", lift.alias("lift"))
 
 
+def suggestions(holdings: DataFrame, coins: DataFrame, k: int = SUGGESTED, part: int = PART) -> DataFrame:
+    """The ``k`` best coins of ``coins`` for each user who does not hold them yet.
+
+    A coin scores by the coins that its holders share with the user. Summed
+    over holders, that is the number of users who hold the coin together with
+    one of the user's own, summed over those: so pairs of coins are counted
+    once, and users never meet one another.
+    """
+    pairs = distinct_holdings(holdings)
+    counted = held_pairs(pairs, part).groupBy("coin_a", "coin_b").agg(F.count(F.lit(1)).alias("users"))
+    known = coins.select("market_id").where(F.col("market_id").isNotNull()).distinct()
+    both = F.inline(F.array(F.struct(F.col("coin_a").alias("own"), F.col("coin_b").alias("market_id")), F.struct(F.col("coin_b").alias("own"), F.col("coin_a").alias("market_id"))))
+    offers = counted.select("users", both).join(known, "market_id", "left_semi")
+    scored = salted_join(pairs.withColumnRenamed("market_id", "own"), offers, ["own"]).select("username", "market_id", "users")
+    # A held coin adds a NULL, which marks it in the same aggregation.
+    held = pairs.withColumn("users", F.lit(None).cast("long"))
+    totals = scored.unionByName(held).groupBy("username", "market_id").agg(F.sum("users").alias("score"), F.count_if(F.col("users").isNull()).alias("held"))
+    best = Window.partitionBy("username").orderBy(F.desc("score"), "market_id")
+    ranked = totals.where(F.col("held") == 0).withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return ranked.select("username", "position", "market_id", "score")
+
+
+def recommend_coins(spark: SparkSession, root: str) -> DataFrame:
+    """Five coins for every user of the staged portfolios, from those that the market feed delivers."""
+    return suggestions(read_table(spark, root, "stg_up_coins"), read_table(spark, root, "market_rows"))
+
+
 def coins_held_together(spark: SparkSession, root: str) -> DataFrame:
     """The pairs of coins in all staged portfolios."""
     return held_together(read_table(spark, root, "stg_up_coins"))
@@ -60,3 +93,16 @@ SELECT coin_a, coin_b, users, ha.n AS users_a, hb.n AS users_b,
        users * (SELECT count(DISTINCT username) FROM p) / (CAST(ha.n AS DOUBLE) * hb.n) AS lift
 FROM t JOIN h ha ON ha.market_id = coin_a JOIN h hb ON hb.market_id = coin_b
 """
+
+RECOMMEND_COINS_SQL = f"""
+WITH p AS (SELECT DISTINCT username, market_id FROM stg_up_coins WHERE username IS NOT NULL AND market_id IS NOT NULL),
+common AS (SELECT a.username AS me, b.username AS other, count(*) AS n FROM p a JOIN p b USING (market_id) GROUP BY ALL),
+scores AS (
+  SELECT me AS username, p.market_id, CAST(sum(n) AS BIGINT) AS score FROM common JOIN p ON p.username = other
+  WHERE p.market_id IN (SELECT market_id FROM market_rows WHERE market_id IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM p own WHERE own.username = me AND own.market_id = p.market_id)
+  GROUP BY ALL
+)
+SELECT username, CAST(row_number() OVER (PARTITION BY username ORDER BY score DESC, market_id) AS INTEGER) AS position, market_id, score
+FROM scores QUALIFY position <= {SUGGESTED}
+"""

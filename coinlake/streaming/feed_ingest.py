@@ -14,17 +14,28 @@ valid element add no rows either way, so they need no ledger entry.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinlake.functions.parsing import utc_date
-from coinlake.plans.ingest import market_elements, valid_market_records, valid_reference_records
+from coinlake.plans.ingest import (
+    INGEST_CATEGORIES_FEED_SQL,
+    INGEST_DERIVATIVES_FEED_SQL,
+    INGEST_EXCHANGES_FEED_SQL,
+    market_elements,
+    valid_market_records,
+    valid_reference_records,
+)
 from coinlake.sources.feeds import reject_bad_payloads
 from coinlake.sources.files import path_exists
 
+log = logging.getLogger(__name__)
+
 RESPONSES_DDL = (
     "response_id bigint, feed string, vs_currency string, page int, requested_at timestamp, http_status int, body string"
 )
@@ -119,3 +130,71 @@ def run_to_completion(spark: SparkSession, landing_path: str, out_root: str, che
     query = start_feed_ingest(spark, landing_path, out_root, checkpoint, available_now=True, **kwargs)
     query.awaitTermination()
     return ingested_rows(spark, out_root)
+
+
+# Reference feeds ------------------------------------------------------------------
+
+REFERENCE_FEEDS = ("exchange", "category", "derivatives")
+REFERENCE_COLUMNS = [
+    "feed",
+    "snapshot_date",
+    "response_id",
+    "element_pos",
+    "id",
+    "name",
+    "exchange_type",
+    "year_established",
+    "country",
+    "url",
+    "image",
+    "trust_score",
+    "trust_score_rank",
+    "trade_volume_24h_btc",
+    "open_interest_btc",
+    "market_cap",
+    "updated_at",
+]
+
+
+def run_reference_feeds(spark: SparkSession, landing_path: str, out_root: str, checkpoint: str, **kwargs) -> dict[str, str]:
+    """Ingest the landed files of each reference feed with a stream of its own; per feed ``ok`` or what went wrong.
+
+    Each stream has its own checkpoint, so one that fails takes up its own
+    files again on the next run and holds up no other.
+    """
+    queries = {f: start_feed_ingest(spark, landing_path, out_root, f"{checkpoint}/{f}", feeds=(f,), **kwargs) for f in REFERENCE_FEEDS}
+    outcome = {}
+    for feed, query in queries.items():
+        try:
+            query.awaitTermination()
+            outcome[feed] = "ok"
+        except StreamingQueryException as exc:
+            log.exception("the stream of feed %s failed", feed)
+            outcome[feed] = f"failed: {exc}"
+    return outcome
+
+
+def ingested_reference_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """The valid rows of all reference feeds ingested so far; columns that a feed lacks are NULL."""
+    rows = None
+    for feed in REFERENCE_FEEDS:
+        part = ingested_rows(spark, out_root, feed).withColumn("feed", F.lit(STREAM_FEEDS[feed][0]))
+        part = part.withColumnRenamed("category_id", "id")
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows.select(*REFERENCE_COLUMNS)
+
+
+def _reference_sql(feed: str, sql: str, own: dict[str, str]) -> str:
+    columns = ", ".join(f"{own.get(c, 'NULL')} AS {c}" for c in REFERENCE_COLUMNS[1:])
+    return f"SELECT '{feed}' AS feed, {columns} FROM ({sql})"
+
+
+_SHARED = {c: c for c in REFERENCE_COLUMNS[1:11]}
+
+STREAM_REFERENCE_FEEDS_SQL = "\nUNION ALL\n".join(
+    [
+        _reference_sql("exchanges", INGEST_EXCHANGES_FEED_SQL, _SHARED | {c: c for c in ("trust_score", "trust_score_rank", "trade_volume_24h_btc")}),
+        _reference_sql("derivatives", INGEST_DERIVATIVES_FEED_SQL, _SHARED | {"image": "NULL", "trade_volume_24h_btc": "trade_volume_24h_btc", "open_interest_btc": "open_interest_btc"}),
+        _reference_sql("categories", INGEST_CATEGORIES_FEED_SQL, {c: c for c in REFERENCE_COLUMNS[1:4]} | {"id": "category_id", "name": "name", "market_cap": "market_cap", "updated_at": "updated_at"}),
+    ]
+)
