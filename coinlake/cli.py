@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.plans import ingest, loads, ods, staging
+from coinlake.plans import feed_loads, ingest, loads, nightly, ods, staging
 from coinlake.schemas import ODS_CATEGORY, ODS_COIN_ASSETS, ODS_MARKET_ORDER, ODS_USERS, TableSpec
 from coinlake.session import build_session
 from coinlake.sinks.tables import overwrite_table, table_exists, table_row_count
@@ -121,6 +121,18 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables-root", required=True, help="folder holding feed_responses.parquet")
         p.add_argument("--out-root", required=True, help="where raw, valid and rejected snapshots go")
         p.add_argument("--category-root", default=None, help="separate destination for valid categories")
+    p = sub.add_parser("nightly_ods_run", help="export the portfolio data and merge all four ODS tables")
+    p.add_argument("--tables-root", required=True)
+    p.add_argument("--exports-root", required=True, help="where the staging exports go")
+    p.add_argument("--location-root", required=True)
+    p.add_argument("--table-prefix", default="", help="stands before the ODS tables' names, for example a database and a dot")
+    p.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
+    for job in ("market_feed_to_table", "market_feed_to_ods"):
+        p = sub.add_parser(job, help="stage the landed market responses and load them into a table")
+        p.add_argument("--tables-root", required=True, help="folder holding feed_responses.parquet")
+        p.add_argument("--out-root", required=True, help="where the dated snapshots go")
+        p.add_argument("--table", required=True)
+        p.add_argument("--location-root", required=True)
     for job in ("stream_market_upsert", "stream_feed_ingest"):
         p = sub.add_parser(job)
         p.add_argument("--source", required=True, help="folder or glob of arriving Parquet files")
@@ -128,6 +140,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
         p.add_argument("--max-files-per-trigger", type=int, default=None)
+        if job == "stream_market_upsert":
+            p.add_argument("--keep-versions", type=int, default=None, help="delete older table versions of this run")
     args = parser.parse_args(argv)
     spark = build_session(f"coinlake-{args.job}")
     if args.job.startswith("stream_"):
@@ -142,6 +156,15 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"{args.job}: {outcome}")
         return 0 if all(v == "ok" for v in outcome.values()) else 1
+    if args.job == "nightly_ods_run":
+        report = nightly.run_nightly_ods(spark, args.tables_root, args.exports_root, args.location_root, args.run_date, args.table_prefix).collect()
+        print(*report, sep="\n")
+        return 0 if all(r.rows_after is not None for r in report) else 1
+    if args.job.startswith("market_feed_to_"):
+        run = feed_loads.run_market_feed_to_table if args.job == "market_feed_to_table" else feed_loads.run_market_feed_to_ods
+        loaded = run(spark, read_table(spark, args.tables_root, "feed_responses"), args.out_root, args.table, args.location_root)
+        print(f"{args.job}: {loaded.count()} rows in {args.table}")
+        return 0
     if args.job in ODS_JOBS:
         rows = run_ods(
             spark, args.job, args.tables_root, args.table, args.location_root, args.run_date, args.seed_path, args.exports_root
@@ -167,6 +190,7 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> int:
             max_files_per_trigger=args.max_files_per_trigger,
             available_now=args.available_now,
             processing_time=None if args.available_now else "1 minute",
+            keep_versions=args.keep_versions,
         )
     else:
         query = feed_ingest.start_feed_ingest(

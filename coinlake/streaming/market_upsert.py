@@ -25,7 +25,7 @@ from coinlake.operators.merge import newest_wins
 from coinlake.plans.market import SQL_MARKET_VALID, sql_instant, sql_typed_market, valid_market_rows
 from coinlake.schemas import MARKET, MARKET_COLUMNS, MARKET_ROWS_DDL
 from coinlake.sources.staged import typed_market_columns
-from coinlake.streaming.versions import latest_version, read_current, read_version, write_version
+from coinlake.streaming.versions import latest_version, read_current, read_version, remove_version, write_version
 
 # Declared schema of staged market files (a DDL string needs no session).
 STAGED_MARKET_SCHEMA = MARKET_ROWS_DDL
@@ -43,11 +43,13 @@ def typed_batch(rows: DataFrame) -> DataFrame:
     return winners.select("__lu", "landed_at", "file_name", "row_pos", *typed_market_columns())
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table_root: str) -> None:
-    """Merge one micro-batch into the newest committed table version, as the next version."""
+def upsert_batch(spark: SparkSession, batch: DataFrame, table_root: str) -> int:
+    """Merge one micro-batch into the newest committed table version; returns the number of the next one, which it writes."""
     newest = latest_version(spark, table_root)
     merged = newest_wins(read_version(spark, table_root, newest), typed_batch(batch), "market_id", ORDER)
-    write_version(merged, table_root, 0 if newest is None else newest + 1)
+    number = 0 if newest is None else newest + 1
+    write_version(merged, table_root, number)
+    return number
 
 
 def start_market_upsert(
@@ -59,22 +61,34 @@ def start_market_upsert(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream; returns the running query.
 
     ``available_now`` processes every file present and stops; otherwise the
     query keeps running with ``processing_time`` triggers. Progress is kept
     in ``checkpoint``, so a restarted query resumes where it stopped.
+
+    Every batch leaves a whole table version behind. With ``keep_versions``
+    (two or more, so that readers can finish) older ones are deleted as new
+    ones commit, but only those that this query has written since it started.
     """
+    if keep_versions is not None and keep_versions < 2:
+        raise ValueError("keep_versions must leave at least two versions")
+    written: list[int] = []
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        written.append(upsert_batch(batch.sparkSession, batch, table_root))
+        while keep_versions and len(written) > keep_versions:
+            remove_version(batch.sparkSession, table_root, written.pop(0))
+
     reader = spark.readStream.schema(STAGED_MARKET_SCHEMA).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.load(staging_path)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: upsert_batch(df.sparkSession, df, table_root)
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

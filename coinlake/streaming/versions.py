@@ -14,34 +14,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.sources.files import file_system
+from coinlake.sources.files import file_system, path_exists
 
 VERSION_PREFIX = "v="
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the versions whose write committed, ascending."""
-    fs, hpath = file_system(spark, root)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            success = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(success):
-                out.append(int(name[len(VERSION_PREFIX) :]))
-    return sorted(out)
-
-
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{int(version)}"
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """The newest committed version, None before the first."""
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    fs, hpath = file_system(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    numbers = sorted((int(n[len(VERSION_PREFIX) :]) for n in names if n.startswith(VERSION_PREFIX)), reverse=True)
+    # All but the last write have committed, so the search ends at the first or second.
+    return next((n for n in numbers if path_exists(spark, f"{version_path(root, n)}/_SUCCESS")), None)
 
 
 def read_version(spark: SparkSession, root: str, version: int | None) -> DataFrame | None:
@@ -57,3 +45,9 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete one version; only for versions that the calling run has written itself."""
+    fs, hpath = file_system(spark, version_path(root, version))
+    fs.delete(hpath, True)

@@ -15,6 +15,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (catalog.load_derivative_tickers, catalog.LOAD_DERIVATIVE_TICKERS_SQL),
+    (catalog.open_interest_history, catalog.OPEN_INTEREST_HISTORY_SQL),
     (catalog.catalog_reconciliation, catalog.CATALOG_RECONCILIATION_SQL),
     (catalog.feed_schema_drift, catalog.FEED_SCHEMA_DRIFT_SQL),
 ]
@@ -49,6 +50,23 @@ def test_tickers_keep_the_newest_quote_across_loads(spark, scratch_dir):
     assert found == {("M", "S"): 1.5, ("M", "T"): None, ("m", "S"): 8.0}
 
 
+def test_quotes_stand_until_the_next_one_or_their_expiry(spark):
+    def quote(symbol, interest, rate=0.1, **more):
+        return {"market": "M", "symbol": symbol, "index_id": "X", "contract_type": "perpetual", "open_interest": interest, "funding_rate": rate} | more
+
+    day = 24 * 60
+    end = 1769904000 + 2 * 86400  # the last second of 2 February is over
+    responses = tickers(
+        spark,
+        (1, 0, [quote("a", 10), quote("b", 30, 0.5), quote("e", 5, None, expired_at=end), quote("n", 9, index_id=None)]),
+        (2, day, [quote("a", 20), quote("f", 7, 9, contract_type="futures")]),
+        (3, 2 * day, [quote("b", None)]),
+        (4, 4 * day, []),
+    )
+    found = [(r.day.day, r.contracts, r.open_interest, r.funding_rate and round(r.funding_rate, 9)) for r in catalog.interest_history(responses).orderBy("day").collect()]
+    assert found == [(1, 3, 45.0, 0.4), (2, 4, 62.0, 0.34), (3, 3, 27.0, 0.1), (5, 3, 27.0, 0.1)]
+
+
 def test_field_report_tells_types_apart(spark):
     bodies = [
         r'[{"a":"1","b":1.5,"c":null,"d":true,"e":{"in":1},"f":[],"":"x\"\\","g":"{\"in\":2}"}, "{\"no\":1}", 3]',

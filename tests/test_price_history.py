@@ -17,7 +17,9 @@ from tests.oracle import assert_same_rows
 CASES = [
     (price_history.coin_risk_metrics, price_history.COIN_RISK_METRICS_SQL),
     (price_history.category_daily_growth, price_history.CATEGORY_DAILY_GROWTH_SQL),
+    (price_history.portfolio_value_at_signin, price_history.PORTFOLIO_VALUE_AT_SIGNIN_SQL),
     (co_holdings.coins_held_together, co_holdings.COINS_HELD_TOGETHER_SQL),
+    (co_holdings.recommend_coins, co_holdings.RECOMMEND_COINS_SQL),
 ]
 
 

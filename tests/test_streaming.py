@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coinlake.schemas import MARKET_ROWS_DDL, UP_COINS
 from coinlake.sources.tables import read_table
 from coinlake.streaming import feed_ingest, login_registration, market_upsert
+from tests.oracle import assert_same_rows
 
 NUMERIC = ["current_price", "market_cap", "market_cap_rank", "total_volume", "high_24h", "low_24h"]
 
@@ -144,3 +145,34 @@ def test_feed_stream_keeps_reference_feeds_current(spark, sf_small, scratch_dir)
         want = job(spark, sf_small)
         assert got.count() == want.count() > 0
         assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_market_stream_keeps_as_many_versions_as_asked(spark, scratch_dir):
+    table, t = os.path.join(scratch_dir, "market"), dt.datetime(2026, 2, 1, 10)
+    market_upsert.upsert_batch(spark, spark.createDataFrame([_quote(spark, "f", t, "old", None, "1")], MARKET_ROWS_DDL), table)
+    for i in range(5):
+        _stage(spark, [_quote(spark, f"f{i}", t, f"c{i}", None, "1")], f"{scratch_dir}/staging/{i}")
+    got = market_upsert.run_to_completion(spark, f"{scratch_dir}/staging/*/*.parquet", table, f"{scratch_dir}/ckpt", max_files_per_trigger=1, keep_versions=2)
+    assert got.count() == 6
+    # The version of the earlier run is not this run's to delete.
+    assert sorted(os.listdir(table)) == ["v=0", "v=4", "v=5"]
+
+
+def test_reference_streams_go_on_when_one_fails_and_it_catches_up(spark, sf_small, scratch_dir, monkeypatch):
+    responses, landing = read_table(spark, sf_small, "feed_responses"), f"{scratch_dir}/landing"
+    responses.coalesce(1).write.parquet(f"{landing}/a")
+    paths = (f"{landing}/*/*.parquet", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+
+    def fails(_):
+        raise ValueError("made-up failure")
+
+    monkeypatch.setitem(feed_ingest.STREAM_FEEDS, "category", ("categories", fails))
+    outcome = feed_ingest.run_reference_feeds(spark, *paths)
+    assert outcome.pop("category").startswith("failed") and set(outcome.values()) == {"ok"}
+    monkeypatch.undo()
+    counts = {r.feed: r["count"] for r in feed_ingest.ingested_reference_rows(spark, f"{scratch_dir}/out").groupBy("feed").count().collect()}
+    assert set(counts) == {"exchanges", "derivatives"}
+    # The same responses land once more, and the failed stream takes up what it missed.
+    responses.coalesce(1).write.parquet(f"{landing}/b")
+    assert set(feed_ingest.run_reference_feeds(spark, *paths).values()) == {"ok"}
+    assert assert_same_rows(feed_ingest.ingested_reference_rows(spark, f"{scratch_dir}/out"), feed_ingest.STREAM_REFERENCE_FEEDS_SQL, sf_small) > sum(counts.values())
