@@ -8,6 +8,10 @@ which reads the index in its buckets and never shuffles it. Digests that the
 index lacks are appended. A later batch is deduplicated against everything
 that came before.
 
+The index learns a batch before its result is written, so each batch has a
+name, and rows learned under the same name do not count as known: a batch
+that failed can run again under its name and loses no document.
+
 Texts are equal when they match after all ASCII white space is removed. Of
 equal texts in a batch, the one with the most characters stays, then the one with the
 smallest id; a text that the index already holds stays where it was first
@@ -72,15 +76,15 @@ def _order(id_col: str) -> list[Column]:
     return [F.col("__chars").desc(), F.col(id_col).asc_nulls_last()]
 
 
-def assign_copies(docs: DataFrame, index: DigestIndex, work_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For every row: which document stays for its text, the size of its group in this batch, and whether it stays.
+def assign_copies(docs: DataFrame, index: DigestIndex, batch: str, work_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For every row of the named batch: which document stays for its text, the size of its group in this batch, and whether it stays.
 
     Texts are read once; from then on only digests move. They are written to
     ``work_dir`` so that the last join shuffles two plain tables, and
     adaptive execution can split the partition of a text with very many
     copies.
     """
-    spark, batch = docs.sparkSession, uuid.uuid4().hex
+    spark = docs.sparkSession
     docs.select(
         F.col(id_col).alias("id"),
         F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("chars"),
@@ -103,9 +107,9 @@ def assign_copies(docs: DataFrame, index: DigestIndex, work_dir: str, id_col: st
     )
 
 
-def keep_new_texts(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text neither the index nor an earlier row of the batch holds; the index learns them."""
-    columns, batch = docs.columns, uuid.uuid4().hex
+def keep_new_texts(docs: DataFrame, index: DigestIndex, batch: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of the named batch whose text neither an earlier batch nor an earlier row holds; the index learns them."""
+    columns = docs.columns
     keyed = docs.withColumns({"__chars": F.char_length(text_col), "__digest": text_digest(F.col(text_col))})
     first = Window.partitionBy("__digest").orderBy(*_order(id_col))
     single = keyed.withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") == 1)
@@ -124,9 +128,9 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays for its text, under a new index."""
     docs = read_table(spark, root, "documents")
     work = shared_work_dir(spark, "exact_dedup")
-    return assign_copies(docs, DigestIndex(spark, f"{work}/index"), work)
+    return assign_copies(docs, DigestIndex(spark, f"{work}/index"), "first", work)
 
 
 def keep_unique_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each text, under a new index."""
-    return keep_new_texts(docs, DigestIndex(spark, f"{shared_work_dir(spark, 'exact_dedup')}/index"))
+    return keep_new_texts(docs, DigestIndex(spark, f"{shared_work_dir(spark, 'exact_dedup')}/index"), "first")

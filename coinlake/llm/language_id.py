@@ -11,7 +11,9 @@ for those under ``SHORT_CHARS`` characters, where a margin of a few bytes is all
 
 The dictionaries are fitted on a bounded sample: at most ``SAMPLE_DOCS``
 labelled texts of each language with at most ``SAMPLE_CHARS`` characters of
-each. Prediction reads whole texts.
+each. Prediction reads whole texts, in pieces of ``PIECE`` bytes whose sizes
+are added up: each piece saves anew what the dictionary knows, so the margin
+does not shrink as texts grow.
 
 Results for odd rows: a NULL text, or one without any letter, is ``und`` with
 score 0 and is rejected; labelled rows with a NULL text or language teach
@@ -34,6 +36,7 @@ from coinlake.sources.tables import read_table
 
 SAMPLE_DOCS = 150
 SAMPLE_CHARS = 1500
+PIECE = 16_000
 LEVEL = 3
 #: Savings of a tenth count as certain; those below a fiftieth of that are a tie.
 FULL_SAVING = 0.1
@@ -80,7 +83,8 @@ def predictor(dictionaries: dict[str, bytes]):
                 content.precompute_compress(level=LEVEL)
                 compressors.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_checksum=False, write_dict_id=False))
         data = words_only(text)
-        return [len(c.compress(data)) for c in compressors]
+        pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)] or [data]
+        return [sum(len(c.compress(p)) for p in pieces) for c in compressors]
 
     @F.pandas_udf("lang string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
@@ -98,15 +102,13 @@ def predictor(dictionaries: dict[str, bytes]):
     return predicted
 
 
-def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``accepted``."""
+def with_language(docs: DataFrame, dictionaries: dict[str, bytes], out_col: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with a struct ``out_col`` of ``lang``, ``score`` and ``accepted``; a column of that name is replaced."""
     spoken: Column = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
-    return (
-        docs.withColumn("__found", predictor(dictionaries)(spoken))
-        .withColumns({"lang_pred": F.col("__found.lang"), "score": F.col("__found.score")})
-        .withColumn("accepted", (F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= MIN_SCORE) | (F.length(text_col) < SHORT_CHARS)))
-        .drop("__found")
-    )
+    found = docs.withColumn(out_col, predictor(dictionaries)(spoken))
+    lang, score = F.col(f"{out_col}.lang"), F.col(f"{out_col}.score")
+    accepted = (lang != UNKNOWN) & ((score >= MIN_SCORE) | (F.length(text_col) < SHORT_CHARS))
+    return found.withColumn(out_col, F.struct(lang.alias("lang"), score.alias("score"), accepted.alias("accepted")))
 
 
 def _fold(id_col: str = "doc_id") -> Column:
@@ -117,11 +119,10 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones; the last third is held out."""
     docs = read_table(spark, root, "documents")
     dictionaries = fit_dictionaries(docs.where(_fold() != 1))
-    found = identify_language(docs.select("doc_id", "text"), dictionaries)
-    return found.select("doc_id", (_fold() == 1).alias("held_out"), "lang_pred", "score", "accepted")
+    found = with_language(docs.select("doc_id", "text"), dictionaries, "found")
+    return found.select("doc_id", (_fold() == 1).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised; ``lang`` teaches the dictionaries and stays as it was."""
-    columns = docs.columns
-    return identify_language(docs, fit_dictionaries(docs)).where("accepted").select(*columns)
+    """The documents whose language is recognised; ``lang`` teaches the dictionaries, and every column stays as it was."""
+    return with_language(docs, fit_dictionaries(docs), "__language").where("__language.accepted").select(*docs.columns)

@@ -7,8 +7,8 @@ from, and the neighbouring words. It is trained on labelled findings; by default
 ``made_up_findings``, which are drawn by a hash and are nobody's secrets.
 
 Everything runs as DataFrame expressions. Results for odd rows: a NULL or
-empty text has no findings and is returned as it is; a repeated secret is removed at
-each place; repeated rows give repeated findings. An empty table gives an empty result.
+empty text has no findings and is returned as it is; a repeated secret is removed
+wherever it is found; repeated rows give repeated findings. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -123,13 +123,19 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mark; ``n_chars`` follows, all documents stay."""
+    """``docs`` with every secret in ``text`` replaced by a mark where it was found; ``n_chars`` follows, all documents stay.
+
+    The same characters elsewhere, for example inside another word, are left alone.
+    """
     # Findings come back by a digest of the text, as ids may be missing or repeated.
     keyed = docs.withColumn("__text", F.sha2("text", 256))
     judged = judge_candidates(find_candidates(keyed, "__text"), train(made_up_findings(spark))).where("secret")
-    # Longer secrets first, as one may hold another; a text has few.
-    listed = judged.groupBy("__text").agg(F.collect_set(F.struct((-F.length("value")).alias("n"), "value")).alias("__secrets"))
-    clean = F.aggregate(F.array_sort("__secrets"), F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(MARK)))
-    found = keyed.join(listed, "__text", "left").withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean))
+    listed = judged.groupBy("__text").agg(F.collect_set(F.concat("near", "value")).alias("__secrets"))  # a text has few
+    # What the pattern finds and what it leaves between make up the text again.
+    between = F.split("text", CANDIDATE)
+    found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    marked = F.transform(found, lambda f: F.when(F.array_contains("__secrets", f), F.concat(F.regexp_extract(f, rf"\A{ASSIGNED}", 0), F.lit(MARK))).otherwise(f))
+    clean = F.array_join(F.zip_with(between, marked, lambda text, f: F.concat(text, F.coalesce(f, F.lit("")))), "")
+    without = keyed.join(listed, "__text", "left").withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean))
     chars = F.when(F.col("__secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.withColumn("n_chars", chars).select(*docs.columns)
+    return without.withColumn("n_chars", chars).select(*docs.columns)
