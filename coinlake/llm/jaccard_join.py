@@ -12,7 +12,13 @@ A set that misses more groups that way than its band has to spare also takes the
 prefix (its smallest shingles), which similar sets share as well; so no link
 is lost.
 
-Documents with equal sets are one class from the start. The members of a
+Most documents have no near copy, and signatures are made only for those that
+may have one. Two similar sets share a known number of their smallest shingles
+(a tenth of a set more than the prefix that any two similar sets share one of),
+so a document of which too few smallest shingles occur elsewhere is done.
+
+Documents with equal sets are one class from the start, and one of them stands
+for all. The members of a
 signature are not paired with each other: each is compared with the smallest
 member, and only signatures whose members are not yet connected go on: small
 ones with their remaining pairs, crowded ones with a next centre and then regrouped by
@@ -46,6 +52,8 @@ from coinlake.sources.tables import read_table
 #: Ratio of the largest to the smallest set size in a band.
 BAND = 1.5
 PARTS = 3
+#: Shingles beyond the usual prefix, in percent of a set, that are looked up elsewhere before signatures are made.
+EXTRA = 10
 #: Signatures with at most so many open members get all remaining pairs compared at once.
 SMALL_GROUP = 64
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
@@ -133,38 +141,54 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(made) if made else np.empty(0, dtype=np.uint64)
 
 
-def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, content, sketch, signatures): content is a digest of the whole set.
+def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, n, content, smallest): set size, digest of the whole set, and its smallest elements."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), words) for t in batch.column(1)]
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            taken = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + sizes * EXTRA // 100 + 1, 0)
+            smallest = np.concatenate([NO_SIGNATURES, *(s[:t].view(np.int64) for s, t in zip(sets, taken.tolist()))])
+            contents = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
+            offsets = pa.array(np.cumsum([0, *taken]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes), contents, pa.ListArray.from_arrays(offsets, pa.array(smallest))], names=["id", "n", "content", "smallest"]
+            )
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, content binary, smallest array<long>")
 
-    Of equal sets that a task meets, only the first gets signatures, so copies
-    in any number do not crowd them.
-    """
+
+def _may_have_partners(profiles: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
+    """``node`` of ``equal`` for sets that share enough of their smallest elements with sets other than their copies."""
+    held = profiles.where("id is not null").select("id", "n", F.xxhash64("content").alias("set"), F.explode("smallest").alias("element"))
+    # Copies of one set are no partners, however many there are.
+    shared = held.groupBy("element").agg(F.min("set").alias("one"), F.max("set").alias("other")).where("one <> other").select("element")
+    # The smaller of two similar sets has at least so many elements, and both share so many of their smallest.
+    least = F.floor(F.ceil(F.col("n") * percent / 100) * EXTRA / 100) + 1
+    found = held.join(shared, "element").groupBy("id", "n").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= least)
+    return equal.join(found.select(F.col("id").alias("node")), "node", "left_semi").select("node")
+
+
+def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, n, sketch, signatures) of documents with different sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
-            contents = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            found = []
-            for named, content, elements in zip(batch.column(0).is_valid().to_pylist(), contents, sets):
-                found.append(signatures(elements, percent).view(np.int64) if named and content not in seen else NO_SIGNATURES)
-                if named:
-                    seen.add(content)
-            if len(seen) > KEPT_WORDS:
-                seen.clear()
+            sets = [shingle_set(t.as_py(), words) for t in batch.column(1)]
+            found = [signatures(s, percent).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, found)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(contents, pa.binary()),
                     pa.array(map(parity_sketch, sets), pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([NO_SIGNATURES, *found]))),
                 ],
-                names=["id", "n", "content", "sketch", "signatures"],
+                names=["id", "n", "sketch", "signatures"],
             )
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, content binary, sketch binary, signatures array<long>")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, sketch binary, signatures array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -312,29 +336,26 @@ def near_duplicates(
     """(id, ``n_shingles``, ``component_id``) of every document; intermediate tables go to a new folder in ``work_dir``."""
     spark = docs.sparkSession
     work_dir = f"{work_dir}/{uuid.uuid4().hex}"
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    _described(texts, words, percent).write.parquet(f"{work_dir}/signatures")
-    signed = spark.read.parquet(f"{work_dir}/signatures")
-    _first_members(signed).write.parquet(f"{work_dir}/members-0")
-    signed.drop("signatures").write.parquet(f"{work_dir}/described")
-    described = spark.read.parquet(f"{work_dir}/described")
-    _remove_table(spark, f"{work_dir}/signatures")
+    profiles = kept(_profiles(texts, words, percent), "profiles")
     # Equal sets are one class, named by the smallest id.
-    equal = described.where("n > 0 and id is not null").groupBy("content").agg(F.min("id").alias("node"))
-    equal.write.parquet(f"{work_dir}/equal")
-    equal = spark.read.parquet(f"{work_dir}/equal")
-    found = _connected(texts, described, words, percent, work_dir)
-    if found is not None:
-        owners = described.select(F.col("id").alias("node"), "content").join(equal.withColumnRenamed("node", "b"), "content")
-        between = connected_components(found.join(owners, "node").select(F.col("component").alias("a"), "b"), f"{work_dir}/components")
-        equal = equal.join(between, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
-    else:
-        equal = equal.withColumnRenamed("node", "component")
-    equal.write.parquet(f"{work_dir}/classes")
-    classes = spark.read.parquet(f"{work_dir}/classes")
+    equal = kept(profiles.where("n > 0 and id is not null").groupBy("content").agg(F.min("id").alias("node")), "equal")
+    open_nodes = kept(_may_have_partners(profiles, equal, percent), "open")
+    open_texts = kept(texts.join(open_nodes.withColumnRenamed("node", "id"), "id", "left_semi"), "texts")
+    described = kept(_described(open_texts, words, percent), "described")
+    _first_members(described).write.parquet(f"{work_dir}/members-0")
+    component = _connected(open_texts, described.drop("signatures"), words, percent, work_dir)
+    classes = equal.withColumnRenamed("node", "component")
+    if component is not None:
+        classes = kept(equal.join(component, "node", "left").select("content", F.coalesce("component", "node").alias("component")), "classes")
     own = F.when(F.col("n") > 0, F.col("component"))
     return (
-        described.drop("sketch")
+        profiles.select("id", "n", "content")
         .join(classes, "content", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce(own, "id").alias("component_id"))
     )
