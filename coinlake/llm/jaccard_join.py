@@ -15,7 +15,9 @@ is lost.
 Most documents have no near copy, and signatures are made only for those that
 may have one. Two similar sets share a known number of their smallest shingles
 (a tenth of a set more than the prefix that any two similar sets share one of),
-so a document of which too few smallest shingles occur elsewhere is done.
+so a document of which too few smallest shingles occur elsewhere is done. For
+those that are left, all shingles are looked up among one another, which also
+rules out texts that only quote a passage which many hold.
 
 Documents with equal sets are one class from the start, and one of them stands
 for all. The members of a
@@ -52,8 +54,8 @@ from coinlake.sources.tables import read_table
 #: Ratio of the largest to the smallest set size in a band.
 BAND = 1.5
 PARTS = 3
-#: Shingles beyond the usual prefix, in percent of a set, that are looked up elsewhere before signatures are made.
-EXTRA = 10
+#: Shingles beyond the usual prefix, in percent of a set, that are looked up elsewhere before signatures are made: first a few, then all.
+FEW, ALL = 10, 100
 #: Signatures with at most so many open members get all remaining pairs compared at once.
 SMALL_GROUP = 64
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
@@ -141,14 +143,14 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(made) if made else np.empty(0, dtype=np.uint64)
 
 
-def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, content, smallest): set size, digest of the whole set, and its smallest elements."""
+def _profiles(docs: DataFrame, words: int, percent: int, extra: int) -> DataFrame:
+    """(id, n, content, smallest): set size, digest of the whole set, and its smallest elements, ``extra`` percent more than the usual prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), words) for t in batch.column(1)]
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
-            taken = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + sizes * EXTRA // 100 + 1, 0)
+            taken = np.minimum(sizes, sizes - -(-sizes * percent // 100) + sizes * extra // 100 + 1)
             smallest = np.concatenate([NO_SIGNATURES, *(s[:t].view(np.int64) for s, t in zip(sets, taken.tolist()))])
             contents = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
             offsets = pa.array(np.cumsum([0, *taken]), pa.int32())
@@ -159,15 +161,15 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, content binary, smallest array<long>")
 
 
-def _may_have_partners(profiles: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
-    """``node`` of ``equal`` for sets that share enough of their smallest elements with sets other than their copies."""
+def _may_have_partners(profiles: DataFrame, percent: int, extra: int) -> DataFrame:
+    """``id`` of sets that share enough of their smallest elements with sets other than their copies."""
     held = profiles.where("id is not null").select("id", "n", F.xxhash64("content").alias("set"), F.explode("smallest").alias("element"))
     # Copies of one set are no partners, however many there are.
     shared = held.groupBy("element").agg(F.min("set").alias("one"), F.max("set").alias("other")).where("one <> other").select("element")
-    # The smaller of two similar sets has at least so many elements, and both share so many of their smallest.
-    least = F.floor(F.ceil(F.col("n") * percent / 100) * EXTRA / 100) + 1
-    found = held.join(shared, "element").groupBy("id", "n").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= least)
-    return equal.join(found.select(F.col("id").alias("node")), "node", "left_semi").select("node")
+    # Two similar sets have at least so many elements in common, and so many of their smallest.
+    common = F.ceil(F.col("n") * percent / 100)
+    least = F.least(common, F.floor(common * extra / 100) + 1)
+    return held.join(shared, "element").groupBy("id", "n").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least).select("id")
 
 
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -342,11 +344,15 @@ def near_duplicates(
         return spark.read.parquet(f"{work_dir}/{name}")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    profiles = kept(_profiles(texts, words, percent), "profiles")
+    profiles = kept(_profiles(texts, words, percent, FEW), "profiles")
     # Equal sets are one class, named by the smallest id.
     equal = kept(profiles.where("n > 0 and id is not null").groupBy("content").agg(F.min("id").alias("node")), "equal")
-    open_nodes = kept(_may_have_partners(profiles, equal, percent), "open")
-    open_texts = kept(texts.join(open_nodes.withColumnRenamed("node", "id"), "id", "left_semi"), "texts")
+    single = equal.select(F.col("node").alias("id"))
+    some = kept(single.join(_may_have_partners(profiles, percent, FEW), "id", "left_semi"), "some")
+    some_texts = kept(texts.join(some, "id", "left_semi"), "some-texts")
+    whole = kept(_profiles(some_texts, words, percent, ALL), "whole")
+    open_texts = some_texts.join(kept(_may_have_partners(whole, percent, ALL), "open"), "id", "left_semi")
+    _remove_table(spark, f"{work_dir}/whole")
     described = kept(_described(open_texts, words, percent), "described")
     _first_members(described).write.parquet(f"{work_dir}/members-0")
     component = _connected(open_texts, described.drop("signatures"), words, percent, work_dir)
