@@ -37,7 +37,7 @@ from coinlake.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Merged slices kept by each Python worker before the cache starts afresh.
-CACHE_SLICES = 600_000
+CACHE_SLICES = 200_000
 #: Characters that are scanned at once, beyond which a batch is cut between texts.
 SCAN_CHARS = 1_000_000
 CODE_POINTS = 0x110000
@@ -156,16 +156,28 @@ def slice_starts(text: str, breaks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[states.astype(np.int32) * SYMBOLS + symbols])
 
 
+@functools.lru_cache(maxsize=2)
+def pieces_of(rank_file: bytes) -> list[bytes]:
+    """The bytes of each id: all that decoding needs."""
+    ranks = [(base64.b64decode(piece), int(rank)) for piece, rank in (line.split() for line in rank_file.splitlines() if line.strip())]
+    pieces = [b""] * (max(rank for _, rank in ranks) + 1)
+    for piece, rank in ranks:
+        pieces[rank] = piece
+    return pieces
+
+
+def decode_slice(ids: bytes | None, pieces: list[bytes]) -> bytes:
+    """The bytes that little-endian 32-bit ids stand for."""
+    return b"".join([pieces[i] for i in np.frombuffer(ids or b"", dtype="<u4").tolist()])
+
+
 class Encoder(dict):
     """Ids of slices, as little-endian 32-bit integers; slices not seen yet are merged and kept."""
 
     def __init__(self, rank_file: bytes) -> None:
         super().__init__()
-        pairs = (line.split() for line in rank_file.splitlines() if line.strip())
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in pairs}
-        self.pieces = [b""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            self.pieces[rank] = piece
+        self.pieces = pieces_of(rank_file)
+        ranks = {piece: rank for rank, piece in enumerate(self.pieces) if piece}
         # The pattern takes its whole input, so that it merges a slice and never splits it.
         self.merger = tiktoken.Encoding("slice", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
@@ -202,10 +214,6 @@ class Encoder(dict):
             yield b"".join([self[joined[a:b]] for a, b in zip(cuts, cuts[1:])])
             first = last + 1
 
-    def decode(self, ids: bytes | None) -> bytes:
-        pieces = self.pieces
-        return b"".join([pieces[i] for i in np.frombuffer(ids or b"", dtype="<u4").tolist()])
-
 
 @functools.lru_cache(maxsize=2)
 def encoder_of(rank_file: bytes) -> Encoder:
@@ -219,11 +227,12 @@ def read_rank_file(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None, offsets: bool = True) -> DataFrame:
     """``id_col``, ``ids`` (binary: little-endian unsigned 32-bit) and ``offsets`` of every text.
 
     ``offsets`` (same layout) holds the byte at which each token starts in the
-    UTF-8 text, so that any range of tokens can be traced to its place.
+    UTF-8 text, so that any range of tokens can be traced to its place; it is
+    NULL when not asked for.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_rank_file(tokenizer_dir))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -233,12 +242,12 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         lengths = np.array([len(p) for p in encoder.pieces], dtype=np.uint32)
         for batch in batches:
             ids = list(encoder.encode(batch.column(1).to_pylist()))
-            offsets = []
-            for x in ids:
+            places: list[bytes | None] = [None] * len(ids)
+            for i, x in enumerate(ids if offsets else ()):
                 size = lengths[np.frombuffer(x, dtype="<u4")]
-                offsets.append((np.cumsum(size, dtype=np.uint32) - size).astype("<u4").tobytes())
+                places[i] = (np.cumsum(size, dtype=np.uint32) - size).astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())], names=["doc_id", "ids", "offsets"]
+                [batch.column(0), pa.array(ids, pa.binary()), pa.array(places, pa.binary())], names=["doc_id", "ids", "offsets"]
             )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -251,14 +260,15 @@ def decode_ids(encoded: DataFrame, ids_col: str = "ids", tokenizer_dir: str | No
 
     @F.pandas_udf("binary")
     def decoded(ids):
-        return ids.map(encoder_of(ranks.value).decode)
+        pieces = pieces_of(ranks.value)
+        return ids.map(lambda x: decode_slice(x, pieces))
 
     return encoded.withColumn("decoded", decoded(F.col(ids_col)))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and of decoded bytes."""
-    encoded = encode_texts(read_table(spark, root, "documents")).drop("offsets")
+    encoded = encode_texts(read_table(spark, root, "documents"), offsets=False).drop("offsets")
     return decode_ids(encoded).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
