@@ -1,18 +1,19 @@
 """Approximate nearest neighbours with an adaptive dimension scan inside inverted lists.
 
 Vectors are turned by one random rotation, so that the first columns of a
-difference estimate its whole length, and assigned to the nearest of a fixed
-number of centres. A query probes the lists of its nearest centres. There it
-looks at the candidates one block of columns at a time: after each block, a
-hypothesis test on the partial distance abandons those candidates that are
-too far to enter the result (farther than the k-th of a few known rows), and only the survivors' next columns are read.
+difference estimate its whole length, and assigned to the nearest of a number of
+centres that grows with the table. A query probes the lists of its nearest centres. There it
+measures a few candidates whole and looks at the others one block of columns at a time: after
+each block, a hypothesis test on the partial distance abandons those that are too far to be
+among its nearest, and only the survivors' next columns are read.
 Distances of the survivors are then computed in double precision on the
 original vectors.
 
 Lists are stored as blocks of at most ``BLOCK_ROWS`` vectors, and the queries
 of a list in blocks of their own. Tasks work on pairs of blocks, so a list that
-holds a third of all vectors is many small pieces of work. The centres are
-fitted on a bounded sample (``SAMPLE_ROWS``); every vector is indexed.
+holds a third of all vectors is many small pieces of work. The centres, and how many lists a
+query must probe to find its neighbours, are fitted on a bounded sample (``SAMPLE_ROWS``); every
+vector is indexed.
 
 Results for odd rows: vectors that are NULL, zero, of another length than most, or
 hold a NULL or non-finite component take no part, neither as queries nor as
@@ -32,16 +33,20 @@ from pyspark.sql import functions as F
 
 from coinlake.sources.tables import read_table
 
-LISTS = 64
-PROBES = 40
+#: Rows on which centres and probes are fitted.
 SAMPLE_ROWS = 20_000
+#: Sample rows for each centre, at least.
+ROWS_PER_CENTRE = 16
+#: Share of the sample's true neighbours that must lie in the probed lists, and the queries that measure it.
+REACHED = 0.97
+TRIALS = 256
 BLOCK_ROWS = 2048
 QUERY_ROWS = 128
 COLUMNS = 16
 #: Deviations beyond which a partial distance rules a candidate out (error of about one in a thousand).
 DEVIATIONS = 2.1
-#: Rows of the sample that give each query its first bound.
-BOUND_ROWS = 4096
+#: Rows of a block that are measured whole, to give each query a first bound.
+PILOT_ROWS = 128
 SEED = 7
 
 
@@ -50,7 +55,7 @@ def rotation(dimensions: int) -> np.ndarray:
     return (q * np.sign(np.diag(r))).astype(np.float32)
 
 
-def fit_centres(sample: np.ndarray, lists: int = LISTS, steps: int = 8) -> np.ndarray:
+def fit_centres(sample: np.ndarray, lists: int, steps: int = 8) -> np.ndarray:
     """Centres of a few k-means steps, begun at distinct sample rows."""
     rng = np.random.default_rng(SEED)
     distinct = np.unique(sample, axis=0)
@@ -68,6 +73,18 @@ def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * rows @ centres.T
 
 
+def probes_needed(sample: np.ndarray, centres: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query must probe to reach most of its ``k`` nearest rows, tried on the sample."""
+    trials = np.linspace(0, len(sample) - 1, min(TRIALS, len(sample))).astype(int)
+    apart = _distances(sample[trials], sample)
+    apart[np.arange(len(trials)), trials] = np.inf
+    near = np.argsort(apart, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
+    places = _distances(sample[trials], centres).argsort(axis=1, kind="stable").argsort(axis=1)
+    lists = _distances(sample, centres).argmin(axis=1)
+    found = np.sort(np.take_along_axis(places, lists[near], axis=1), axis=None)
+    return int(found[int(np.ceil(REACHED * len(found))) - 1]) + 1 if len(found) else 1
+
+
 def scan_block(asked: np.ndarray, rows: np.ndarray, turn: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, row and distance of all pairs of the block that lie within the queries' bounds."""
     dimensions = rows.shape[1]
@@ -90,7 +107,7 @@ def scan_block(asked: np.ndarray, rows: np.ndarray, turn: np.ndarray, bound: np.
 
 
 def distance_bounds(asked: np.ndarray, some: np.ndarray, k: int) -> np.ndarray:
-    """For each query a distance within which its ``k`` nearest lie: that of the k-th of some known rows.
+    """For each query a distance within which its ``k`` nearest lie: that of the k-th of some rows.
 
     One more row is counted, as the query may be among them.
     """
@@ -106,43 +123,49 @@ def _usable(vector: Column, dimensions: int) -> Column:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", lists: int = LISTS, probes: int = PROBES
+    vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id_col`` and ``score`` (Euclidean distance) of the ``k`` nearest
     rows of each row that meets ``queries``, itself left out."""
     sizes = vectors.select(F.size(vector_col).alias("d")).where("d > 0").groupBy("d").count().orderBy(F.desc("count"), "d").first()
-    dimensions = sizes["d"] if sizes else 1
+    dimensions, total = (sizes["d"], sizes["count"]) if sizes else (1, 0)
     rows = vectors.where(_usable(F.col(vector_col), dimensions)).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), queries.alias("asks"))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("id", "v").toPandas()
-    result = f"query_id long, rank int, {id_col} long, score double"
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("id", "v").toPandas().drop_duplicates("id")
     if not len(sample):
-        return vectors.sparkSession.createDataFrame([], result)
-    known, known_ids = np.stack(sample["v"].to_list()).astype(np.float64), sample["id"].to_numpy()[:BOUND_ROWS]
-    centres, known = fit_centres(known, lists), known[:BOUND_ROWS]
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
+    known = np.stack(sample["v"].to_list()).astype(np.float64)
+    centres = fit_centres(known, max(1, min(round(total**0.5), len(known) // ROWS_PER_CENTRE)))
+    held = np.bincount(_distances(known, centres).argmin(axis=1), minlength=len(centres))
+    probes = probes_needed(known, centres, k)
     turn = rotation(dimensions)
 
     def blocks(limit: int, probed: int):
-        """Rows to blocks of one list each: ids, vectors and turned vectors as bytes."""
+        """Rows to blocks of one list each: ids and vectors as bytes."""
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if not len(batch):
                     continue
                 data, ids = np.stack(batch["v"].to_list()).astype(np.float64), batch["id"].to_numpy()
-                order = np.argsort(_distances(data, centres), axis=1, kind="stable")[:, :probed]
+                order = np.argsort(_distances(data, centres), axis=1, kind="stable")
+                chosen = np.arange(len(centres)) < probed
+                if probed > 1:  # further lists while those before them may hold fewer rows than are asked for
+                    chosen = chosen | (np.cumsum(held[order], axis=1) - held[order] <= k)
+                inside = np.zeros(order.shape, dtype=bool)
+                np.put_along_axis(inside, order, np.broadcast_to(chosen, order.shape), axis=1)
                 out = []
-                for part in np.unique(order):
-                    own = np.flatnonzero((order == part).any(axis=1))
+                for part in np.flatnonzero(inside.any(axis=0)):
+                    own = np.flatnonzero(inside[:, part])
                     for i in range(0, len(own), limit):
-                        chosen = own[i : i + limit]
-                        out.append((int(part), ids[chosen].tobytes(), data[chosen].tobytes()))
+                        some = own[i : i + limit]
+                        out.append((int(part), ids[some].tobytes(), data[some].tobytes()))
                 yield pd.DataFrame(out, columns=["list", "ids", "data"])
 
         return run
 
     schema = "list int, ids binary, data binary"
     stored = rows.select("id", "v").mapInPandas(blocks(BLOCK_ROWS, 1), schema)
-    asked = rows.where("asks").select("id", "v").mapInPandas(blocks(QUERY_ROWS, probes), schema)
+    asked = rows.where("asks").select("id", "v").mapInPandas(blocks(QUERY_ROWS, max(2, probes)), schema)
     asked = asked.select("list", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,25 +174,18 @@ def nearest_neighbours(
             for ids, data, q_ids, q_data in zip(batch["ids"], batch["data"], batch["q_ids"], batch["q_data"]):
                 ids, q_ids = np.frombuffer(ids, dtype=np.int64), np.frombuffer(q_ids, dtype=np.int64)
                 data, q_data = (np.frombuffer(x, dtype=np.float64).reshape(-1, dimensions) for x in (data, q_data))
-                if q_ids.tobytes() != last:  # the blocks of a list come one after the other
-                    last, bounds = q_ids.tobytes(), distance_bounds(q_data, known, k)
+                if q_ids.tobytes() != last:  # the blocks of a list mostly come one after the other
+                    last, bounds = q_ids.tobytes(), np.full(len(q_ids), np.inf)
+                pilots = np.unique(ids[:PILOT_ROWS], return_index=True)[1]  # a repeated id counts once
+                bounds = np.minimum(bounds, distance_bounds(q_data, data[pilots], k))
                 q, r, distance = scan_block(q_data, data, turn, bounds)
                 other = q_ids[q] != ids[r]
                 pairs = pd.DataFrame({"query_id": q_ids[q[other]], id_col: ids[r[other]], "score": distance[other]})
-                yield pairs.sort_values(["query_id", "score", id_col]).groupby("query_id").head(k)
-
-    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The nearest known rows: what a query gets at least, should its lists hold nothing within its bound."""
-        for batch in batches:
-            for query_id, vector in zip(batch["id"], batch["v"]):
-                distance = np.sqrt(((known - np.asarray(vector, dtype=np.float64)) ** 2).sum(axis=1))
-                near = np.lexsort((known_ids, distance))[: k + 1]
-                near = near[known_ids[near] != query_id][:k]
-                yield pd.DataFrame({"query_id": query_id, id_col: known_ids[near], "score": distance[near]})
+                yield pairs.sort_values(["query_id", "score", id_col]).drop_duplicates(["query_id", id_col]).groupby("query_id").head(k)
 
     pairs = f"query_id long, {id_col} long, score double"
     found = stored.join(asked, "list").select("ids", "data", "q_ids", "q_data").mapInPandas(search, pairs)
-    found = found.unionByName(rows.where("asks").select("id", "v").mapInPandas(start, pairs)).groupBy("query_id", id_col).agg(F.min("score").alias("score"))
+    found = found.groupBy("query_id", id_col).agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", id_col)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
 
