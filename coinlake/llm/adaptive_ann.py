@@ -13,7 +13,7 @@ Lists are stored as blocks of at most ``BLOCK_ROWS`` vectors, and the queries
 of a list in blocks of their own. Tasks work on pairs of blocks, so a list that
 holds a third of all vectors is many small pieces of work. The centres, and how many lists a
 query must probe to find its neighbours, are fitted on a bounded sample (``SAMPLE_ROWS``); every
-vector is indexed.
+vector is indexed. Sample rows in a query's nearest lists also bound how far its neighbours can be.
 
 Results for odd rows: vectors that are NULL, zero, of another length than most, or
 hold a NULL or non-finite component take no part, neither as queries nor as
@@ -45,7 +45,9 @@ QUERY_ROWS = 128
 COLUMNS = 16
 #: Deviations beyond which a partial distance rules a candidate out (error of about one in a thousand).
 DEVIATIONS = 2.1
-#: Rows of a block that are measured whole, to give each query a first bound.
+#: Sample rows in the nearest lists of a query, at least, that give its first bound.
+HOME_ROWS = 1024
+#: Rows of a block that are measured whole, to lower the bound.
 PILOT_ROWS = 128
 SEED = 7
 
@@ -106,15 +108,15 @@ def scan_block(asked: np.ndarray, rows: np.ndarray, turn: np.ndarray, bound: np.
     return q, r, np.sqrt(((rows[r] - asked[q]) ** 2).sum(axis=1))
 
 
-def distance_bounds(asked: np.ndarray, some: np.ndarray, k: int) -> np.ndarray:
-    """For each query a distance within which its ``k`` nearest lie: that of the k-th of some rows.
+def distance_bounds(asked: np.ndarray, some: np.ndarray, k: int, counted: np.ndarray | bool = True) -> np.ndarray:
+    """For each query a distance within which its ``k`` nearest lie: that of the k-th of its ``counted`` rows of ``some``.
 
     One more row is counted, as the query may be among them.
     """
     if len(some) <= k:
         return np.full(len(asked), np.inf)
-    squares = np.partition(_distances(asked, some), k, axis=1)[:, k] + (asked**2).sum(axis=1)
-    return np.sqrt(np.maximum(squares, 0)) + 1e-6
+    squares = np.where(counted, _distances(asked, some) + (asked**2).sum(axis=1)[:, None], np.inf)
+    return np.sqrt(np.maximum(np.partition(squares, k, axis=1)[:, k], 0)) + 1e-6
 
 
 def _usable(vector: Column, dimensions: int) -> Column:
@@ -135,56 +137,58 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     known = np.stack(sample["v"].to_list()).astype(np.float64)
     centres = fit_centres(known, max(1, min(round(total**0.5), len(known) // ROWS_PER_CENTRE)))
-    held = np.bincount(_distances(known, centres).argmin(axis=1), minlength=len(centres))
+    known_lists = _distances(known, centres).argmin(axis=1)
+    held = np.bincount(known_lists, minlength=len(centres))
     probes = probes_needed(known, centres, k)
     turn = rotation(dimensions)
 
-    def blocks(limit: int, probed: int):
-        """Rows to blocks of one list each: ids and vectors as bytes."""
+    def in_blocks(part: int, own: np.ndarray, limit: int, *columns: np.ndarray) -> Iterator[tuple]:
+        for i in range(0, len(own), limit):
+            yield part, *(c[own[i : i + limit]].tobytes() for c in columns)
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if not len(batch):
-                    continue
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows to blocks of one list each."""
+        for batch in batches:
+            if len(batch):
                 data, ids = np.stack(batch["v"].to_list()).astype(np.float64), batch["id"].to_numpy()
+                nearest = _distances(data, centres).argmin(axis=1)
+                found = (b for part in np.unique(nearest) for b in in_blocks(int(part), np.flatnonzero(nearest == part), BLOCK_ROWS, ids, data))
+                yield pd.DataFrame(found, columns=["list", "ids", "data"])
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Queries to blocks for each list that they probe, with their first bounds."""
+        for batch in batches:
+            for start in range(0, len(batch), QUERY_ROWS):
+                some = batch.iloc[start : start + QUERY_ROWS]
+                data, ids = np.stack(some["v"].to_list()).astype(np.float64), some["id"].to_numpy()
                 order = np.argsort(_distances(data, centres), axis=1, kind="stable")
-                chosen = np.arange(len(centres)) < probed
-                if probed > 1:  # further lists while those before them may hold fewer rows than are asked for
-                    chosen = chosen | (np.cumsum(held[order], axis=1) - held[order] <= k)
-                inside = np.zeros(order.shape, dtype=bool)
-                np.put_along_axis(inside, order, np.broadcast_to(chosen, order.shape), axis=1)
-                out = []
-                for part in np.flatnonzero(inside.any(axis=0)):
-                    own = np.flatnonzero(inside[:, part])
-                    for i in range(0, len(own), limit):
-                        some = own[i : i + limit]
-                        out.append((int(part), ids[some].tobytes(), data[some].tobytes()))
-                yield pd.DataFrame(out, columns=["list", "ids", "data"])
-
-        return run
-
-    schema = "list int, ids binary, data binary"
-    stored = rows.select("id", "v").mapInPandas(blocks(BLOCK_ROWS, 1), schema)
-    asked = rows.where("asks").select("id", "v").mapInPandas(blocks(QUERY_ROWS, max(2, probes)), schema)
-    asked = asked.select("list", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
+                before = np.cumsum(held[order], axis=1) - held[order]
+                # Further lists are probed while those before them may hold fewer rows than are asked for.
+                chosen = (np.arange(len(centres)) < probes) | (before <= k)
+                probed, home = np.zeros(order.shape, dtype=bool), np.zeros(order.shape, dtype=bool)
+                np.put_along_axis(probed, order, chosen, axis=1)
+                np.put_along_axis(home, order, chosen & (before < HOME_ROWS), axis=1)
+                bounds = distance_bounds(data, known, k, home[:, known_lists])
+                found = (b for part in np.flatnonzero(probed.any(axis=0)) for b in in_blocks(int(part), np.flatnonzero(probed[:, part]), QUERY_ROWS, ids, data, bounds))
+                yield pd.DataFrame(found, columns=["list", "q_ids", "q_data", "bounds"])
+
+    stored = rows.select("id", "v").mapInPandas(store, "list int, ids binary, data binary")
+    asked = rows.where("asks").select("id", "v").mapInPandas(ask, "list int, q_ids binary, q_data binary, bounds binary")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, bounds = b"", np.empty(0)
         for batch in batches:
-            for ids, data, q_ids, q_data in zip(batch["ids"], batch["data"], batch["q_ids"], batch["q_data"]):
+            for ids, data, q_ids, q_data, bounds in zip(*(batch[c] for c in ("ids", "data", "q_ids", "q_data", "bounds"))):
                 ids, q_ids = np.frombuffer(ids, dtype=np.int64), np.frombuffer(q_ids, dtype=np.int64)
                 data, q_data = (np.frombuffer(x, dtype=np.float64).reshape(-1, dimensions) for x in (data, q_data))
-                if q_ids.tobytes() != last:  # the blocks of a list mostly come one after the other
-                    last, bounds = q_ids.tobytes(), np.full(len(q_ids), np.inf)
                 pilots = np.unique(ids[:PILOT_ROWS], return_index=True)[1]  # a repeated id counts once
-                bounds = np.minimum(bounds, distance_bounds(q_data, data[pilots], k))
+                bounds = np.minimum(np.frombuffer(bounds), distance_bounds(q_data, data[pilots], k))
                 q, r, distance = scan_block(q_data, data, turn, bounds)
                 other = q_ids[q] != ids[r]
                 pairs = pd.DataFrame({"query_id": q_ids[q[other]], id_col: ids[r[other]], "score": distance[other]})
                 yield pairs.sort_values(["query_id", "score", id_col]).drop_duplicates(["query_id", id_col]).groupby("query_id").head(k)
 
     pairs = f"query_id long, {id_col} long, score double"
-    found = stored.join(asked, "list").select("ids", "data", "q_ids", "q_data").mapInPandas(search, pairs)
+    found = stored.join(asked, "list").select("ids", "data", "q_ids", "q_data", "bounds").mapInPandas(search, pairs)
     found = found.groupBy("query_id", id_col).agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", id_col)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
