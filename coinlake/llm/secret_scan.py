@@ -26,7 +26,11 @@ NAMES = r"(?i)pass|pwd|secret|token|api.?key|auth|credential"
 ASSIGNED = r"(?<![\w-])[\w-]{2,40}+[\"']?\s?[=:]\s?[\"']?"
 #: Any value of four or more characters after a telling name, without the marks that end a clause.
 NAMED_VALUE = rf"(?=[\w-]*?(?:{NAMES}(?-i))){ASSIGNED}[^\s\"'<>]{{3,}}[^\s\"'<>,;.)\]}}]"
-CANDIDATE = rf"(?<![\w-])(?=[\w-]{{2,40}}+[\"']?\s?[=:]){NAMED_VALUE}|(?:{ASSIGNED})?{KEY}"
+#: What stands before a value: the name it is assigned to, or else up to two words.
+BEFORE = rf"(?:{ASSIGNED}|(?<![\w-])(?:[A-Za-z]{{2,20}}+[ \t]){{1,2}}+)"
+CANDIDATE = rf"(?<![\w-])(?=[\w-]{{2,40}}+[\"']?\s?[=:]){NAMED_VALUE}|{BEFORE}?{KEY}"
+#: Words after which a key follows without an assignment.
+ANNOUNCED = r"(?i)\b(bearer|basic|key|password|secret|token)\s(is\s)?$"
 COMMON_WORDS = "about after data date file from hash have http image index item line name number page part that this time user version with word"
 MARK = "[secret removed]"
 TRAINING_ROWS = 4000
@@ -35,7 +39,7 @@ TRAINING_ROWS = 4000
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """``id_col``, ``path``, ``near`` (what stands before the value) and ``value`` of each candidate."""
     found = docs.select(F.col(id_col), F.col(path_col).cast("string").alias("path"), F.explode(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0))).alias("found"))
-    near = F.regexp_extract("found", rf"\A{ASSIGNED}", 0)
+    near = F.regexp_extract("found", rf"\A{BEFORE}", 0)
     return found.select(id_col, "path", near.alias("near"), F.substring("found", F.length(near) + 1, F.length("found")).alias("value"))
 
 
@@ -56,6 +60,7 @@ def _features() -> dict[str, Column]:
         "in_code": F.coalesce(F.col("path").rlike(r"(?i)\.(py|js|java|env|ya?ml|json|ini|cfg)$").cast("double"), F.lit(0.0)),
         "named": F.col("near").rlike(NAMES).cast("double"),
         "assigned": F.col("near").rlike("[=:]").cast("double"),
+        "announced": F.col("near").rlike(ANNOUNCED).cast("double"),
     }
 
 
@@ -77,6 +82,8 @@ def made_up_findings(spark: SparkSession, rows: int = TRAINING_ROWS) -> DataFram
     letters = F.translate(drawn(12), "0123456789", "ghiklmnopr")
     some = F.substring(letters, F.lit(1), (F.pmod(F.xxhash64("id", F.lit(4)), F.lit(9)) + 4).cast("int"))
     year = (F.pmod("id", F.lit(90)) + 1940).cast("string")
+    prose = F.when(F.pmod("id", F.lit(3)) == 0, F.lit("")).otherwise(F.concat(word(5), F.lit(" "), word(6), F.lit(" ")))
+    announced = F.element_at(F.array(*map(F.lit, ["Bearer ", "the token ", "password is ", "api key ", "Basic "])), (F.pmod("id", F.lit(5)) + 1).cast("int"))
     kinds = [
         (name, F.concat(F.initcap(some), year, mark), 1),
         (name, F.concat(F.substring(mixed, 1, 3), mark, drawn(5)), 1),
@@ -89,15 +96,19 @@ def made_up_findings(spark: SparkSession, rows: int = TRAINING_ROWS) -> DataFram
         (plain, F.lit("********"), 0),
         (name, drawn(18), 1),
         (name, drawn(40), 1),
-        (F.lit(""), F.concat(F.lit("AKIA"), mixed), 1),
+        (prose, F.concat(F.lit("AKIA"), mixed), 1),
+        (announced, F.concat(mixed, drawn(16)), 1),
         (name, F.concat(mixed, drawn(12)), 1),
-        (F.lit(""), F.translate(drawn(16), "abcdef", "123456"), 0),
+        (prose, F.translate(drawn(16), "abcdef", "123456"), 0),
         (F.lit("id: "), F.concat_ws("-", F.substring(draw, 1, 8), F.substring(draw, 9, 4), F.substring(draw, 13, 4), F.substring(draw, 17, 12)), 0),
-        (F.lit(""), F.concat_ws("-", word(1), word(2), word(3), F.pmod("id", F.lit(2030))), 0),
+        (prose, F.concat_ws("-", word(1), word(2), word(3), F.pmod("id", F.lit(2030))), 0),
         (F.lit("path="), F.concat_ws("/", word(1), word(2), word(3), F.pmod("id", F.lit(99))), 0),
     ]
     kind = F.element_at(F.array(*(F.struct(n.alias("near"), v.alias("value"), F.lit(float(y)).alias("label")) for n, v, y in kinds)), (F.pmod(F.xxhash64("id"), F.lit(len(kinds))) + 1).cast("int"))
-    return spark.range(rows).select(kind.alias("k"), F.lit(None).cast("string").alias("path")).select("k.*", "path")
+    # Secrets are somewhat more common in code and settings than elsewhere; both kinds stand in both.
+    file = F.element_at(F.array(*map(F.lit, ["src/app.py", "settings.yaml", ".env", "config.json"])), (F.pmod(F.xxhash64("id", F.lit(7)), F.lit(4)) + 1).cast("int"))
+    path = F.when(F.pmod(F.xxhash64("id", F.lit(8)), F.lit(10)) < 3 + 2 * F.col("k.label"), file).otherwise("web/page.html")
+    return spark.range(rows).withColumn("k", kind).select("k.*", path.alias("path"))
 
 
 def _assembled(findings: DataFrame) -> DataFrame:
@@ -134,7 +145,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # What the pattern finds and what it leaves between make up the text again.
     between = F.split("text", CANDIDATE)
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    marked = F.transform(found, lambda f: F.when(F.array_contains("__secrets", f), F.concat(F.regexp_extract(f, rf"\A{ASSIGNED}", 0), F.lit(MARK))).otherwise(f))
+    marked = F.transform(found, lambda f: F.when(F.array_contains("__secrets", f), F.concat(F.regexp_extract(f, rf"\A{BEFORE}", 0), F.lit(MARK))).otherwise(f))
     clean = F.array_join(F.zip_with(between, marked, lambda text, f: F.concat(text, F.coalesce(f, F.lit("")))), "")
     without = keyed.join(listed, "__text", "left").withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean))
     chars = F.when(F.col("__secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
