@@ -8,10 +8,9 @@ which meets the whole portfolio in a task of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinlake.operators.skew import salted_join
 from coinlake.sources.tables import read_table
 
 #: Coins of a portfolio that one task pairs with all its others.
@@ -50,26 +49,66 @@ def held_together(holdings: DataFrame, part: int = PART) -> DataFrame:
     return found.select("coin_a", "coin_b", "users", "users_a", "users_b", lift.alias("lift"))
 
 
+def _offers(pairs: DataFrame, coins: DataFrame, part: int) -> DataFrame:
+    """``own``, ``market_id`` and ``users``: how many users hold a coin of ``coins`` together with another one."""
+    counted = held_pairs(pairs, part).groupBy("coin_a", "coin_b").agg(F.count(F.lit(1)).alias("users"))
+    known = coins.select("market_id").where(F.col("market_id").isNotNull()).distinct()
+    both = F.inline(F.array(F.struct(F.col("coin_a").alias("own"), F.col("coin_b").alias("market_id")), F.struct(F.col("coin_b").alias("own"), F.col("coin_a").alias("market_id"))))
+    return counted.select("users", both).join(known, "market_id", "left_semi")
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` greatest scores of each user, with their ``position``."""
+    best = Window.partitionBy("username").orderBy(F.desc("score"), "market_id")
+    return scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+
+
+def _length(count: str) -> Column:
+    """Binary digits of a count."""
+    return F.length(F.bin(count))
+
+
+def worth_scoring(pairs: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """``username`` and ``market_id`` of all coins that can be among a user's ``k`` best, and few others.
+
+    The first partners of each own coin give ``k`` coins that reach some
+    score. A coin that reaches it too must get its share from at least one own
+    coin, however the score is shared out among them.
+    """
+    order = Window.partitionBy("own").orderBy(F.desc("users"), "market_id")
+    first = offers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 2 * k)
+    met = pairs.withColumnRenamed("market_id", "own").join(first, "own")
+    # A held coin adds a NULL, which marks it in the same aggregation.
+    sums = met.select("username", "market_id", "users").unionByName(pairs.withColumn("users", F.lit(None).cast("long")))
+    totals = sums.groupBy("username", "market_id").agg(F.sum("users").alias("score"), F.count_if(F.col("users").isNull()).alias("held"))
+    reached = _best(totals.where(F.col("held") == 0), k).where(F.col("position") == k).select("username", F.col("score").alias("reached"))
+    # Common coins answer for more of the score: they have the most partners to leave out.
+    weight = F.sqrt("users")
+    share = weight / F.sum(weight).over(Window.partitionBy("username"))
+    shares = met.where(F.col("rank") == 1).select("username", "own", F.col("users").alias("most"), share.alias("share"))
+    # Rounded down by far more than the error of the shares. For users without k such coins every partner counts.
+    least = F.greatest(F.lit(1), F.ceil(F.coalesce("reached", F.lit(0)) * F.col("share") * (1 - 1e-9)))
+    asked = shares.join(reached, "username", "left").withColumn("least", least).where(F.col("least") <= F.col("most"))
+    # Counts of one length meet, so that partners far below the share are never looked at.
+    asked = asked.select("username", "own", "least", F.explode(F.sequence(_length("least"), _length("most"))).alias("length"))
+    likely = asked.join(offers.withColumn("length", _length("users")), ["own", "length"]).where(F.col("users") >= F.col("least"))
+    return likely.select("username", "market_id").distinct().join(pairs, ["username", "market_id"], "left_anti")
+
+
 def suggestions(holdings: DataFrame, coins: DataFrame, k: int = SUGGESTED, part: int = PART) -> DataFrame:
     """The ``k`` best coins of ``coins`` for each user who does not hold them yet.
 
     A coin scores by the coins that its holders share with the user. Summed
     over holders, that is the number of users who hold the coin together with
     one of the user's own, summed over those: so pairs of coins are counted
-    once, and users never meet one another.
+    once, and users never meet one another. A common coin is held together
+    with most others; only those that can be among the best are scored.
     """
     pairs = distinct_holdings(holdings)
-    counted = held_pairs(pairs, part).groupBy("coin_a", "coin_b").agg(F.count(F.lit(1)).alias("users"))
-    known = coins.select("market_id").where(F.col("market_id").isNotNull()).distinct()
-    both = F.inline(F.array(F.struct(F.col("coin_a").alias("own"), F.col("coin_b").alias("market_id")), F.struct(F.col("coin_b").alias("own"), F.col("coin_a").alias("market_id"))))
-    offers = counted.select("users", both).join(known, "market_id", "left_semi")
-    scored = salted_join(pairs.withColumnRenamed("market_id", "own"), offers, ["own"]).select("username", "market_id", "users")
-    # A held coin adds a NULL, which marks it in the same aggregation.
-    held = pairs.withColumn("users", F.lit(None).cast("long"))
-    totals = scored.unionByName(held).groupBy("username", "market_id").agg(F.sum("users").alias("score"), F.count_if(F.col("users").isNull()).alias("held"))
-    best = Window.partitionBy("username").orderBy(F.desc("score"), "market_id")
-    ranked = totals.where(F.col("held") == 0).withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-    return ranked.select("username", "position", "market_id", "score")
+    offers = _offers(pairs, coins, part)
+    own = pairs.withColumnRenamed("market_id", "own")
+    scored = worth_scoring(pairs, offers, k).join(own, "username").join(offers, ["own", "market_id"])
+    return _best(scored.groupBy("username", "market_id").agg(F.sum("users").alias("score")), k).select("username", "position", "market_id", "score")
 
 
 def recommend_coins(spark: SparkSession, root: str) -> DataFrame:

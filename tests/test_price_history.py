@@ -70,3 +70,24 @@ def test_pairs_with_one_user_who_holds_every_coin(spark, part):
     for r in found:
         assert r.users == together[r.coin_a, r.coin_b] and (r.users_a, r.users_b) == (single[r.coin_a], single[r.coin_b])
         assert math.isclose(r.lift, r.users * 4 / (r.users_a * r.users_b))
+
+
+def test_few_partners_of_a_common_coin_are_scored(spark):
+    # Made-up portfolios: everyone holds "hub" and a coin of their own, most also some of ten liked coins.
+    held = {f"u{i}": {"hub", f"own{i}", *(f"liked{j}" for j in range(10) if i % (j + 2))} for i in range(60)}
+    held |= {"new": {"hub"}, "alone": {"rare"}, "some": {"own1", "own2"}}
+    holdings = spark.createDataFrame([(u, c) for u, own in held.items() for c in own], "username string, market_id string")
+    coins = holdings.select("market_id").where("market_id <> 'liked1'")
+    expected = {}
+    for user, own in held.items():
+        scores = Counter()
+        for other in held.values():
+            for coin in other - own - {"liked1"}:
+                scores[coin] += len(own & other)
+        ranked = sorted((-n, c) for c, n in scores.items() if n)[:5]
+        expected |= {(user, i + 1): (c, -n) for i, (n, c) in enumerate(ranked)}
+    found = {(r.username, r.position): (r.market_id, r.score) for r in co_holdings.suggestions(holdings, coins).collect()}
+    assert found == expected
+    pairs = co_holdings.distinct_holdings(holdings)
+    scored = co_holdings.worth_scoring(pairs, co_holdings._offers(pairs, coins, co_holdings.PART), 5)
+    assert scored.where("username = 'new'").count() < 15  # of 69 partners of its only coin
