@@ -40,6 +40,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 CACHE_SLICES = 200_000
 #: Characters that are scanned at once, beyond which a batch is cut between texts.
 SCAN_CHARS = 1_000_000
+#: Texts that a worker holds as Python strings, with their ids, at once.
+BATCH_ROWS = 1_000
 CODE_POINTS = 0x110000
 
 # States after a character: what the next one continues.
@@ -123,13 +125,15 @@ def _scan(functions: np.ndarray, width: int = 64) -> np.ndarray:
 @functools.cache
 def _classes() -> np.ndarray:
     """LETTER, DIGIT, MARK or BLANK of every code point, in the tokeniser library's Unicode version."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, CODE_POINTS)]))
     alphabet = {bytes([b]): b for b in range(256)}
     classes = np.full(CODE_POINTS, MARK, dtype=np.uint8)
     for symbol, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (BLANK, r"\s+")):
         found = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=alphabet, special_tokens={})
-        members = bytes(found.encode_ordinary(every)).decode()
-        classes[np.frombuffer(members.encode("utf-32-le"), dtype=np.uint32)] = symbol
+        for first in range(0, CODE_POINTS, 0x800):  # few at a time: the library gives a Python number for each byte
+            if 0xD800 <= first < 0xE000:
+                continue
+            members = bytes(found.encode_ordinary("".join(map(chr, range(first, first + 0x800))))).decode()
+            classes[np.frombuffer(members.encode("utf-32-le"), dtype=np.uint32)] = symbol
     return classes
 
 
@@ -240,7 +244,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(ranks.value)
         lengths = np.array([len(p) for p in encoder.pieces], dtype=np.uint32)
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
             ids = list(encoder.encode(batch.column(1).to_pylist()))
             places: list[bytes | None] = [None] * len(ids)
             for i, x in enumerate(ids if offsets else ()):
@@ -258,10 +262,10 @@ def decode_ids(encoded: DataFrame, ids_col: str = "ids", tokenizer_dir: str | No
     """``encoded`` with ``decoded``: the bytes that its ids stand for."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_rank_file(tokenizer_dir))
 
-    @F.pandas_udf("binary")
-    def decoded(ids):
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
         pieces = pieces_of(ranks.value)
-        return ids.map(lambda x: decode_slice(x, pieces))
+        return pa.array((decode_slice(x.as_py(), pieces) for x in ids), pa.binary())
 
     return encoded.withColumn("decoded", decoded(F.col(ids_col)))
 
