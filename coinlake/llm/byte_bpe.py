@@ -160,6 +160,17 @@ def slice_starts(text: str, breaks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[states.astype(np.int32) * SYMBOLS + symbols])
 
 
+def _distinct_slices(text: str, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct slices of a text that is cut at ``starts``, and which of them each slice is."""
+    data = text.encode()
+    if len(data) > len(text):  # positions in characters become positions in bytes
+        follows = (np.frombuffer(data, dtype=np.uint8) & 0xC0) == 0x80
+        starts = np.flatnonzero(~follows)[starts]
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    slices = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+    return slices.dictionary.to_numpy(zero_copy_only=False).tolist(), slices.indices.to_numpy()
+
+
 @functools.lru_cache(maxsize=2)
 def pieces_of(rank_file: bytes) -> list[bytes]:
     """The bytes of each id: all that decoding needs."""
@@ -182,8 +193,10 @@ class Encoder(dict):
         super().__init__()
         self.pieces = pieces_of(rank_file)
         ranks = {piece: rank for rank, piece in enumerate(self.pieces) if piece}
-        # The pattern takes its whole input, so that it merges a slice and never splits it.
+        # The first pattern takes its whole input, so that it merges a slice and never splits it; the second takes lines.
         self.merger = tiktoken.Encoding("slice", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.line_merger = tiktoken.Encoding("slices", pat_str=r"[^\n]+|\n", mergeable_ranks=ranks, special_tokens={})
+        self.line_end = ranks[b"\n"]
 
     def __missing__(self, piece: str) -> bytes:
         merged = self.merger.encode_ordinary(piece)
@@ -193,6 +206,18 @@ class Encoder(dict):
         self[piece] = ids
         return ids
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Merge those of the distinct ``pieces`` that are not kept yet, all in one call."""
+        new = [piece for piece in pieces if piece not in self]
+        if len(self) + len(new) > CACHE_SLICES:
+            self.clear()
+            new = pieces
+        lines = [piece for piece in new if "\n" not in piece]
+        ids = np.array(self.line_merger.encode_ordinary("\n".join(lines)), dtype="<u4")
+        ends = [*(4 * np.flatnonzero(ids == self.line_end)).tolist(), 4 * len(ids)]
+        merged = ids.tobytes()
+        self.update(zip(lines, (merged[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, NULL as empty."""
         part: list[str] = []
@@ -210,13 +235,19 @@ class Encoder(dict):
         joined = "\n".join(texts) + "\n"
         breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
         starts = slice_starts(joined, breaks)
-        at = np.searchsorted(starts, breaks).tolist()
-        starts = starts.tolist()
+        kinds, kind = _distinct_slices(joined, starts)
+        self._learn(kinds)
+        found = [self[piece] for piece in kinds]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        # Each slice takes the ids of its kind, which lie one after the other in ``known``.
+        known = np.frombuffer(b"".join(found), dtype="<u4")
+        held = sizes[kind]
+        ends = np.cumsum(held)
+        ids = known[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[kind] - (ends - held), held)]
         first = 0
-        for last in at:
-            cuts = starts[first : last + 1]
-            yield b"".join([self[joined[a:b]] for a, b in zip(cuts, cuts[1:])])
-            first = last + 1
+        for last in np.searchsorted(starts, breaks).tolist():  # the slice of a break belongs to no text
+            yield ids[first : ends[last] - held[last]].tobytes()
+            first = ends[last]
 
 
 @functools.lru_cache(maxsize=2)

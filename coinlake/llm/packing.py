@@ -54,12 +54,20 @@ class Corpus(NamedTuple):
     documents: int
     tokens: int
 
-    def telling(self, ids: np.ndarray, group: int) -> list[int]:
-        """The rarest tokens of a document that at least ``group`` documents hold; then the most common of the others."""
-        terms = np.unique(ids)
-        terms = terms[terms != END_ID]
-        held = self.frequency[terms]
-        return terms[np.lexsort((terms, np.where(held >= group, held, -held), held < group))[:TELLING]].tolist()
+    def most_telling(self, group: int) -> np.ndarray:
+        """All tokens but the end mark: the rarest first that at least ``group`` documents hold; then the most common of the others."""
+        held = self.frequency
+        order = np.lexsort((np.where(held >= group, held, -held), held < group))
+        return order[order != END_ID]
+
+
+def telling_tokens(ids: np.ndarray, order: np.ndarray, place: np.ndarray) -> list[int]:
+    """The first tokens in ``order`` that a document holds; ``place`` is where each token stands there, the end mark last."""
+    left, found = place[ids], []
+    while len(found) < TELLING and len(left) and (first := int(left.min())) < len(order):
+        found.append(int(order[first]))
+        left = left[left != first]
+    return found
 
 
 class LexicalIndex:
@@ -209,10 +217,14 @@ def pack_documents(
     most = 2 * math.ceil(corpus.tokens / shards)
     group = math.ceil(corpus.documents / shards)
     shared = spark.sparkContext.broadcast(corpus)
+    order = corpus.most_telling(group)
+    place = np.full(len(corpus.frequency), len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    ordered = spark.sparkContext.broadcast((order, place))
 
     @F.pandas_udf("array<int>")
     def telling(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.telling(np.frombuffer(ids, dtype="<u4"), group) for ids in texts], dtype=object)
+        return pd.Series([telling_tokens(np.frombuffer(ids, dtype="<u4"), *ordered.value) for ids in texts], dtype=object)
 
     def packed(ids: list, texts: list[bytes], first: int) -> pd.DataFrame:
         documents = [np.frombuffer(x, dtype="<u4") for x in texts]
@@ -247,9 +259,9 @@ def pack_documents(
             yield packed(ids, texts, first)
 
     # The digest splits groups whose telling tokens are all the same, and gives the same windows if a task runs again.
-    order = ["telling", "digest", "doc_id"]
+    keys = ["telling", "digest", "doc_id"]
     sorted_rows = tokenised.select("doc_id", "ids", telling("ids").alias("telling"), F.xxhash64("doc_id", "ids").alias("digest"))
-    sorted_rows = sorted_rows.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "ids")
+    sorted_rows = sorted_rows.repartitionByRange(shards, *keys).sortWithinPartitions(*keys).select("doc_id", "ids")
     found = sorted_rows.mapInPandas(pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return found.withColumnRenamed("doc_id", id_col)
 
