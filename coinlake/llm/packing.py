@@ -47,6 +47,13 @@ TELLING = 4
 K1, B = 1.2, 0.75
 
 
+def distinct_tokens(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ids of a document, and how often it holds each."""
+    ids = np.sort(ids)
+    bounds = np.concatenate(([0], np.flatnonzero(ids[1:] != ids[:-1]) + 1, [len(ids)]))
+    return ids[bounds[:-1]], bounds[1:] - bounds[:-1]
+
+
 class Corpus(NamedTuple):
     """What BM25 needs to know of all documents."""
 
@@ -77,7 +84,7 @@ class LexicalIndex:
         self.size = len(documents)
         self.terms, counts = [], []
         for ids in documents:
-            terms, n = np.unique(ids, return_counts=True)
+            terms, n = distinct_tokens(ids)
             self.terms.append(terms)
             counts.append(n)
         held = np.array([len(t) for t in self.terms])
@@ -179,7 +186,7 @@ def count_corpus(tokenised: DataFrame) -> Corpus:
         found = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                terms = np.unique(np.frombuffer(ids, dtype="<u4"))
+                terms, _ = distinct_tokens(np.frombuffer(ids, dtype="<u4"))
                 if terms[-1] >= len(found):
                     found = np.pad(found, (0, int(terms[-1]) + 1 - len(found)))
                 found[terms] += 1
