@@ -20,14 +20,17 @@ those that are left, all shingles are looked up among one another, which also
 rules out texts that only quote a passage which many hold.
 
 Documents with equal sets are one class from the start, and one of them stands
-for all. The members of a
-signature are not paired with each other: each is compared with the smallest
-member, and only signatures whose members are not yet connected go on: small
-ones with their remaining pairs, crowded ones with a next centre and then regrouped by
-the rarest shingles of their members, where the pairs that are left are compared. A member far
-from a centre cannot be similar to those near it, since the Jaccard distance
-is a metric. A group of n near copies thus costs about n comparisons. Sets
-are compared exactly.
+for all. The members of a signature are not paired with each other: each is
+compared with the smallest member. Only signatures whose members are not yet
+connected go on, without those that cannot be similar to another member, as the
+Jaccard distance is a metric.
+
+What is left are mostly copies of one text that each have changes of their own, too
+many for a link between any two. They share nearly all shingles, so these tell nothing.
+Each set is therefore written as its differences from one member of the
+group. Similar sets have most of these in common, and only pairs that share one early
+in the order of rarity are compared. A group of n near copies thus costs far less than
+its pairs. Sets are compared exactly.
 
 Results for odd rows: a document without words has an empty set and is linked
 with nothing; fewer words than a shingle make one shingle of the whole text;
@@ -44,7 +47,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlake.llm.components import connected_components
@@ -56,8 +59,8 @@ BAND = 1.5
 PARTS = 3
 #: Shingles beyond the usual prefix, in percent of a set, that are looked up elsewhere before signatures are made: first a few, then all.
 FEW, ALL = 10, 100
-#: Signatures with at most so many open members get all remaining pairs compared at once.
-SMALL_GROUP = 64
+#: Clusters of at most so many documents get their remaining pairs compared without a look at their differences.
+SMALL_GROUP = 8
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
 KEPT_WORDS = 500_000
 NO_SIGNATURES = np.empty(0, dtype=np.int64)
@@ -241,21 +244,54 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, f"a {kind}, b {kind}, common long, united long")
 
 
-def _rare_prefixes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members of crowded signatures regrouped by the rarest elements of their sets.
+def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, component, cluster, n, d, linked, elements): what the set of each member does not share with that of its cluster's first document.
 
-    Similar sets share one of the first elements in any common order. In the
-    order of rarity, a passage that very many documents quote comes last and
-    brings nobody together.
+    ``members`` are (id, component, cluster), ``n`` and ``d`` the sizes of set and difference;
+    ``linked`` tells whether the two sets are similar.
     """
-    kept = members.select("id", "n", "component").distinct()
-    values = F.transform(F.sequence(F.lit(1), F.octet_length("elements"), F.lit(8)), lambda i: F.substring("elements", i, 8))
-    held = kept.join(sets, "id").select("id", "n", "component", F.explode(values).alias("signature"))
-    known = held.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = held.join(known, "signature", "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("holders", "signature"))
-    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return shared.withColumn("rank", rank).where((F.col("rank") <= prefix) & (F.col("holders") > 1)).select(F.xxhash64("signature").alias("signature"), "id", "n", "component")
+    first = sets.groupBy(F.col("id").alias("cluster")).agg(F.min("elements").alias("of_first"))
+    kinds = [members.schema[c].dataType.simpleString() for c in ("id", "component", "cluster")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [[np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in both] for both in zip(batch.column(3), batch.column(4))]
+            found = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in pairs]
+            n, d = np.array([len(x) for x, _ in pairs]), np.array([len(x) for x in found])
+            linked = d * (100 + percent) <= (100 - percent) * (n + np.array([len(y) for _, y in pairs]))
+            elements = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *d]), pa.int32()), pa.array(np.concatenate([NO_SIGNATURES, *found])))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(n, pa.int64()), pa.array(d, pa.int64()), pa.array(linked, pa.bool_()), elements],
+                names=["id", "component", "cluster", "n", "d", "linked", "elements"],
+            )
+
+    joined = members.join(sets, "id").join(first, "cluster").select("id", "component", "cluster", "elements", "of_first")
+    schema = "id {}, component {}, cluster {}, n long, d long, linked boolean, elements array<long>".format(*kinds)
+    return joined.mapInArrow(run, schema)
+
+
+def _alike(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar, by what they have in common of their ``differences``.
+
+    Two similar sets either share differences or are both similar to the cluster's first document.
+    The first difference they share, in any common order, has enough others behind it.
+    """
+    held = differences.select("id", "component", "cluster", "n", "d", F.xxhash64("elements").alias("set"), F.explode("elements").alias("element"))
+    known = held.groupBy("cluster", "element").agg(F.count(F.lit(1)).alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("id", "set").orderBy("holders", "element"))
+    ranked = held.join(known, ["cluster", "element"]).withColumn("behind", F.col("d") - rank)
+    ranked = ranked.where("holders > 1").select("cluster", "element", "id", "component", "n", "d", "behind")
+
+    def early(times: int) -> Column:
+        return times * (F.col("d") - F.col("behind") - 1) * percent <= (100 - percent) * F.col("n")
+
+    # The set with fewer differences has the first one in common twice as early.
+    more, fewer = ranked.where(early(1)), ranked.where(early(2)).toDF("cluster", "element", "b", "c", "n_b", "d_b", "behind_b")
+    fewest = F.col("d") + F.col("d_b") - 2 * (1 + F.least("behind", "behind_b"))
+    ordered = (F.col("d") > F.col("d_b")) | ((F.col("d") == F.col("d_b")) & (F.col("id") > F.col("b")))
+    possible = ordered & (F.col("component") != F.col("c")) & (fewest * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("n_b")))
+    to_first = differences.where("linked and id <> cluster").select(F.col("id").alias("a"), F.col("cluster").alias("b"))
+    return more.join(fewer, ["cluster", "element"]).where(possible).select(F.col("id").alias("a"), "b").unionByName(to_first).distinct()
 
 
 def _first_members(nodes: DataFrame) -> DataFrame:
@@ -263,8 +299,7 @@ def _first_members(nodes: DataFrame) -> DataFrame:
     one = Window.partitionBy("signature")
     members = nodes.select(F.explode("signatures").alias("signature"), "id")
     members = members.withColumns({"centre": F.min("id").over(one), "last": F.max("id").over(one)}).where("centre <> last").drop("last")
-    members = members.join(nodes.select("id", "n").where("id is not null"), "id")
-    return members.withColumns({"component": F.col("id"), "small": F.lit(False)})
+    return members.where("id is not null")
 
 
 def _remove_table(spark: SparkSession, path: str) -> None:
@@ -284,51 +319,39 @@ def _connected(docs: DataFrame, nodes: DataFrame, words: int, percent: int, work
         table.write.parquet(f"{work_dir}/{name}")
         return spark.read.parquet(f"{work_dir}/{name}")
 
-    def opened(members: DataFrame, name: str) -> DataFrame:
-        """Members of signatures that hold more than one component, with the smallest id as centre."""
-        by = members.groupBy("signature").agg(
-            F.count(F.lit(1)).alias("size"), F.min("id").alias("centre"), F.min("component").alias("c0"), F.max("component").alias("c1")
-        )
-        by = by.where("c0 <> c1").select("signature", "centre", (F.col("size") <= SMALL_GROUP).alias("small"))
-        return kept(members.join(by, "signature"), name)
-
     members = spark.read.parquet(f"{work_dir}/members-0")
-    sets = component = links = None
-    step = 0
-    while not members.isEmpty():
-        step += 1
-        crowded = members.where("not small")
-        star = crowded.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
-        few = members.where("small")
-        other = few.select("signature", F.col("id").alias("b"), F.col("component").alias("c"), F.col("n").alias("m"))
-        possible = (F.col("id") > F.col("b")) & (F.col("component") != F.col("c")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-        within = few.join(other, "signature").where(possible).select(F.col("id").alias("a"), "b")
-        pairs = kept((star if step == 1 else star.unionByName(within)).distinct(), f"pairs-{step}")
-        if sets is None:
-            sets = kept(_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), words), "sets")
-        # Pairs left out here are so far apart that neither is near what is similar to the other.
-        near = kept(_possible(pairs, nodes, 2 * percent - 100), f"near-{step}")
-        compared = kept(_compared(near, sets), f"compared-{step}")
-        similar = compared.where(F.col("common") * 100 >= F.col("united") * percent).select("a", "b")
-        links = similar if links is None else links.unionByName(similar)
-        component = connected_components(links, f"{work_dir}/components-{step}")
-        # Next to a centre lie its links, and what could still be similar to one of them.
-        linked = F.col("common") * 100 >= F.col("united") * percent
-        border = F.col("common") * 100 >= F.col("united") * (2 * percent - 100)
-        seen = compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), linked.alias("linked"), (border & ~linked).alias("border"))
-        rest = crowded.where("id <> centre").select("signature", "id", "n", "centre").join(seen, ["id", "centre"], "left")
-        rest = rest.fillna(False, ["linked", "border"])
-        rest = rest.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = rest.groupBy("signature").agg(F.max("border").alias("mixed"))
-        rest = rest.join(mixed, "signature").where("mixed or not linked").select("signature", "id", "n", "component")
-        members = opened(rest, f"members-{step}")
-        if step == 2 and not (crowded := members.where("not small")).isEmpty():
-            members = opened(members.where("small").select(*rest.columns).unionByName(_rare_prefixes(crowded, sets, percent)), "members-rare")
-            members = members.withColumn("small", F.lit(True))
-        for done in (f"members-{step - 1}", f"pairs-{step}", f"near-{step}"):
-            _remove_table(spark, f"{work_dir}/{done}")
-    if sets is not None:
-        _remove_table(spark, f"{work_dir}/sets")
+    if members.isEmpty():
+        return None
+    pairs = kept(members.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "pairs-1")
+    sets = kept(_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), words), "sets")
+    # Pairs left out here are so far apart that neither is near what is similar to the other.
+    near = kept(_possible(pairs, nodes, 2 * percent - 100), "near-1")
+    compared = kept(_compared(near, sets), "compared-1")
+    linked = F.col("common") * 100 >= F.col("united") * percent
+    links = compared.where(linked).select("a", "b")
+    component = connected_components(links, f"{work_dir}/components-1")
+    # Next to a centre lie its links, and what could still be similar to one of them.
+    border = F.col("common") * 100 >= F.col("united") * (2 * percent - 100)
+    seen = compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), linked.alias("linked"), (border & ~linked).alias("border"))
+    rest = members.where("id <> centre").join(seen, ["id", "centre"], "left").fillna(False, ["linked", "border"])
+    mixed = rest.groupBy("signature").agg(F.max("border").alias("mixed"))
+    rest = rest.join(mixed, "signature").where("mixed or not linked").select("signature", "id")
+    rest = rest.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    by = rest.groupBy("signature").agg(F.min("id").alias("centre"), F.min("component").alias("c0"), F.max("component").alias("c1"))
+    still = kept(rest.join(by.where("c0 <> c1").select("signature", "centre"), "signature").select("id", "component", "centre").distinct(), "members-1")
+    if not still.isEmpty():
+        # Documents that share signatures, if only through others, are one cluster.
+        clusters = connected_components(still.select(F.col("id").alias("a"), F.col("centre").alias("b")), f"{work_dir}/clusters")
+        grouped = still.select("id", "component").distinct().join(clusters.toDF("id", "cluster"), "id")
+        small = grouped.groupBy("cluster").agg(F.count_distinct("id").alias("size")).where(F.col("size") <= SMALL_GROUP).select("cluster")
+        few = grouped.join(small, "cluster")
+        within = few.join(few.toDF("cluster", "b", "c"), "cluster").where("id > b and component <> c").select(F.col("id").alias("a"), "b")
+        differences = kept(_differences(grouped.join(small, "cluster", "left_anti"), sets, percent), "differences")
+        pairs = kept(_alike(differences, percent).unionByName(within.distinct()), "pairs-2")
+        links = links.unionByName(kept(_compared(pairs, sets), "compared-2").where(linked).select("a", "b"))
+        component = connected_components(links, f"{work_dir}/components-2")
+    for done in ("members-0", "pairs-1", "near-1", "sets"):
+        _remove_table(spark, f"{work_dir}/{done}")
     return component
 
 
