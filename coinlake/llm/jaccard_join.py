@@ -166,7 +166,8 @@ def _profiles(docs: DataFrame, words: int, percent: int, extra: int) -> DataFram
 
 def _may_have_partners(profiles: DataFrame, percent: int, extra: int) -> DataFrame:
     """``id`` of sets that share enough of their smallest elements with sets other than their copies."""
-    held = profiles.where("id is not null").select("id", "n", F.xxhash64("content").alias("set"), F.explode("smallest").alias("element"))
+    named = profiles.where("id is not null").withColumn("set", F.xxhash64("content"))
+    held = named.select("id", "n", "set", F.explode("smallest").alias("element"))
     # Copies of one set are no partners, however many there are.
     shared = held.groupBy("element").agg(F.min("set").alias("one"), F.max("set").alias("other")).where("one <> other").select("element")
     # Two similar sets have at least so many elements in common, and so many of their smallest.
@@ -276,7 +277,8 @@ def _alike(differences: DataFrame, percent: int) -> DataFrame:
     Two similar sets either share differences or are both similar to the cluster's first document.
     The first difference they share, in any common order, has enough others behind it.
     """
-    held = differences.select("id", "component", "cluster", "n", "d", F.xxhash64("elements").alias("set"), F.explode("elements").alias("element"))
+    named = differences.withColumn("set", F.xxhash64("elements"))  # before the list is taken apart: once for each set
+    held = named.select("id", "component", "cluster", "n", "d", "set", F.explode("elements").alias("element"))
     known = held.groupBy("cluster", "element").agg(F.count(F.lit(1)).alias("holders"))
     rank = F.row_number().over(Window.partitionBy("id", "set").orderBy("holders", "element"))
     ranked = held.join(known, ["cluster", "element"]).withColumn("behind", F.col("d") - rank)
