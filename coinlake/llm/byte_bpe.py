@@ -1,13 +1,11 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
 Pre-tokenisation runs without a regular expression. A batch of texts becomes
-one array of code points; each code point is mapped to a symbol (letter,
-digit, white space that ends a run, apostrophe of a contraction, ...), and a
-small automaton over these symbols says where a new slice starts. A symbol is
-a function from state to state, and composing such functions is associative,
-so the states of all positions come from a blocked prefix scan over a
-composition table instead of a loop over characters. The slices then go
-through pair merging, whose results are cached: words repeat, so most slices
+one array of code points; each code point is mapped to a class (letter, digit,
+blank that ends a run, ...), and a slice starts where the class changes. Only
+contractions need a look further to the right. So all slices of a batch come from
+a few operations on whole arrays instead of a loop over characters. The slices
+then go through pair merging, whose results are cached: words repeat, so most slices
 cost one dictionary lookup.
 
 Memory is bounded by the size of an Arrow batch (set
@@ -44,82 +42,8 @@ SCAN_CHARS = 1_000_000
 BATCH_ROWS = 1_000
 CODE_POINTS = 0x110000
 
-# States after a character: what the next one continues.
-FRESH, LETTERS, DIGITS, MARKS, BLANKS, LEADING, TWO_LEFT, ONE_LEFT = range(8)
-# Symbols: the class of a character and what has to be known about its right neighbour.
-LETTER, DIGIT, MARK, BLANK, LEAD_BLANK, LAST_BLANK, SHORT, LONG, BREAK = range(9)
-SYMBOLS = 9
-
-
-def _step(state: int, symbol: int) -> tuple[int, bool]:
-    """The state after a character, and whether a slice starts at it.
-
-    A single space leads the word after it, the last blank of a longer run
-    stands apart from the run, and a contraction ('s, 'll) is a slice of its
-    own whenever a slice can start at its apostrophe.
-    """
-    if state == TWO_LEFT:
-        return ONE_LEFT, False
-    if state == ONE_LEFT:
-        return FRESH, False
-    if symbol == BREAK:
-        return FRESH, True
-    if symbol in (LETTER, DIGIT, MARK):
-        run = (LETTERS, DIGITS, MARKS)[symbol]
-        return run, state not in (run, LEADING)
-    if symbol in (SHORT, LONG):
-        if state in (MARKS, LEADING):
-            return MARKS, False
-        return (ONE_LEFT if symbol == SHORT else TWO_LEFT), True
-    if symbol == BLANK:
-        return BLANKS, state != BLANKS
-    return (LEADING if symbol == LEAD_BLANK else FRESH), True
-
-
-@functools.cache
-def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Compositions, the symbols' own functions, functions as state maps, and slice starts.
-
-    The functions are all those that strings of symbols can give; entry
-    ``a * n + b`` of the first table is "first a, then b".
-    """
-    maps = [tuple(range(8))]
-    symbols = []
-    for symbol in range(SYMBOLS):
-        function = tuple(_step(s, symbol)[0] for s in range(8))
-        if function not in maps:
-            maps.append(function)
-        symbols.append(maps.index(function))
-    known = {m: i for i, m in enumerate(maps)}
-    generators = [maps[i] for i in dict.fromkeys(symbols)]
-    for function in maps:  # grows while it is read
-        for then in generators:
-            both = tuple(then[s] for s in function)
-            if both not in known:
-                known[both] = len(maps)
-                maps.append(both)
-    table = np.array([[known[tuple(b[s] for s in a)] for b in maps] for a in maps], dtype=np.int16)
-    starts = np.array([[_step(s, symbol)[1] for symbol in range(SYMBOLS)] for s in range(8)])
-    return table.ravel(), np.array(symbols, dtype=np.int16), np.array(maps, dtype=np.uint8), starts.ravel()
-
-
-def _scan(functions: np.ndarray, width: int = 64) -> np.ndarray:
-    """Inclusive prefix compositions: within blocks side by side, then over the blocks' totals."""
-    compose, _, maps, _ = _automaton()
-    n = len(functions)
-    size = len(maps)
-    if n <= 1:
-        return functions
-    blocks = -(-n // width)
-    grid = np.zeros((blocks, width), dtype=np.int16)  # function 0 changes nothing
-    grid.ravel()[:n] = functions
-    grid = np.ascontiguousarray(grid.T)
-    for j in range(1, width):
-        grid[j] = compose[grid[j - 1].astype(np.int32) * size + grid[j]]
-    if blocks > 1:
-        before = np.concatenate([np.zeros(1, dtype=np.int16), _scan(grid[-1].copy(), width)[:-1]])
-        grid = compose[(before.astype(np.int32) * size)[None, :] + grid]
-    return np.ascontiguousarray(grid.T).ravel()[:n]
+# Classes of characters; a blank before something else is a class of its own, which always starts a slice, and so is a break.
+LETTER, DIGIT, MARK, BLANK, LEAD_BLANK, LAST_BLANK, BREAK = range(7)
 
 
 @functools.cache
@@ -138,26 +62,30 @@ def _classes() -> np.ndarray:
 
 
 def slice_starts(text: str, breaks: np.ndarray) -> np.ndarray:
-    """Positions at which slices start; each position in ``breaks`` is a slice of its own."""
+    """Positions at which slices start; each position in ``breaks`` is a slice of its own.
+
+    A single space leads the word after it, the last blank of a longer run
+    stands apart from the run, and a contraction ('s, 'll) is a slice of its
+    own whenever a slice can start at its apostrophe.
+    """
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
     symbols = _classes()[points]
-    blank = symbols == BLANK
     symbols[breaks] = BREAK
-    blank[breaks] = False
-    ends = np.flatnonzero(blank[:-1] & ~blank[1:] & (symbols[1:] != BREAK))
+    ends = np.flatnonzero((symbols[:-1] == BLANK) & (symbols[1:] < BLANK))
     symbols[ends] = np.where(points[ends] == 32, LEAD_BLANK, LAST_BLANK)
+    starts = np.ones(len(points) + 3, dtype=bool)  # a contraction may end the text
+    starts[1 : len(points)] = ((symbols[1:] != symbols[:-1]) & (symbols[:-1] != LEAD_BLANK)) | (symbols[1:] > BLANK)
     quotes = np.flatnonzero(points == 39)
+    quotes = quotes[starts[quotes]]
     if len(quotes):
         after = np.concatenate([points, np.zeros(2, dtype=np.uint32)])
         one, two = after[quotes + 1], after[quotes + 2]
-        symbols[quotes[np.isin(one, [ord(c) for c in "stmd"])]] = SHORT
+        short = quotes[np.isin(one, [ord(c) for c in "stmd"])]
         pairs = [(ord(a), ord(b)) for a, b in ("re", "ve", "ll")]
-        symbols[quotes[np.any([(one == a) & (two == b) for a, b in pairs], axis=0)]] = LONG
-    _, own, maps, starts = _automaton()
-    states = np.empty(len(points), dtype=np.uint8)
-    states[0] = FRESH
-    states[1:] = maps[_scan(own[symbols]), FRESH][:-1]
-    return np.flatnonzero(starts[states.astype(np.int32) * SYMBOLS + symbols])
+        long = quotes[np.any([(one == a) & (two == b) for a, b in pairs], axis=0)]
+        starts[short + 1] = starts[long + 1] = starts[long + 2] = False
+        starts[short + 2] = starts[long + 3] = True
+    return np.flatnonzero(starts[: len(points)])
 
 
 def _distinct_slices(text: str, starts: np.ndarray) -> tuple[list[str], np.ndarray]:

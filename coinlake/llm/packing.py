@@ -29,11 +29,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlake.llm.byte_bpe import encoder_of, read_rank_file
+from coinlake.llm.byte_bpe import BATCH_ROWS, encoder_of, read_rank_file
 from coinlake.plans.workspace import shared_work_dir
 from coinlake.sources.tables import read_table
 
@@ -180,7 +182,7 @@ def _powers_of_two(members: list[int], rest: list[int], left: np.ndarray, number
 
 
 def count_corpus(tokenised: DataFrame) -> Corpus:
-    """Counts over all rows of ``ids``."""
+    """Counts over all rows of ``ids``, of which each has ``tokens``."""
 
     def holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = np.zeros(0, dtype=np.int64)
@@ -196,8 +198,8 @@ def count_corpus(tokenised: DataFrame) -> Corpus:
     counted = tokenised.select("ids").mapInPandas(holders, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()  # a row for each token id
     frequency = np.zeros(int(counted["token"].max()) + 1 if len(counted) else 1, dtype=np.int64)
     frequency[counted["token"].to_numpy(dtype=np.int64)] = counted["n"]
-    documents, size = tokenised.agg(F.count(F.lit(1)), F.sum(F.octet_length("ids"))).first()
-    return Corpus(frequency, documents, (size or 0) // 4)
+    documents, size = tokenised.agg(F.count(F.lit(1)), F.sum("tokens")).first()
+    return Corpus(frequency, documents, size or 0)
 
 
 def pack_documents(
@@ -210,14 +212,17 @@ def pack_documents(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
-    def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_ID], dtype="<u4").tobytes()
-        for batch in batches:
-            ids = [bytes(x) + end for x in encoder_of(ranks.value).encode(batch["text"].tolist())]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "chars": batch["text"].str.len()})
+        encoder = encoder_of(ranks.value)
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
+            ids = pa.array([x + end for x in encoder.encode(batch.column(1).to_pylist())], pa.binary())
+            tokens = pc.divide(pc.binary_length(ids).cast(pa.int64()), 4)
+            chars = pc.utf8_length(batch.column(1)).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, tokens, chars], names=["doc_id", "ids", "tokens", "chars"])
 
     path = f"{shared_work_dir(spark, 'packing')}/tokens"
-    rows.mapInPandas(tokenise, f"doc_id {kind}, ids binary, chars long").write.option("compression", "zstd").parquet(path)
+    rows.mapInArrow(tokenise, f"doc_id {kind}, ids binary, tokens long, chars long").write.option("compression", "zstd").parquet(path)
     tokenised = spark.read.parquet(path)
     corpus = count_corpus(tokenised)
     shards = max(1, math.ceil((tokenised.agg(F.sum("chars")).first()[0] or 0) / SHARD_CHARS))
